@@ -15,9 +15,14 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _SECONDS_PER_DAY = 86400
 
 
+WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
 def parse_wire_time(text: Column) -> Column:
-    """Text 'yyyy-MM-dd HH:mm:ss' read as UTC; null when it does not match."""
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(WIRE_TIME_FORMAT + "X"))
+    """Text 'yyyy-MM-dd HH:mm:ss' read as UTC; null when it does not match
+    exactly or names no real time."""
+    return F.when(text.rlike(WIRE_TIME_PATTERN),
+                  F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(WIRE_TIME_FORMAT + "X")))
 
 
 def utc_date(ts: Column) -> Column:
@@ -36,6 +41,13 @@ def utc_text(ts: Column, fmt: str = WIRE_TIME_FORMAT) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
 
 
+def exact_utc_text(ts: Column) -> Column:
+    """UTC wall-clock text that keeps microseconds when there are any, so that
+    the text reads back as exactly the same instant."""
+    whole = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) == 0
+    return F.when(whole, utc_text(ts)).otherwise(utc_text(ts, WIRE_TIME_FORMAT + ".SSSSSS"))
+
+
 def epoch_to_event_time(text: Column) -> Column:
     """Epoch seconds (text or number) to a timestamp; null when not an integer."""
     return F.timestamp_seconds(text.try_cast("long"))

@@ -8,20 +8,21 @@ from pyspark.sql import types as T
 
 from pulsegrid.functions.json import (parse_object, string_of_variant, typed_fields, utf8_text,
                                       wire_type)
-from pulsegrid.functions.time import parse_wire_time, utc_text
+from pulsegrid.functions.time import exact_utc_text, parse_wire_time, utc_text
 from pulsegrid.schemas import READING_FIELDS, struct
 
 
 def encode_record(df: DataFrame, key: str | None = "id") -> DataFrame:
     """Key is the ``key`` column as text; value is the whole row as JSON.
 
-    Timestamps are written as UTC wall-clock text 'yyyy-MM-dd HH:mm:ss', the
-    wire form of readings; everything else keeps its JSON type.
+    Timestamps are written as UTC wall-clock text 'yyyy-MM-dd HH:mm:ss' (the
+    wire form of readings), with microseconds only when there are any;
+    everything else keeps its JSON type.
     """
     fields = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.TimestampType):
-            fields.append(utc_text(F.col(f.name)).alias(f.name))
+            fields.append(exact_utc_text(F.col(f.name)).alias(f.name))
         else:
             fields.append(F.col(f.name))
     key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
@@ -64,8 +65,11 @@ def parse_payload(df: DataFrame, fields: list[tuple[str, str]] = READING_FIELDS,
     """
     wire = [(n, "string" if t == "timestamp" else t) for n, t in fields]
     keep = keep or []
+    text = F.col(value_col)
+    if isinstance(df.schema[value_col].dataType, T.BinaryType):
+        text = utf8_text(text)
     parsed = F.inline(F.array(F.struct(
-        F.from_json(F.col(value_col).cast("string"), wire_type(struct(wire))).alias("_raw"))))
+        F.from_json(text, wire_type(struct(wire))).alias("_raw"))))
     staged = df.select(*keep, parsed)
     return staged.select(*keep, *_field_exprs(F.col("_raw"), fields))
 

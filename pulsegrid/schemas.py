@@ -126,3 +126,8 @@ FLIGHT_SCHEMA = T.StructType([
     T.StructField("Distance", T.LongType()),
     T.StructField("RandomAirports", T.ArrayType(T.StringType())),
 ])
+
+
+def schema_of(fields: list[tuple[str, str]]) -> T.StructType:
+    """Alias of :func:`struct` for table layouts."""
+    return struct(fields)
