@@ -23,7 +23,8 @@ from pulsegrid.sinks.lake import append_table, land_stream, read_lake
 from pulsegrid.sinks.topics import publish
 from pulsegrid.sources.tables import table_path
 from pulsegrid.sources.topics import read_topic, stream_topic
-from pulsegrid.streaming.runner import run_stream
+from pulsegrid.plans.reference_sql import (INTEGER_JSON, DUCK_TYPES, json_field_sql,
+                                           messages_sql)
 
 RECORDS_TABLE = "topic_records"
 
@@ -205,45 +206,8 @@ def encode_readings(df: DataFrame) -> DataFrame:
     return encode_record(df.select(*[n for n, _ in READING_FIELDS]), "id")
 
 
-# Reference SQL (DuckDB dialect) over a view ``topic_records``. JSON fields are
-# taken only when their JSON type fits the column; timestamps come out as UTC
-# wall-clock TIMESTAMP values.
-_INTEGER_JSON = "('BIGINT', 'UBIGINT')"
-_NUMBER_JSON = "('BIGINT', 'UBIGINT', 'DOUBLE')"
-_DUCK_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE"}
-_WIRE_TIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-
-
-def _json_path(name: str) -> str:
-    return f"'$.\"{name}\"'" if not name.isidentifier() else f"'$.{name}'"
-
-
-def wire_time_sql(text: str) -> str:
-    return (f"CASE WHEN regexp_full_match({text}, '{_WIRE_TIME_RE}') "
-            f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END")
-
-
-def json_field_sql(name: str, kind: str, src: str = "v") -> str:
-    """DuckDB expression for a typed JSON field (null when the JSON type does not fit)."""
-    path = _json_path(name)
-    jtype = f"json_type({src}, {path})"
-    text = f"({src} ->> {path})"
-    if kind == "string":
-        return f"CASE WHEN {jtype} = 'VARCHAR' THEN {text} END"
-    if kind == "timestamp":
-        return wire_time_sql(f"CASE WHEN {jtype} = 'VARCHAR' THEN {text} END")
-    allowed = _NUMBER_JSON if kind == "double" else _INTEGER_JSON
-    return f"CASE WHEN {jtype} IN {allowed} THEN TRY_CAST({text} AS {_DUCK_TYPES[kind]}) END"
-
-
-def messages_sql(topic: str) -> str:
-    """A CTE body: the topic's records with ``v``, the value when it is a JSON object."""
-    return f"""
-  SELECT partition, "offset", key, value, topic, "timestamp",
-         CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS v
-  FROM (SELECT *, TRY(decode(value)) AS t FROM topic_records WHERE topic = '{topic}')"""
-
-
+# Reference SQL (DuckDB dialect) over a view ``topic_records``, stating what the
+# jobs above return. Timestamps come out as UTC wall-clock TIMESTAMP values.
 DECODE_PARSE_READINGS_SQL = f"""
 WITH m AS ({messages_sql('patient-data')}),
 r AS (SELECT partition, "offset", TRY(decode(key)) AS key,
@@ -271,8 +235,8 @@ def _heartbeat_field(name: str, kind: str) -> str:
     text = f"CASE WHEN {is_list} THEN v ->> {first} ELSE v ->> {path} END"
     if kind == "string":
         return f"CASE WHEN {jtype} = 'VARCHAR' THEN {text} END"
-    duck = _DUCK_TYPES[kind]
-    return (f"CASE WHEN {jtype} IN {_INTEGER_JSON} THEN TRY_CAST({text} AS {duck}) "
+    duck = DUCK_TYPES[kind]
+    return (f"CASE WHEN {jtype} IN {INTEGER_JSON} THEN TRY_CAST({text} AS {duck}) "
             f"WHEN {jtype} = 'VARCHAR' AND regexp_full_match({text}, '\\s*[+-]?[0-9]+\\s*') "
             f"THEN TRY_CAST(trim({text}) AS {duck}) END")
 
@@ -296,7 +260,7 @@ SELECT partition, "offset",
        CASE WHEN json_type(v, '$.payload.id') = 'VARCHAR'
                  AND regexp_full_match(trim(v ->> '$.payload.id'), '[+-]?[0-9]+')
             THEN TRY_CAST(trim(v ->> '$.payload.id') AS BIGINT)
-            WHEN json_type(v, '$.payload.id') IN {_INTEGER_JSON}
+            WHEN json_type(v, '$.payload.id') IN {INTEGER_JSON}
             THEN TRY_CAST(v ->> '$.payload.id' AS BIGINT) END AS id,
        CASE WHEN json_type(v, '$.payload.ori_city') = 'VARCHAR' THEN v ->> '$.payload.ori_city' END
          AS ori_city,

@@ -21,9 +21,10 @@ _TYPES = {
 }
 
 
-def struct(fields: list[tuple[str, str]]) -> T.StructType:
-    """A nullable StructType from (name, type name) pairs."""
-    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in fields])
+def struct(fields: list[tuple[str, str | T.DataType]]) -> T.StructType:
+    """A nullable StructType from (name, type name or DataType) pairs."""
+    return T.StructType([T.StructField(n, _TYPES[t] if isinstance(t, str) else t, True)
+                         for n, t in fields])
 
 
 # The canonical 37-field patient reading, in wire order.

@@ -29,15 +29,20 @@ MESSAGE_SCHEMA = T.StructType([
 def _as_messages(df: DataFrame) -> DataFrame:
     if "key" not in df.columns:
         df = df.withColumn("key", F.lit(None).cast("string"))
+    stamp = F.col("timestamp") if "timestamp" in df.columns else F.current_timestamp()
     return df.select(F.col("key").cast("binary").alias("key"),
                      F.col("value").cast("binary").alias("value"),
-                     F.current_timestamp().alias("timestamp"),
+                     stamp.cast("timestamp").alias("timestamp"),
                      *([F.col("topic")] if "topic" in df.columns else []))
 
 
 def publish(df: DataFrame, target: str, topic: str | None = None, batch_id: int = 0,
             transport: str = "files", options: dict[str, str] | None = None) -> None:
-    """Write ``key``/``value`` rows to ``topic``, or to each row's ``topic`` column."""
+    """Write ``key``/``value`` rows to ``topic``, or to each row's ``topic`` column.
+
+    A ``timestamp`` column, when present, becomes the message timestamp;
+    otherwise the write time is used.
+    """
     msgs = _as_messages(df)
     if topic is not None:
         msgs = msgs.drop("topic").withColumn("topic", F.lit(topic))
@@ -60,6 +65,7 @@ def read_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
 
 def stream_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
     """A ``files`` topic as a stream: each message file is read once."""
-    return (spark.readStream.schema(MESSAGE_SCHEMA)
-            .option("basePath", target)
-            .parquet(f"{target.rstrip('/')}/topic={topic}"))
+    schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])
+    return (spark.readStream.schema(schema)
+            .parquet(f"{target.rstrip('/')}/topic={topic}")
+            .withColumn("topic", F.lit(topic)))
