@@ -40,12 +40,12 @@ def _cell(v, digits: int):
         return v.isoformat()
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
-    if hasattr(v, "item"):
-        return _cell(v.item(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_cell(x, digits) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return tuple(_cell(x, digits) for x in v.tolist())
+    if hasattr(v, "item"):
+        return _cell(v.item(), digits)
     return v
 
 
