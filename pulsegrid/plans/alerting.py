@@ -16,6 +16,7 @@ from pulsegrid.operators.messages import decode_averages, encode_averages, parse
 from pulsegrid.operators.vitals import (as_message_averages, global_window_avg, project_vitals,
                                         vitals_window_avg)
 from pulsegrid.functions.time import utc_text
+from pulsegrid.plans.reference_sql import json_field_sql, messages_sql
 from pulsegrid.schemas import VITALS
 from pulsegrid.session import job_dir
 from pulsegrid.sinks.topics import publish, read_published, stream_published
@@ -198,3 +199,51 @@ def global_vitals_alert_job(spark: SparkSession, root: str, run_id: str | None =
         rows = parse_payload(read_published(spark, target, topic), fields, keep=["batch_id"])
         routed.append(newest_versions(rows, ["eventTime"]).withColumn("topic", F.lit(topic)))
     return routed[0].unionByName(routed[1]).select("eventTime", "avgtemp", "avgbpm", "topic")
+
+
+# Reference SQL (DuckDB dialect) over a view ``topic_records``, stating what the
+# jobs above return. Timestamps come out as UTC wall-clock TIMESTAMP values.
+def _avg_sql(col: str) -> str:
+    return f"avg(CASE WHEN isnan({col}) THEN NULL ELSE {col} END)"
+
+
+_PATIENT_AVERAGES = f"""
+m AS ({messages_sql('patient-data')}),
+r AS (SELECT {', '.join(f'{json_field_sql(n, t)} AS {n}' for n, t in VITAL_FIELDS)} FROM m),
+avgs AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, timestampstr, TIMESTAMP '1970-01-01') AS eventTime, nome,
+         {_avg_sql('bpm')} AS avgbpm, {_avg_sql('temperatura')} AS avgtemp,
+         {_avg_sql('respiracao')} AS avgrespiracao, {_avg_sql('glicemia')} AS avgglicemia,
+         {_avg_sql('pressao')} AS avgpressao, {_avg_sql('saturacao_oxigenio')} AS avgsaturacao_oxigenio
+  FROM r WHERE timestampstr IS NOT NULL GROUP BY 1, 2)"""
+
+_CURRENT_RULES = [("avgbpm", ">=", 130), ("avgtemp", ">=", 39), ("avgpressao", ">=", 14),
+                  ("avgrespiracao", ">=", 20), ("avgglicemia", ">=", 160),
+                  ("avgsaturacao_oxigenio", "<=", 93)]
+_ANY_CURRENT = " OR ".join(f"{c} {op} {t}" for c, op, t in _CURRENT_RULES)
+
+VITALS_ALERT_SQL = f"WITH {_PATIENT_AVERAGES}\nSELECT * FROM avgs WHERE {_ANY_CURRENT}\n"
+
+VITALS_AVERAGE_FEED_SQL = f"""
+WITH {_PATIENT_AVERAGES}
+SELECT strftime(eventTime, '%Y-%m-%d %H:%M:%S') AS key, strftime(eventTime, '%Y-%m-%d %H:%M:%S') AS eventTime,
+       nome, avgbpm, avgtemp, avgrespiracao, avgglicemia, avgpressao, avgsaturacao_oxigenio
+FROM avgs
+"""
+
+ALERT_NOTIFICATION_SQL = f"WITH {_PATIENT_AVERAGES}\n" + "\nUNION ALL\n".join(
+    f"SELECT eventTime, nome, '{c}' AS rule, {c} AS value FROM avgs WHERE {c} {op} {t}"
+    for c, op, t in _CURRENT_RULES)
+
+GLOBAL_VITALS_ALERT_SQL = f"""
+WITH m AS ({messages_sql('national-health-indicators')}),
+r AS (SELECT {json_field_sql('temperatura', 'double')} AS temperatura, {json_field_sql('bpm', 'double')} AS bpm,
+             {json_field_sql('timestampstr', 'timestamp')} AS timestampstr FROM m),
+avgs AS (
+  SELECT time_bucket(INTERVAL 5 MINUTE, timestampstr, TIMESTAMP '1970-01-01') AS eventTime,
+         {_avg_sql('temperatura')} AS avgtemp, {_avg_sql('bpm')} AS avgbpm
+  FROM r WHERE timestampstr IS NOT NULL GROUP BY 1)
+SELECT eventTime, avgtemp, avgbpm, 'EMAIL' AS topic FROM avgs
+UNION ALL
+SELECT eventTime, avgtemp, avgbpm, 'NOTIFICATION' FROM avgs WHERE avgbpm > 100 OR avgtemp > 38
+"""
