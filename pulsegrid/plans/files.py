@@ -84,3 +84,10 @@ def heartbeat_form_job(spark: SparkSession, root: str, run_id: str | None = None
     publish(encode_json(beats, None, ["id", "name", "bpm"]),
             f"{job_dir(spark, 'heartbeat_form_job', run_id)}/topics", "INFERENCE")
     return beats
+
+
+# Reference SQL (DuckDB dialect) over a view ``indicator_lines``.
+INDICATOR_LINE_REJECTS_SQL = """
+SELECT file, line_no, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields
+FROM indicator_lines WHERE len(string_split(line, ',')) <> 25
+"""

@@ -55,7 +55,7 @@ def window_event_count_job(spark: SparkSession, root: str) -> DataFrame:
     return window_event_count(events(spark, root, "nome"))
 
 
-def patient_summary_job(spark: SparkSession, root: str) -> DataFrame:
+def patient_summary_report(spark: SparkSession, root: str) -> DataFrame:
     """Per patient id and name: counts, means, maxima and minima of vitals,
     ordered by name."""
     return reports.patient_summary(readings(spark, root)).orderBy("nome")

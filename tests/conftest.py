@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from pulsegrid.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
@@ -17,6 +15,8 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from pulsegrid.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="pulsegrid-test-")
     session = build_session(
         "pulsegrid-tests", master="local[4]",

@@ -102,9 +102,8 @@ def test_csv_lines_bound_by_position(spark, data_dir, scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_indicator_line_rejects(spark, data_dir, scale):
     root = data_dir / scale
-    sql = ("SELECT file, line_no, CAST(len(string_split(line, ',')) AS INTEGER) AS n_fields "
-           "FROM indicator_lines WHERE len(string_split(line, ',')) <> 25")
-    assert_same(Fi.indicator_line_rejects(spark, str(root)), duck(sql, root, ["indicator_lines"]))
+    assert_same(Fi.indicator_line_rejects(spark, str(root)),
+                duck(Fi.INDICATOR_LINE_REJECTS_SQL, root, ["indicator_lines"]))
 
 
 @pytest.mark.parametrize("scale", SCALES)

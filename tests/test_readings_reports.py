@@ -12,7 +12,7 @@ CASES = [
     (R.vitals_window_avg_by_patient, R.VITALS_WINDOW_AVG_BY_PATIENT_SQL, False),
     (R.global_window_avg_job, R.GLOBAL_WINDOW_AVG_SQL, False),
     (R.window_event_count_job, R.WINDOW_EVENT_COUNT_SQL, False),
-    (R.patient_summary_job, R.PATIENT_SUMMARY_SQL, False),
+    (R.patient_summary_report, R.PATIENT_SUMMARY_SQL, False),
     (R.global_avg_bpm, R.GLOBAL_AVG_BPM_SQL, False),
     (R.window_totals_job, R.WINDOW_TOTALS_SQL, False),
     (R.hourly_avg_pressure, R.HOURLY_AVG_PRESSURE_SQL, False),
