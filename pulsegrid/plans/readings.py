@@ -58,7 +58,7 @@ def window_event_count_job(spark: SparkSession, root: str) -> DataFrame:
 def patient_summary_report(spark: SparkSession, root: str) -> DataFrame:
     """Per patient id and name: counts, means, maxima and minima of vitals,
     ordered by name."""
-    return reports.patient_summary(readings(spark, root)).orderBy("nome")
+    return reports.patient_summary(readings(spark, root)).orderBy("nome", "id")
 
 
 def global_avg_bpm(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +228,7 @@ SELECT id, nome, count(*) AS registros,
        min({_clean('bpm')}) AS min_bpm, min({_clean('pressao')}) AS min_pressao
 FROM readings WHERE id IS NOT NULL
 GROUP BY id, nome
-ORDER BY nome NULLS FIRST
+ORDER BY nome NULLS FIRST, id
 """
 
 GLOBAL_AVG_BPM_SQL = f"SELECT avg({_clean('bpm')}) AS avg_bpm FROM readings"
