@@ -20,6 +20,7 @@ from pulsegrid.operators.messages import (drop_null_keys, encode_json, encode_re
 from pulsegrid.schemas import INDICATOR_LAKE_FIELDS, READING_FIELDS, schema_of, struct
 from pulsegrid.session import job_dir
 from pulsegrid.sinks.lake import append_table, land_stream, read_lake
+from pulsegrid.sinks.serving import retention_start
 from pulsegrid.sinks.topics import publish
 from pulsegrid.sources.tables import table_path
 from pulsegrid.sources.topics import read_topic, stream_topic
@@ -167,11 +168,6 @@ SERVING_AS_OF = "2022-03-31 00:00:00"
 SERVING_COLUMNS = [n for n, _ in READING_FIELDS] + ["event_date"]
 
 
-def retention_start(as_of: str, days: int) -> F.Column:
-    """The first retained instant: ``as_of`` (UTC text) minus ``days`` days."""
-    return F.timestamp_micros(F.unix_micros(parse_wire_time(F.lit(as_of))) - days * 86_400_000_000)
-
-
 def serving_patient_rows(records: DataFrame, as_of: str = SERVING_AS_OF, days: int = 5) -> DataFrame:
     """Decoded patient messages with an event time inside the retention period."""
     readings = parse_payload(records, READING_FIELDS)

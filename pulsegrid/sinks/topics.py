@@ -69,3 +69,15 @@ def stream_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
     return (spark.readStream.schema(schema)
             .parquet(f"{target.rstrip('/')}/topic={topic}")
             .withColumn("topic", F.lit(topic)))
+
+
+def topic_sink(df: DataFrame, target: str, topic: str, checkpoint: str, mode: str = "append",
+               transport: str = "files", trigger: str | None = "availableNow"):
+    """Publish a stream of ``key``/``value`` rows to ``topic``, one idempotent
+    write per micro-batch, with its own checkpoint."""
+    from pulsegrid.streaming.runner import run_stream
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch, target, topic, batch_id, transport)
+
+    return run_stream(df, checkpoint, write, mode=mode, trigger=trigger)
