@@ -19,10 +19,11 @@ from pulsegrid.functions.time import utc_text
 from pulsegrid.plans.reference_sql import json_field_sql, messages_sql
 from pulsegrid.schemas import VITALS
 from pulsegrid.session import job_dir
+from pulsegrid.sinks.lake import read_batches
 from pulsegrid.sinks.topics import publish, read_published, stream_published
 from pulsegrid.sources.tables import table_path
 from pulsegrid.sources.topics import read_topic, stream_topic
-from pulsegrid.streaming.runner import run_stream
+from pulsegrid.streaming.runner import cached_batches, run_stream
 
 PATIENT_TOPIC = "patient-data"
 INDICATOR_TOPIC = "national-health-indicators"
@@ -80,14 +81,12 @@ def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "cu
     target = target or f"{work}/topics"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         publish(encode_averages(batch), target, "avg-data", batch_id, transport)
         publish(encode_averages(alert_filter(batch, rules)), target, "NOTIFICATION", batch_id,
                 transport)
-        batch.unpersist()
 
     run_stream(patient_averages(patient_record_stream(spark, root)), f"{work}/checkpoint",
-               publish_batch, mode="update", trigger=trigger)
+               cached_batches(publish_batch), mode="update", trigger=trigger)
     return target
 
 
@@ -114,7 +113,7 @@ def vitals_average_feed(spark: SparkSession, root: str, run_id: str | None = Non
         publish(encode_averages(batch), target, "avg-data", batch_id)
 
     run_stream(patient_averages(patient_record_stream(spark, root)), f"{work}/checkpoint",
-               publish_batch, mode="update")
+               cached_batches(publish_batch), mode="update")
     msgs = read_published(spark, target, "avg-data")
     text = msgs.select(F.col("key").cast("string").alias("key"),
                        F.col("value").cast("string").alias("value"), "batch_id")
@@ -134,14 +133,15 @@ def alert_notification_job(spark: SparkSession, root: str, run_id: str | None =
     target = run_alert_stream(spark, root, work)
     alerts = decode_averages(stream_published(spark, target, "NOTIFICATION"), keep=["batch_id"])
 
+    def messages_of(batch: DataFrame) -> DataFrame:
+        return alert_messages(batch, "current", keep=["eventTime", "nome", "batch_id"])
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        msgs = alert_messages(batch, "current", keep=["eventTime", "nome", "batch_id"])
-        (msgs.withColumn("delivery_batch", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{work}/notifications/delivery_batch={batch_id}"))
+        messages_of(batch).write.mode("overwrite").parquet(f"{work}/notifications/batch={batch_id}")
 
     run_stream(alerts, f"{work}/checkpoint-notify", deliver, mode="append")
-    delivered = spark.read.parquet(f"{work}/notifications")
-    return (newest_versions(delivered.drop("delivery_batch"), ["eventTime", "nome", "rule"])
+    delivered = read_batches(spark, f"{work}/notifications", messages_of(alerts).schema)
+    return (newest_versions(delivered, ["eventTime", "nome", "rule"])
             .select("eventTime", "nome", "rule", "value"))
 
 
@@ -155,13 +155,15 @@ def email_forward_job(spark: SparkSession, root: str, run_id: str | None = None)
     target = run_alert_stream(spark, root, work)
     averages = decode_averages(stream_published(spark, target, "avg-data"), keep=["batch_id"])
 
+    def routed_of(batch: DataFrame) -> DataFrame:
+        return email_route(batch).select("eventTime", "nome", "topic",
+                                         average_summary(batch).alias("summary"), "batch_id")
+
     def forward(batch: DataFrame, batch_id: int) -> None:
-        routed = email_route(batch).select("eventTime", "nome", "topic",
-                                           average_summary(batch).alias("summary"), "batch_id")
-        routed.write.mode("overwrite").parquet(f"{work}/email/delivery_batch={batch_id}")
+        routed_of(batch).write.mode("overwrite").parquet(f"{work}/email/batch={batch_id}")
 
     run_stream(averages, f"{work}/checkpoint-email", forward, mode="append")
-    sent = spark.read.parquet(f"{work}/email").drop("delivery_batch")
+    sent = read_batches(spark, f"{work}/email", routed_of(averages).schema)
     return newest_versions(sent, ["eventTime", "nome"]).select("eventTime", "nome", "topic", "summary")
 
 
@@ -187,12 +189,10 @@ def global_vitals_alert_job(spark: SparkSession, root: str, run_id: str | None =
                          {"ignoreNullFields": "false"}).alias("value")]
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         publish(batch.select(*message), target, "avgdata", batch_id)
         publish(fan_out(batch, routes).select(*message, "topic"), target, None, batch_id)
-        batch.unpersist()
 
-    run_stream(averages, f"{work}/checkpoint", publish_batch, mode="update")
+    run_stream(averages, f"{work}/checkpoint", cached_batches(publish_batch), mode="update")
     fields = [("eventTime", "timestamp"), ("avgtemp", "double"), ("avgbpm", "double")]
     routed = []
     for topic in ("EMAIL", "NOTIFICATION"):

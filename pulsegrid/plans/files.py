@@ -40,7 +40,7 @@ def csv_file_ingest_job(spark: SparkSession, root: str, run_id: str | None = Non
                 "national-health-indicators", batch_id)
 
     run_stream(indicator_records(stream, version), f"{work}/checkpoint", publish_batch, mode="append")
-    return indicator_records(read_table(spark, root, "indicator_lines"), version)
+    return indicator_records(read_table(spark, root, "indicator_lines", parse_heavy=True), version)
 
 
 def indicator_line_rejects(spark: SparkSession, root: str, run_id: str | None = None,
@@ -79,7 +79,7 @@ def json_file_ingest_job(spark: SparkSession, root: str, run_id: str | None = No
 def heartbeat_form_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Decode URL-encoded heartbeat form posts into typed ``id, name, bpm``
     records and publish them as typed JSON to ``INFERENCE``."""
-    posts = read_table(spark, root, "form_posts")
+    posts = read_table(spark, root, "form_posts", ["post_id", "body"], parse_heavy=True)
     beats = decode_form(posts, "body", keep=["post_id"])
     publish(encode_json(beats, None, ["id", "name", "bpm"]),
             f"{job_dir(spark, 'heartbeat_form_job', run_id)}/topics", "INFERENCE")

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsegrid.operators.alerts import alert_filter
 from pulsegrid.operators.reports import window_distinct_approx
@@ -13,7 +14,7 @@ from pulsegrid.operators.vitals import as_message_averages, project_vitals, vita
 from pulsegrid.plans.alerting import newest_versions, run_alert_stream
 from pulsegrid.schemas import READING_SCHEMA
 from pulsegrid.session import job_dir
-from pulsegrid.sinks.lake import land_stream, read_lake
+from pulsegrid.sinks.lake import land_stream, read_batches, read_lake
 from pulsegrid.sinks.topics import stream_published
 from pulsegrid.sources.tables import stream_table
 from pulsegrid.streaming.progress import stream_progress
@@ -54,7 +55,7 @@ def vitals_alert_updates(spark: SparkSession, root: str, run_id: str | None = No
          .write.mode("overwrite").parquet(f"{work}/alerts/batch={batch_id}"))
 
     run_stream(avgs, f"{work}/checkpoint", emit, mode="update")
-    return spark.read.parquet(f"{work}/alerts").drop("batch")
+    return read_batches(spark, f"{work}/alerts", avgs.schema.add("batch_id", T.LongType()))
 
 
 def window_distinct_patients_approx(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -70,7 +71,7 @@ def window_distinct_patients_approx(spark: SparkSession, root: str, run_id: str
          .write.mode("overwrite").parquet(f"{work}/estimates/batch={batch_id}"))
 
     run_stream(estimates, f"{work}/checkpoint", write_versions, mode="update")
-    versions = spark.read.parquet(f"{work}/estimates").drop("batch")
+    versions = read_batches(spark, f"{work}/estimates", estimates.schema.add("batch_id", T.LongType()))
     return newest_versions(versions, ["window_start", "window_end"])
 
 

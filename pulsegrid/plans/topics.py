@@ -148,7 +148,7 @@ def indicator_lake_job(spark: SparkSession, root: str, run_id: str | None = None
     work = job_dir(spark, "indicator_lake_job", run_id)
     stream = stream_topic(spark, root, "national-health-indicators", glob=f"{RECORDS_TABLE}.parquet")
     land_stream(flatten_readings(stream), f"{work}/lake", f"{work}/checkpoint",
-                ["change_timestamp_date", "nome"])
+                ["change_timestamp_date", "nome"], tiebreak=["event_timestamp"])
     return read_lake(spark, f"{work}/lake", INDICATOR_LAKE_SCHEMA).select(*INDICATOR_LAKE_COLUMNS)
 
 
@@ -186,7 +186,7 @@ def serving_patients_job(spark: SparkSession, root: str, as_of: str = SERVING_AS
     work = job_dir(spark, "serving_patients_job", run_id)
     stream = stream_topic(spark, root, "patient-data", glob=f"{RECORDS_TABLE}.parquet")
     land_stream(serving_patient_rows(stream, as_of, days), f"{work}/table", f"{work}/checkpoint",
-                ["event_date"])
+                ["event_date"], tiebreak=["timestampstr"])
     table = read_lake(spark, f"{work}/table", schema_of(READING_FIELDS + [("event_date", "date")]))
     return table.where(F.col("timestampstr") >= retention_start(as_of, days)).select(*SERVING_COLUMNS)
 

@@ -14,6 +14,24 @@ from pyspark.sql import types as T
 from pulsegrid.streaming.runner import run_stream
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists (on any Hadoop-supported storage)."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) if it does not exist yet."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                  mode: str = "append", max_records_per_file: int | None = None) -> None:
     """Append (or overwrite) a batch result as Parquet."""
@@ -25,10 +43,33 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
+def cluster_for_write(df: DataFrame, partition_by: list[str] | None,
+                      tiebreak: list[str] | None = None) -> DataFrame:
+    """Range-partition rows by the table's partition columns (then ``tiebreak``)
+    so each task writes few folders and each folder gets few files.
+
+    Range bounds come from a sample, so a folder holding a large share of the
+    rows (one patient with a third of a day's readings) is split across tasks
+    in proportion to its size, while small folders share a task.
+    """
+    if not partition_by:
+        return df
+    # An explicit count: adaptive execution would otherwise merge the ranges of
+    # a small batch into one task, which then writes every folder serially.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, *partition_by, *(tiebreak or []))
+
+
 def land_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-                trigger: str | None = "availableNow", max_records_per_file: int | None = None):
-    """Append a stream to a partitioned Parquet table, exactly once per batch."""
+                trigger: str | None = "availableNow", max_records_per_file: int | None = None,
+                tiebreak: list[str] | None = None):
+    """Append a stream to a partitioned Parquet table, exactly once per batch.
+
+    With ``tiebreak`` columns, rows are first clustered by the partition
+    columns (see :func:`cluster_for_write`)."""
     options = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
+    if tiebreak is not None:
+        df = cluster_for_write(df, partition_by, tiebreak)
     return run_stream(df, checkpoint, mode="append", trigger=trigger, fmt="parquet", path=path,
                       partition_by=partition_by, options=options)
 
@@ -40,3 +81,14 @@ def read_lake(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType,
+                 batch_col: str = "batch") -> DataFrame:
+    """Per-micro-batch outputs written under ``<path>/<batch_col>=<id>``, read
+    with a fixed schema (no rows when no batch wrote anything). The folder
+    column is dropped."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    full = T.StructType(list(schema.fields) + [T.StructField(batch_col, T.LongType())])
+    return spark.read.schema(full).parquet(path).drop(batch_col)

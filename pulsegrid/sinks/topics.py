@@ -58,16 +58,25 @@ def publish(df: DataFrame, target: str, topic: str | None = None, batch_id: int
 
 
 def read_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
-    """Messages published to a ``files`` topic, with the batch that wrote them."""
+    """Messages published to a ``files`` topic, with the batch that wrote them
+    (no rows when nothing was ever published to it)."""
+    from pulsegrid.sinks.lake import path_exists
+
+    if not path_exists(spark, f"{target.rstrip('/')}/topic={topic}"):
+        return spark.createDataFrame([], MESSAGE_SCHEMA)
     return (spark.read.schema(MESSAGE_SCHEMA).parquet(target)
             .where(F.col("topic") == topic))
 
 
 def stream_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
     """A ``files`` topic as a stream: each message file is read once."""
+    from pulsegrid.sinks.lake import ensure_folder
+
+    folder = f"{target.rstrip('/')}/topic={topic}"
+    ensure_folder(spark, folder)
     schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])
     return (spark.readStream.schema(schema)
-            .parquet(f"{target.rstrip('/')}/topic={topic}")
+            .parquet(folder)
             .withColumn("topic", F.lit(topic)))
 
 

@@ -6,14 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+def spread(df: DataFrame, share: int = 4) -> DataFrame:
+    """Spread CPU-heavy per-row work (JSON, form or text parsing) over the
+    cluster's cores when the scan would keep fewer than 1/``share`` of them busy.
+
+    A table of a few large row groups scans as a few tasks; a round-robin
+    repartition then lets every core parse. Tables large enough to fill the
+    cluster are left as they are, so big inputs pay no extra shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * share <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table as a batch DataFrame. Select columns after reading; Catalyst
-    prunes the scan to them and pushes filters into the Parquet reader."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
+               parse_heavy: bool = False) -> DataFrame:
+    """A table as a batch DataFrame, pruned to ``columns`` when given (Catalyst
+    also prunes to the columns used later and pushes filters into the Parquet
+    reader). ``parse_heavy`` marks tables whose rows are parsed at length, so
+    a scan of few tasks is spread over the cores (see :func:`spread`)."""
+    df = spark.read.parquet(table_path(root, name))
+    if columns:
+        df = df.select(*columns)
+    return spread(df) if parse_heavy else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,

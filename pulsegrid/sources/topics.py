@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.schemas import TOPIC_RECORD_SCHEMA
+from pulsegrid.sources.tables import spread
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None,
@@ -30,7 +31,9 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None,
             reader = reader.option(k, v)
         return reader.load()
     df = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
-    return df.where(F.col("topic") == topic) if topic else df
+    df = df.where(F.col("topic") == topic) if topic else df
+    # Message values are parsed downstream: keep every core busy on small dumps.
+    return spread(df)
 
 
 def stream_topic(spark: SparkSession, path: str, topic: str | None = None,

@@ -17,6 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 BatchSink = Callable[[DataFrame, int], None]
 
 
+def cached_batches(sink: BatchSink) -> BatchSink:
+    """Wrap a ``foreachBatch`` function that writes a micro-batch more than once:
+    the batch is computed once (a stateful plan is not re-run per write), and
+    empty batches, such as the one that only advances the watermark, write
+    nothing."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _trigger(writer, trigger: str | None):
     if trigger in (None, "availableNow"):
         return writer.trigger(availableNow=True)
