@@ -46,8 +46,10 @@ def patient_records(spark: SparkSession, root: str) -> DataFrame:
     return read_topic(spark, table_path(root, RECORDS_TABLE), PATIENT_TOPIC)
 
 
-def patient_record_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_topic(spark, root, PATIENT_TOPIC, glob=f"{RECORDS_TABLE}.parquet")
+def patient_record_stream(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Patient-data records of the topic files under ``root`` (by default the
+    ``topic_records`` dump), read once each as a stream."""
+    return stream_topic(spark, root, PATIENT_TOPIC, glob=glob or f"{RECORDS_TABLE}.parquet")
 
 
 def newest_versions(df: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
@@ -70,7 +72,7 @@ def vitals_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "current",
                      transport: str = "files", target: str | None = None,
-                     trigger: str | None = "availableNow") -> str:
+                     trigger: str | None = "availableNow", glob: str | None = None) -> str:
     """Stream patient-data into window averages; publish every average to
     ``avg-data`` and each alerting window, unchanged, to ``NOTIFICATION``.
 
@@ -85,7 +87,7 @@ def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "cu
         publish(encode_averages(alert_filter(batch, rules)), target, "NOTIFICATION", batch_id,
                 transport)
 
-    run_stream(patient_averages(patient_record_stream(spark, root)), f"{work}/checkpoint",
+    run_stream(patient_averages(patient_record_stream(spark, root, glob)), f"{work}/checkpoint",
                cached_batches(publish_batch), mode="update", trigger=trigger)
     return target
 
