@@ -17,7 +17,7 @@ def csv_stream_source(spark: SparkSession, path: str, version: str = "v25",
     """Headerless CSV files bound by position to schema ``version``. Fields
     that do not parse are null and missing trailing fields are null."""
     reader = (spark.readStream.schema(struct(SCHEMA_VERSIONS[version]))
-              .option("header", "false").option("mode", "PERMISSIVE")
+              .option("header", "false").option("mode", "PERMISSIVE").option("quote", "\u0000")
               .option("timestampFormat", "yyyy-MM-dd HH:mm:ss"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
