@@ -46,10 +46,13 @@ def patient_records(spark: SparkSession, root: str) -> DataFrame:
     return read_topic(spark, table_path(root, RECORDS_TABLE), PATIENT_TOPIC)
 
 
-def patient_record_stream(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+def patient_record_stream(spark: SparkSession, root: str, glob: str | None = None,
+                          fail_on_data_loss: bool = True) -> DataFrame:
     """Patient-data records of the topic files under ``root`` (by default the
-    ``topic_records`` dump), read once each as a stream."""
-    return stream_topic(spark, root, PATIENT_TOPIC, glob=glob or f"{RECORDS_TABLE}.parquet")
+    ``topic_records`` dump), read once each as a stream. Over Kafka,
+    ``fail_on_data_loss=False`` lets a consumer skip offsets that expired."""
+    return stream_topic(spark, root, PATIENT_TOPIC, glob=glob or f"{RECORDS_TABLE}.parquet",
+                        fail_on_data_loss=fail_on_data_loss)
 
 
 def newest_versions(df: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
@@ -87,7 +90,9 @@ def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "cu
         publish(encode_averages(alert_filter(batch, rules)), target, "NOTIFICATION", batch_id,
                 transport)
 
-    run_stream(patient_averages(patient_record_stream(spark, root, glob)), f"{work}/checkpoint",
+    # The aggregating consumer tolerates expired offsets; scoring consumers do not.
+    records = patient_record_stream(spark, root, glob, fail_on_data_loss=False)
+    run_stream(patient_averages(records), f"{work}/checkpoint",
                cached_batches(publish_batch), mode="update", trigger=trigger)
     return target
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.json import is_json_object, parse_object, string_of_variant, utf8_text
-from pulsegrid.functions.time import parse_wire_time, utc_date
+from pulsegrid.functions.time import lake_time_columns, parse_wire_time, utc_date
 from pulsegrid.operators import reports
 from pulsegrid.operators.alerts import fan_out
 from pulsegrid.operators.heartbeat import decode_heartbeats
@@ -131,11 +131,10 @@ def flatten_readings(records: DataFrame) -> DataFrame:
                           F.col("timestamp").alias("event_timestamp"), "value")
     parsed = parse_payload(meta, wire + [("timestampstr", "string")],
                            keep=["event_key", "event_topic", "event_timestamp"])
-    when = parse_wire_time(F.col("timestampstr"))
     return parsed.select(
         "event_key", "event_topic", "event_timestamp", F.col("$schema").alias("schema"),
         *[n for n, _ in INDICATOR_LAKE_FIELDS if n != "schema"],
-        when.alias("change_timestamp"), utc_date(when).alias("change_timestamp_date"),
+        *lake_time_columns(parse_wire_time(F.col("timestampstr"))),
         F.col("timestampstr").alias("change_timestamp_str"))
 
 

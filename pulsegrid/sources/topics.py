@@ -39,11 +39,15 @@ def read_topic(spark: SparkSession, path: str, topic: str | None = None,
 def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
                  transport: str = "files", starting_offsets: str = "earliest",
                  fail_on_data_loss: bool = True, glob: str | None = None,
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None,
+                 min_partitions: int | None = None) -> DataFrame:
     """A topic as a stream.
 
     ``path`` is the broker list for ``kafka`` and a folder for ``files``;
-    ``glob`` narrows a folder to matching file names.
+    ``glob`` narrows a folder to matching file names. ``min_partitions``
+    spreads each micro-batch over at least that many tasks for decoding: Kafka
+    splits offset ranges (no shuffle); a folder of few large files is
+    repartitioned round-robin.
     """
     if transport == "kafka":
         reader = (spark.readStream.format("kafka")
@@ -52,6 +56,8 @@ def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
                   .option("failOnDataLoss", str(fail_on_data_loss).lower()))
         if topic:
             reader = reader.option("subscribe", topic)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load()
@@ -61,4 +67,5 @@ def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     df = reader.parquet(path)
-    return df.where(F.col("topic") == topic) if topic else df
+    df = df.where(F.col("topic") == topic) if topic else df
+    return df.repartition(min_partitions) if min_partitions else df

@@ -119,3 +119,10 @@ def test_note_messages_round_trip(spark, data_dir, scale):
     assert all(re.fullmatch(r"[0-9a-f-]{36}", m.key) and m.topic == "test" for m in msgs)
     assert sorted((json.loads(m.value).get("data") or "") for m in msgs) == sorted(
         (n["text"] or "") for n in notes)
+
+
+def test_streamed_sentiment_equals_batch(spark, data_dir):
+    root = str(data_dir / "odd")
+    from frames import assert_same
+    assert_same(Tx.sentiment_stream_job(spark, root).select("note_id", "patient_id", "neg", "neu", "pos", "compound"),
+                Tx.sentiment_job(spark, root).toPandas())
