@@ -41,10 +41,16 @@ def message_lateness_report(spark: SparkSession, root: str, accuracy: int = 10_0
 
 def resent_messages(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: messages, distinct (key, value) contents, and copies re-sent
-    under a new offset. Copies meet in one group only after map-side
-    de-duplication, so a hot message costs one row per task."""
+    under a new offset.
+
+    Contents are compared by SHA-256 digests of key and value, so the shuffle
+    carries 64 bytes per message rather than the payload; copies are also
+    combined map-side, so a hot message costs one row per task.
+    """
     records = read_topic(spark, table_path(root, "topic_records"))
-    per_content = records.groupBy("topic", "key", "value").agg(F.count(F.lit(1)).alias("n"))
+    digests = records.select("topic", F.sha2(F.col("key"), 256).alias("k"),
+                             F.sha2(F.col("value"), 256).alias("v"))
+    per_content = digests.groupBy("topic", "k", "v").agg(F.count(F.lit(1)).alias("n"))
     return per_content.groupBy("topic").agg(
         F.sum("n").cast("long").alias("messages"),
         F.count(F.lit(1)).alias("distinct_messages"),
