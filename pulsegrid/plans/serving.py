@@ -122,8 +122,8 @@ def transcript_slice_count(spark: SparkSession, root: str) -> DataFrame:
 # jobs above return. Timestamps come out as UTC wall-clock TIMESTAMP values.
 SERVING_TRANSCRIPTS_SQL = """
 SELECT studentID, firstName, lastName, gender, subject, CAST(score AS DOUBLE) AS score, "timestamp",
-       timezone('UTC', to_timestamp("timestamp" / 1000)) AS event_time,
-       CAST(timezone('UTC', to_timestamp("timestamp" / 1000)) AS DATE) AS event_date
+       make_timestamp("timestamp" * 1000) AS event_time,
+       CAST(make_timestamp("timestamp" * 1000) AS DATE) AS event_date
 FROM transcripts WHERE "timestamp" IS NOT NULL
 """
 
