@@ -50,6 +50,24 @@ def score(model: PipelineModel, df: DataFrame, features: list[str], keep: list[s
                          F.when(ok, prob * 100.0).alias("score"))
 
 
+def with_inputs(model: PipelineModel, columns: list[str]) -> PipelineModel:
+    """The fitted model reading its inputs from other column names (in order)."""
+    assembler = VectorAssembler(inputCols=columns, outputCol="_features", handleInvalid="keep")
+    return PipelineModel(stages=[assembler, model.stages[-1]])
+
+
+def risk_probability(model: PipelineModel, df: DataFrame, features: list[str],
+                     positive: list[int], name: str) -> DataFrame:
+    """Add ``name``: 100 times the probability of the ``positive`` classes
+    (null when an input is missing). The model's own output columns are dropped,
+    so several models can score one DataFrame in turn."""
+    scored = model.transform(df)
+    prob = vector_to_array(F.col("_probability"))
+    risk = sum((prob[c] for c in positive[1:]), prob[positive[0]]) * 100.0
+    keep = [c for c in df.columns]
+    return scored.select(*keep, F.when(all_present(features), risk).alias(name))
+
+
 def holdout_quality(model: PipelineModel, holdout: DataFrame, features: list[str], label: str,
                     binary: bool) -> float:
     """Accuracy (multi-class) or area under the ROC curve (binary) on held-out rows."""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsegrid.functions.health import age_band, bmi
+from pulsegrid.functions.time import utc_date
 from pulsegrid.operators.features import (DIABETES_FEATURES, HYPERTENSION_FEATURES,
-                                          diabetes_features, hypertension_features)
+                                          diabetes_feature_columns, diabetes_features,
+                                          hypertension_feature_columns, hypertension_features)
 from pulsegrid.operators.messages import drop_null_keys, encode_prediction, parse_payload
-from pulsegrid.operators.scoring import (apply_model, holdout_quality, linear_predictor, score,
-                                         train_risk_model)
-from pulsegrid.plans.alerting import patient_record_stream
+from pulsegrid.operators.scoring import (apply_model, holdout_quality, linear_predictor,
+                                         risk_probability, score, train_risk_model, with_inputs)
+from pulsegrid.plans.alerting import patient_record_stream, patient_records
 from pulsegrid.schemas import READING_FIELDS
 from pulsegrid.session import job_dir
 from pulsegrid.sinks.topics import publish, read_published
@@ -125,6 +127,33 @@ def hypertension_risk_job(spark: SparkSession, root: str, run_id: str | None = N
     return risk_job(spark, root, "hypertension", run_id)
 
 
+def patient_risk_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient (id and name) and UTC day of the patient-data stream: named
+    readings with an event time, the mean diabetes risk (probability of class
+    1 or 2, in percent) and the mean hypertension risk (probability of class 1).
+
+    Messages are decoded once; both feature sets are derived in one projection
+    under prefixed names and both models score the same rows in turn, so there
+    is no join, and one aggregation per patient and day.
+    """
+    readings = drop_null_keys(parse_payload(patient_records(spark, root), READING_FIELDS), "nome")
+    readings = readings.where(F.col("timestampstr").isNotNull())
+    d_cols = [f"d_{c}" for c in DIABETES_FEATURES]
+    h_cols = [f"h_{c}" for c in HYPERTENSION_FEATURES]
+    rows = readings.select(
+        "id", "nome", utc_date(F.col("timestampstr")).alias("day"),
+        *[c.alias(n) for c, n in zip(diabetes_feature_columns(), d_cols)],
+        *[c.alias(n) for c, n in zip(hypertension_feature_columns(), h_cols)])
+    diabetes, _ = fit_risk_model(spark, root, "diabetes")
+    hypertension, _ = fit_risk_model(spark, root, "hypertension")
+    rows = risk_probability(with_inputs(diabetes, d_cols), rows, d_cols, [1, 2], "diabetes_risk")
+    rows = risk_probability(with_inputs(hypertension, h_cols), rows, h_cols, [1], "hypertension_risk")
+    return rows.groupBy("id", "nome", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("diabetes_risk").alias("diabetes_risk"),
+        F.avg("hypertension_risk").alias("hypertension_risk"))
+
+
 PREDICTION_SCHEMA = T.StructType([T.StructField("label", T.IntegerType()),
                                   T.StructField("score", T.DoubleType())])
 

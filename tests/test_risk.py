@@ -100,3 +100,31 @@ def test_pandas_predictor_agrees_with_mllib(spark, data_dir):
     b = native.withColumn("score", F.round("score", 6))
     assert a.count() == b.count()
     assert a.exceptAll(b).count() <= a.count() * 0.001
+
+
+def test_risk_trend_equals_separately_scored_readings(spark, data_dir):
+    import pandas as pd
+    from pulsegrid.functions.time import utc_date
+    from pulsegrid.operators.features import HYPERTENSION_FEATURES, hypertension_features
+    from pulsegrid.operators.scoring import risk_probability
+
+    root = str(data_dir / "odd")
+    trend = R.patient_risk_trend(spark, root).toPandas()
+    readings = drop_null_keys(parse_payload(topic_records(spark, root, "patient-data"), READING_FIELDS))
+    readings = readings.where(F.col("timestampstr").isNotNull()).withColumn("day", utc_date(F.col("timestampstr")))
+    dia, _ = R.fit_risk_model(spark, root, "diabetes")
+    hyp, _ = R.fit_risk_model(spark, root, "hypertension")
+    d = risk_probability(dia, diabetes_features(readings, keep=["id", "nome", "day"]), DIABETES_FEATURES,
+                         [1, 2], "diabetes_risk").toPandas()
+    h = risk_probability(hyp, hypertension_features(readings, keep=["id", "nome", "day"]), HYPERTENSION_FEATURES,
+                         [1], "hypertension_risk").toPandas()
+    keys = ["id", "nome", "day"]
+    d_agg = d.groupby(keys, dropna=False).agg(readings=("diabetes_risk", "size"), diabetes_risk=("diabetes_risk", "mean"))
+    h_agg = h.groupby(keys, dropna=False).agg(hypertension_risk=("hypertension_risk", "mean"))
+    want = d_agg.join(h_agg).reset_index()
+    assert len(trend) == len(want)
+    merged = trend.merge(want, on=keys, suffixes=("", "_w"))
+    assert len(merged) == len(want)
+    for col in ("readings", "diabetes_risk", "hypertension_risk"):
+        a, b = merged[col].astype(float), merged[f"{col}_w"].astype(float)
+        assert ((a - b).abs() < 1e-9).where(a.notna() & b.notna(), a.isna() == b.isna()).all()
