@@ -61,8 +61,7 @@ def work_root(spark: SparkSession) -> str:
     log.warning("spark.checkpoint.dir is unset; using %s. Set it to shared "
                 "storage on a cluster.", local)
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str, run_id: str | None = None) -> str:

@@ -20,8 +20,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="pulsegrid-test-")
     session = build_session(
         "pulsegrid-tests", master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": f"{scratch}/checkpoints",
-              "spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g"})
+        conf={"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+              "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
