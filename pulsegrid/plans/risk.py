@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,8 @@ from pulsegrid.operators.scoring import (apply_model, holdout_quality, linear_pr
                                          risk_probability, score, train_risk_model, with_inputs)
 from pulsegrid.plans.alerting import patient_record_stream, patient_records
 from pulsegrid.schemas import READING_FIELDS
-from pulsegrid.session import job_dir
+from pulsegrid.session import job_dir, work_root
+from pulsegrid.sinks.lake import path_exists
 from pulsegrid.sinks.topics import publish, read_published
 from pulsegrid.sources.tables import read_table
 from pulsegrid.streaming.runner import run_stream
@@ -68,24 +71,31 @@ def fit_risk_model(spark: SparkSession, root: str, kind: str, seed: int = 7,
     return model, quality
 
 
-def train_model_job(spark: SparkSession, root: str, kind: str, run_id: str | None = None) -> DataFrame:
+def model_home(spark: SparkSession, root: str, kind: str) -> str:
+    """Where the latest model of ``kind`` trained on the cases under ``root``
+    is kept for the scoring jobs."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/models/{kind}/{digest}"
+
+
+def train_model_job(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Fit, save where the scoring jobs look for it, and predict every case."""
     spec = MODELS[kind]
-    model_path = f"{job_dir(spark, f'train_{kind}_model', run_id)}/model"
-    model, _ = fit_risk_model(spark, root, kind, path=model_path)
+    model, _ = fit_risk_model(spark, root, kind, path=model_home(spark, root, kind))
     cases = spec["build"](read_table(spark, root, "risk_cases"), keep=["case_id"])
     return score(model, cases, spec["features"], ["case_id"])
 
 
-def train_diabetes_model(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def train_diabetes_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the three-class diabetes model on labelled cases, save it for the
     scoring jobs, and report its predictions on every case."""
-    return train_model_job(spark, root, "diabetes", run_id)
+    return train_model_job(spark, root, "diabetes")
 
 
-def train_hypertension_model(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def train_hypertension_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the binary hypertension model on labelled cases, save it for the
     scoring jobs, and report its predictions on every case."""
-    return train_model_job(spark, root, "hypertension", run_id)
+    return train_model_job(spark, root, "hypertension")
 
 
 def risk_job(spark: SparkSession, root: str, kind: str, run_id: str | None = None,
@@ -96,12 +106,18 @@ def risk_job(spark: SparkSession, root: str, kind: str, run_id: str | None = Non
     Readings without a name are dropped before scoring. The stream scores the
     backlog, then (with a processing-time ``trigger``) keeps running; its
     checkpoint makes a restart score no message twice. ``model_path`` loads a
-    saved model; otherwise one is fitted on the labelled cases first.
+    saved model; otherwise the model last trained on these cases is used, or
+    one is fitted first.
     """
     spec = MODELS[kind]
     work = job_dir(spark, f"{kind}_risk_job", run_id)
-    model = (PipelineModel.load(model_path) if model_path
-             else fit_risk_model(spark, root, kind, path=f"{work}/model")[0])
+    home = model_home(spark, root, kind)
+    if model_path:
+        model = PipelineModel.load(model_path)
+    elif path_exists(spark, f"{home}/metadata"):
+        model = PipelineModel.load(home)
+    else:
+        model = fit_risk_model(spark, root, kind, path=home)[0]
     readings = drop_null_keys(parse_payload(patient_record_stream(spark, root), READING_FIELDS), "nome")
     features = spec["build"](readings, keep=["nome"])
     target = f"{work}/topics"
