@@ -108,7 +108,6 @@ def window_distinct_approx(df: DataFrame, key: str = "nome", size: str = "10 min
                       "qty_users")
 
 
-# Patient summary: the aggregate list, in output order.
 def patient_summary(df: DataFrame, keys: tuple[str, ...] = ("id", "nome")) -> DataFrame:
     """Per patient: row count, means, count of step readings, maxima and minima.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pulsegrid.plans import alerting, changes, files, quality, readings, risk, serving, text, topics
+from pulsegrid.plans import alerting, changes, quality, readings, risk, serving, text, topics
 
 BATCH_JOBS = [
     alerting.vitals_alerts, readings.vitals_window_avg_job, readings.vitals_window_avg_by_patient,

@@ -103,7 +103,6 @@ def test_pandas_predictor_agrees_with_mllib(spark, data_dir):
 
 
 def test_risk_trend_equals_separately_scored_readings(spark, data_dir):
-    import pandas as pd
     from pulsegrid.functions.time import utc_date
     from pulsegrid.operators.features import HYPERTENSION_FEATURES, hypertension_features
     from pulsegrid.operators.scoring import risk_probability

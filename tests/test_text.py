@@ -7,7 +7,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from pulsegrid.operators import sentiment as S
 from pulsegrid.plans import text as Tx
