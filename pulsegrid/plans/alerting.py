@@ -148,8 +148,12 @@ def alert_notification_job(spark: SparkSession, root: str, run_id: str | None =
 
     run_stream(alerts, f"{work}/checkpoint-notify", deliver, mode="append")
     delivered = read_batches(spark, f"{work}/notifications", messages_of(alerts).schema)
-    return (newest_versions(delivered, ["eventTime", "nome", "rule"])
-            .select("eventTime", "nome", "rule", "value"))
+    # The rules of each window's newest alerting version (at most one entry per
+    # rule in a version, so the collected lists are small).
+    versions = delivered.groupBy("eventTime", "nome", "batch_id").agg(
+        F.collect_list(F.struct("rule", "value")).alias("fired"))
+    latest = versions.groupBy("eventTime", "nome").agg(F.max_by("fired", "batch_id").alias("fired"))
+    return latest.select("eventTime", "nome", F.inline("fired"))
 
 
 def email_forward_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
