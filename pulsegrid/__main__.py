@@ -16,6 +16,7 @@ from pulsegrid.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write or count its result."""
     parser = argparse.ArgumentParser(prog="python -m pulsegrid", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<module>.<function> under pulsegrid.plans, e.g. readings.patient_latest_status")
     parser.add_argument("tables", help="folder holding the input tables")

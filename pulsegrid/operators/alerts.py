@@ -50,6 +50,7 @@ PROFILES: dict[str, list[Rule]] = {
 
 
 def rules_of(rules: str | list[Rule]) -> list[Rule]:
+    """The rules of a named profile, or the given rules."""
     return PROFILES[rules] if isinstance(rules, str) else rules
 
 

@@ -43,6 +43,7 @@ def patient_averages(records: DataFrame, delay: str | None = "5 minutes") -> Dat
 
 
 def patient_records(spark: SparkSession, root: str) -> DataFrame:
+    """Patient-data records of the ``topic_records`` dump under ``root``, as a batch."""
     return read_topic(spark, table_path(root, RECORDS_TABLE), PATIENT_TOPIC)
 
 

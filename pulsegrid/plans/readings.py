@@ -21,6 +21,7 @@ READINGS = "readings"
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
+    """The landed readings table under ``root``."""
     return read_table(spark, root, READINGS)
 
 

@@ -18,6 +18,7 @@ def _json_path(name: str) -> str:
 
 
 def wire_time_sql(text: str) -> str:
+    """DuckDB expression reading 'yyyy-MM-dd HH:mm:ss' text as a UTC timestamp."""
     return (f"CASE WHEN regexp_full_match({text}, '{_WIRE_TIME_RE}') "
             f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END")
 

@@ -31,6 +31,7 @@ RECORDS_TABLE = "topic_records"
 
 
 def topic_records(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """Records of one topic from the ``topic_records`` dump under ``root``."""
     return read_topic(spark, table_path(root, RECORDS_TABLE), topic)
 
 

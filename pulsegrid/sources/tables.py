@@ -23,6 +23,7 @@ def spread(df: DataFrame, share: int = 4) -> DataFrame:
 
 
 def table_path(root: str, name: str) -> str:
+    """The Parquet path of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
