@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +13,8 @@ from pulsegrid.functions.json import (parse_object, string_of_variant, typed_fie
 from pulsegrid.functions.time import exact_utc_text, parse_wire_time, utc_text
 from pulsegrid.schemas import READING_FIELDS, struct
 
+log = logging.getLogger(__name__)
+
 
 def encode_record(df: DataFrame, key: str | None = "id") -> DataFrame:
     """Key is the ``key`` column as text; value is the whole row as JSON.
@@ -63,6 +67,9 @@ def parse_payload(df: DataFrame, fields: list[tuple[str, str]] = READING_FIELDS,
     duplicates into pushed-down filters (it would otherwise re-parse the text
     once per field used).
     """
+    if df.sparkSession.conf.get("spark.sql.json.enablePartialResults", "true") != "true":
+        log.warning("spark.sql.json.enablePartialResults is off: a wrong-typed field will "
+                    "null the whole message instead of that field")
     wire = [(n, "string" if t == "timestamp" else t) for n, t in fields]
     keep = keep or []
     text = F.col(value_col)
