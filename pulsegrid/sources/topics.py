@@ -22,9 +22,13 @@ from pulsegrid.sources.tables import spread
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None,
                transport: str = "files", options: dict[str, str] | None = None) -> DataFrame:
-    """All records of a topic as a batch, from the first offset."""
+    """All records of a topic as a batch, from the first offset.
+
+    ``path`` is the broker list for ``kafka`` and a Parquet path for ``files``.
+    """
     if transport == "kafka":
-        reader = spark.read.format("kafka").option("startingOffsets", "earliest")
+        reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", path)
+                  .option("startingOffsets", "earliest").option("endingOffsets", "latest"))
         if topic:
             reader = reader.option("subscribe", topic)
         for k, v in (options or {}).items():
