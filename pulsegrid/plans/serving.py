@@ -6,12 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.time import (epoch_days_to_date, epoch_days_to_seconds, parse_time_column,
-                                      parse_wire_time, utc_date)
+from pulsegrid.functions.time import (epoch_days_to_date, epoch_days_to_seconds, parse_wire_time,
+                                      utc_date)
 from pulsegrid.operators import reports
 from pulsegrid.operators.messages import encode_json
 from pulsegrid.session import job_dir
 from pulsegrid.sinks.lake import append_table, read_lake
+from pulsegrid.sinks.serving import serving_rows
 from pulsegrid.sinks.topics import publish
 from pulsegrid.sources.tables import read_table, table_path
 
@@ -21,11 +22,10 @@ SERVING_AS_OF = "2022-03-31 00:00:00"
 def transcript_rows(transcripts: DataFrame) -> DataFrame:
     """Transcript rows with a time: epoch-millisecond ``timestamp`` read as
     ``event_time`` and its UTC date; ``score`` widened to double."""
-    event_time = parse_time_column(F.col("timestamp"), "epoch_millis")
-    return (transcripts.where(F.col("timestamp").isNotNull())
-            .select("studentID", "firstName", "lastName", "gender", "subject",
-                    F.col("score").cast("double").alias("score"), "timestamp",
-                    event_time.alias("event_time"), utc_date(event_time).alias("event_date")))
+    rows = serving_rows(transcripts, "timestamp", "epoch_millis")
+    return rows.select("studentID", "firstName", "lastName", "gender", "subject",
+                       F.col("score").cast("double").alias("score"), "timestamp",
+                       "event_time", "event_date")
 
 
 def serving_transcripts_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:

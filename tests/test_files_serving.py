@@ -181,3 +181,20 @@ def test_table_sync_copies_everything(spark, data_dir, scale):
     copy = S.table_sync_job(spark, str(root))
     original = spark.read.parquet(str(root / "readings.parquet"))
     assert copy.exceptAll(original).count() == 0 and original.exceptAll(copy).count() == 0
+
+
+def test_streamed_serving_ingest_keeps_retained_rows(spark, data_dir, tmp_path):
+    from pulsegrid.sinks.serving import apply_retention, serving_ingest
+
+    root = data_dir / "sf0.01"
+    schema = spark.read.parquet(str(root / "transcripts.parquet")).schema
+    stream = (spark.readStream.schema(schema).option("pathGlobFilter", "transcripts.parquet")
+              .parquet(str(root)))
+    table = str(tmp_path / "serving")
+    serving_ingest(stream, table, str(tmp_path / "cp"), "timestamp", "epoch_millis",
+                   as_of="2022-03-31 00:00:00", days=5)
+    full = S.transcript_rows(spark.read.parquet(str(root / "transcripts.parquet")))
+    kept = full.where(F.col("event_time") >= F.lit("2022-03-26 00:00:00").cast("timestamp"))
+    got = apply_retention(spark, table, spark.read.parquet(table).schema, "2022-03-31 00:00:00", 5)
+    assert got.select(*kept.columns).exceptAll(kept.select(*kept.columns)).count() == 0
+    assert kept.exceptAll(got.select(*kept.columns)).count() == 0
