@@ -37,6 +37,8 @@ def risk_pipeline(features: list[str], label: str, max_iter: int = 100,
 def train_risk_model(df: DataFrame, features: list[str], label: str, **kw) -> PipelineModel:
     """Fit on the rows whose inputs are all present."""
     train = df.where(all_present(features)).withColumn(label, F.col(label).cast("double"))
+    if train.isEmpty():
+        raise ValueError(f"no labelled rows with every input present to fit a model of {label}")
     return risk_pipeline(features, label, **kw).fit(train)
 
 

@@ -127,3 +127,10 @@ def test_risk_trend_equals_separately_scored_readings(spark, data_dir):
     for col in ("readings", "diabetes_risk", "hypertension_risk"):
         a, b = merged[col].astype(float), merged[f"{col}_w"].astype(float)
         assert ((a - b).abs() < 1e-9).where(a.notna() & b.notna(), a.isna() == b.isna()).all()
+
+
+def test_training_without_cases_says_so(spark):
+    from pulsegrid.operators.scoring import train_risk_model
+    empty = spark.createDataFrame([], "HighBP int, label int")
+    with pytest.raises(ValueError, match="no labelled rows"):
+        train_risk_model(empty, ["HighBP"], "label")
