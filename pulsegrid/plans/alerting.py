@@ -48,12 +48,15 @@ def patient_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_record_stream(spark: SparkSession, root: str, glob: str | None = None,
-                          fail_on_data_loss: bool = True) -> DataFrame:
+                          fail_on_data_loss: bool = True,
+                          options: dict[str, str] | None = None) -> DataFrame:
     """Patient-data records of the topic files under ``root`` (by default the
     ``topic_records`` dump), read once each as a stream. Over Kafka,
-    ``fail_on_data_loss=False`` lets a consumer skip offsets that expired."""
+    ``fail_on_data_loss=False`` lets a consumer skip offsets that expired.
+    ``options`` go to the source, e.g. ``maxFilesPerTrigger`` or
+    ``maxOffsetsPerTrigger`` to bound the size of each micro-batch."""
     return stream_topic(spark, root, PATIENT_TOPIC, glob=glob or f"{RECORDS_TABLE}.parquet",
-                        fail_on_data_loss=fail_on_data_loss)
+                        fail_on_data_loss=fail_on_data_loss, options=options)
 
 
 def newest_versions(df: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
@@ -76,13 +79,16 @@ def vitals_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "current",
                      transport: str = "files", target: str | None = None,
-                     trigger: str | None = "availableNow", glob: str | None = None) -> str:
+                     trigger: str | None = "availableNow", glob: str | None = None,
+                     source_options: dict[str, str] | None = None) -> str:
     """Stream patient-data into window averages; publish every average to
     ``avg-data`` and each alerting window, unchanged, to ``NOTIFICATION``.
 
     Update mode emits a window whenever its average changes, and the 5-minute
     watermark lets Spark drop the state of windows that can no longer change.
-    Returns the topic target.
+    A backlog is read in one micro-batch unless ``source_options`` bound the
+    batch size; with several batches, rows later than the watermark are
+    dropped. Returns the topic target.
     """
     target = target or f"{work}/topics"
 
@@ -92,7 +98,7 @@ def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "cu
                 transport)
 
     # The aggregating consumer tolerates expired offsets; scoring consumers do not.
-    records = patient_record_stream(spark, root, glob, fail_on_data_loss=False)
+    records = patient_record_stream(spark, root, glob, fail_on_data_loss=False, options=source_options)
     run_stream(patient_averages(records), f"{work}/checkpoint",
                cached_batches(publish_batch), mode="update", trigger=trigger)
     return target
