@@ -45,13 +45,15 @@ def csv_file_ingest_job(spark: SparkSession, root: str, run_id: str | None = Non
 
 def indicator_line_rejects(spark: SparkSession, root: str, run_id: str | None = None,
                            expected: int = 25) -> DataFrame:
-    """Quarantine indicator lines that do not have exactly ``expected`` fields."""
+    """Quarantine indicator lines that do not have exactly ``expected`` fields.
+    The quarantine table keeps each line with its field count; the result lists
+    the line positions and counts."""
     lines = read_table(spark, root, "indicator_lines")
-    rejects = (lines.select("file", "line_no", field_count(F.col("line")).alias("n_fields"))
+    rejects = (lines.select("file", "line_no", field_count(F.col("line")).alias("n_fields"), "line")
                .where(F.col("n_fields") != expected))
     path = f"{job_dir(spark, 'indicator_line_rejects', run_id)}/quarantine"
     append_table(rejects, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("file", "line_no", "n_fields")
 
 
 def json_file_ingest_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:

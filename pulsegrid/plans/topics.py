@@ -54,22 +54,26 @@ def rejected_readings(records: DataFrame) -> DataFrame:
     ``not_json``, ``no_name`` or ``no_event_time``."""
     text = utf8_text(F.col("value"))
     probe = struct([("nome", "string"), ("timestampstr", "string")])
-    staged = records.select("partition", "offset", text.alias("text"))
-    staged = staged.select("partition", "offset", is_json_object(F.col("text")).alias("is_object"),
+    staged = records.select("partition", "offset", "key", "value", text.alias("text"))
+    staged = staged.select("partition", "offset", "key", "value",
+                           is_json_object(F.col("text")).alias("is_object"),
                            F.inline(F.array(F.struct(parse_object(F.col("text"), probe).alias("p")))))
     nome = string_of_variant(F.col("p.nome"))
     when = parse_wire_time(string_of_variant(F.col("p.timestampstr")))
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(nome.isNull(), F.lit("no_name"))
               .when(when.isNull(), F.lit("no_event_time")))
-    return staged.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (staged.select("partition", "offset", reason.alias("reason"), "key", "value")
+            .where(F.col("reason").isNotNull()))
 
 
 def reading_parse_rejects(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Quarantine patient-data messages that yield no usable reading."""
+    """Quarantine patient-data messages that yield no usable reading: the
+    quarantine table keeps each message (key and value) with its reason; the
+    result lists the message positions and reasons."""
     path = f"{job_dir(spark, 'reading_parse_rejects', run_id)}/quarantine"
     append_table(rejected_readings(topic_records(spark, root, "patient-data")), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("partition", "offset", "reason")
 
 
 # Heartbeats ------------------------------------------------------------------
