@@ -49,13 +49,16 @@ def patient_records(spark: SparkSession, root: str) -> DataFrame:
 
 def patient_record_stream(spark: SparkSession, root: str, glob: str | None = None,
                           fail_on_data_loss: bool = True,
-                          options: dict[str, str] | None = None) -> DataFrame:
+                          options: dict[str, str] | None = None,
+                          transport: str = "files") -> DataFrame:
     """Patient-data records of the topic files under ``root`` (by default the
     ``topic_records`` dump), read once each as a stream. Over Kafka,
     ``fail_on_data_loss=False`` lets a consumer skip offsets that expired.
     ``options`` go to the source, e.g. ``maxFilesPerTrigger`` or
-    ``maxOffsetsPerTrigger`` to bound the size of each micro-batch."""
-    return stream_topic(spark, root, PATIENT_TOPIC, glob=glob or f"{RECORDS_TABLE}.parquet",
+    ``maxOffsetsPerTrigger`` to bound the size of each micro-batch. With
+    ``transport="kafka"``, ``root`` is the broker list."""
+    return stream_topic(spark, root, PATIENT_TOPIC, transport=transport,
+                        glob=glob or f"{RECORDS_TABLE}.parquet",
                         fail_on_data_loss=fail_on_data_loss, options=options)
 
 
@@ -80,7 +83,8 @@ def vitals_alerts(spark: SparkSession, root: str) -> DataFrame:
 def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "current",
                      transport: str = "files", target: str | None = None,
                      trigger: str | None = "availableNow", glob: str | None = None,
-                     source_options: dict[str, str] | None = None) -> str:
+                     source_options: dict[str, str] | None = None,
+                     source_transport: str = "files") -> str:
     """Stream patient-data into window averages; publish every average to
     ``avg-data`` and each alerting window, unchanged, to ``NOTIFICATION``.
 
@@ -98,7 +102,8 @@ def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "cu
                 transport)
 
     # The aggregating consumer tolerates expired offsets; scoring consumers do not.
-    records = patient_record_stream(spark, root, glob, fail_on_data_loss=False, options=source_options)
+    records = patient_record_stream(spark, root, glob, fail_on_data_loss=False, options=source_options,
+                                    transport=source_transport)
     run_stream(patient_averages(records), f"{work}/checkpoint",
                cached_batches(publish_batch), mode="update", trigger=trigger)
     return target
