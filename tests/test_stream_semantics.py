@@ -101,3 +101,28 @@ def test_restart_resumes_without_loss_or_repeats(spark, data_dir, tmp_path):
     assert first_batches < batches
     final = A.alert_filter(A.published_averages(spark, target, "avg-data"), "current")
     assert_same(final, A.vitals_alerts(spark, root).toPandas())
+
+
+def test_bounded_micro_batches_reach_the_batch_result(spark, data_dir, tmp_path):
+    root = str(data_dir / "sf0.01")
+    records = pq.read_table(f"{root}/topic_records.parquet")
+    parsed = A.patient_records(spark, root).select(
+        "partition", "offset", F.get_json_object(F.col("value").cast("string"), "$.timestampstr").alias("t"))
+    times = sorted(r.t for r in parsed.where(F.col("t").isNotNull()).collect())
+    split = times[len(times) // 2]
+    late = {(r.partition, r.offset) for r in parsed.where(F.col("t") >= split).collect()}
+    keys = zip(records.column("partition").to_pylist(), records.column("offset").to_pylist(),
+               records.column("topic").to_pylist())
+    second = [t == "patient-data" and (p, o) in late for p, o, t in keys]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(records.filter(pa.array([not s for s in second])), landing / "part-0.parquet")
+    os.utime(landing / "part-0.parquet", (1_700_000_000, 1_700_000_000))
+    pq.write_table(records.filter(pa.array(second)), landing / "part-1.parquet")
+    os.utime(landing / "part-1.parquet", (1_700_000_100, 1_700_000_100))
+    target = A.run_alert_stream(spark, str(landing), str(tmp_path / "job"), glob="part-*.parquet",
+                                source_options={"maxFilesPerTrigger": "1"})
+    batches = {r.batch_id for r in read_published(spark, target, "avg-data").select("batch_id").distinct().collect()}
+    assert len(batches) >= 2
+    final = A.alert_filter(A.published_averages(spark, target, "avg-data"), "current")
+    assert_same(final, A.vitals_alerts(spark, root).toPandas())
