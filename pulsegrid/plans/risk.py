@@ -78,6 +78,15 @@ def model_home(spark: SparkSession, root: str, kind: str) -> str:
     return f"{work_root(spark)}/models/{kind}/{digest}"
 
 
+def current_model(spark: SparkSession, root: str, kind: str) -> PipelineModel:
+    """The model of ``kind`` last trained on the cases under ``root``; fitted
+    and saved first when there is none yet."""
+    home = model_home(spark, root, kind)
+    if path_exists(spark, f"{home}/metadata"):
+        return PipelineModel.load(home)
+    return fit_risk_model(spark, root, kind, path=home)[0]
+
+
 def train_model_job(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Fit, save where the scoring jobs look for it, and predict every case."""
     spec = MODELS[kind]
@@ -111,13 +120,7 @@ def risk_job(spark: SparkSession, root: str, kind: str, run_id: str | None = Non
     """
     spec = MODELS[kind]
     work = job_dir(spark, f"{kind}_risk_job", run_id)
-    home = model_home(spark, root, kind)
-    if model_path:
-        model = PipelineModel.load(model_path)
-    elif path_exists(spark, f"{home}/metadata"):
-        model = PipelineModel.load(home)
-    else:
-        model = fit_risk_model(spark, root, kind, path=home)[0]
+    model = PipelineModel.load(model_path) if model_path else current_model(spark, root, kind)
     readings = drop_null_keys(parse_payload(patient_record_stream(spark, root), READING_FIELDS), "nome")
     features = spec["build"](readings, keep=["nome"])
     target = f"{work}/topics"
@@ -160,8 +163,8 @@ def patient_risk_trend(spark: SparkSession, root: str) -> DataFrame:
         "id", "nome", utc_date(F.col("timestampstr")).alias("day"),
         *[c.alias(n) for c, n in zip(diabetes_feature_columns(), d_cols)],
         *[c.alias(n) for c, n in zip(hypertension_feature_columns(), h_cols)])
-    diabetes, _ = fit_risk_model(spark, root, "diabetes")
-    hypertension, _ = fit_risk_model(spark, root, "hypertension")
+    diabetes = current_model(spark, root, "diabetes")
+    hypertension = current_model(spark, root, "hypertension")
     rows = risk_probability(with_inputs(diabetes, d_cols), rows, d_cols, [1, 2], "diabetes_risk")
     rows = risk_probability(with_inputs(hypertension, h_cols), rows, h_cols, [1], "hypertension_risk")
     return rows.groupBy("id", "nome", "day").agg(
@@ -181,8 +184,7 @@ def apply_model_job(spark: SparkSession, root: str) -> DataFrame:
     coefficients; any function from a pandas frame of reading rows to a frame
     of ``label, score`` can take its place.
     """
-    model, _ = fit_risk_model(spark, root, "diabetes")
-    predict = linear_predictor(model)
+    predict = linear_predictor(current_model(spark, root, "diabetes"))
     rows = diabetes_features(read_table(spark, root, "readings"), keep=READING_KEYS)
     return apply_model(rows, lambda: predict, PREDICTION_SCHEMA, keep=READING_KEYS)
 
