@@ -44,8 +44,7 @@ def test_topic_filter_and_columns_reach_the_scan(spark, data_dir):
     df = alerting.vitals_alerts(spark, str(data_dir / "sf0.01"))
     plan = _plan(df)
     assert "EqualTo(topic,patient-data)" in plan
-    assert "ReadSchema: struct<value:binary,topic:string>" in plan.replace("\n", " ") or \
-        "struct<value:binary,topic:string>" in plan
+    assert "ReadSchema: struct<value:binary,topic:string>" in plan
 
 
 def test_newest_window_bound_is_pushed_into_the_scan(spark, data_dir):
