@@ -35,7 +35,7 @@ def cached_batches(sink: BatchSink) -> BatchSink:
 def _trigger(writer, trigger: str | None):
     if trigger in (None, "availableNow"):
         return writer.trigger(availableNow=True)
-    if trigger == "continuous":
+    if trigger == "default":
         return writer
     return writer.trigger(processingTime=trigger)
 
@@ -51,8 +51,8 @@ def run_stream(df: DataFrame, checkpoint: str, sink: BatchSink | None = None,
     ``sink`` is a per-micro-batch function (``foreachBatch``); otherwise ``fmt``
     names a built-in sink (``parquet``, ``memory``, ``console``, ``kafka``).
     ``trigger`` is ``availableNow`` (process what is there, then stop), a
-    processing-time interval such as ``"10 seconds"``, or ``"continuous"`` for
-    the default micro-batch loop.
+    processing-time interval such as ``"10 seconds"``, or ``"default"`` for
+    Spark's default loop (the next micro-batch starts as soon as one ends).
     """
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     if query_name:
