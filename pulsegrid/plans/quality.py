@@ -64,3 +64,47 @@ SELECT topic, CAST(sum(n) AS BIGINT) AS messages, count(*) AS distinct_messages,
 FROM (SELECT topic, key, value, count(*) AS n FROM topic_records GROUP BY topic, key, value)
 GROUP BY topic
 """
+
+
+# Pressures above this are taken as mmHg-like: cmHg-like readings stay near
+# 6-20, mmHg-like ones near 60-200.
+MMHG_FLOOR = 40.0
+
+
+def pressure_unit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient id: readings, readings with a pressure, how many look like
+    mmHg (above 40) and their share, the mean pressure, and the apparent unit.
+
+    The pressure alert threshold is in cmHg-like units, so a device reporting
+    mmHg-like values breaches it on every window; this report finds them.
+    """
+    from pulsegrid.functions.health import clean
+    from pulsegrid.sources.tables import read_table
+
+    pressure = clean(F.col("pressao"))
+    rows = read_table(spark, root, "readings", ["id", "pressao"]).where(F.col("id").isNotNull())
+    per_patient = rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(pressure).alias("pressure_readings"),
+        F.count(F.when(pressure > MMHG_FLOOR, 1)).alias("mmhg_like"),
+        F.avg(pressure).alias("avg_pressao"))
+    share = F.try_divide(F.col("mmhg_like"), F.col("pressure_readings"))
+    return per_patient.select(
+        "id", "readings", "pressure_readings", "mmhg_like", share.alias("mmhg_share"), "avg_pressao",
+        F.when(share >= 0.5, F.lit("mmHg")).when(share.isNotNull(), F.lit("cmHg")).alias("unit"))
+
+
+# Reference SQL (DuckDB dialect) over a view ``readings``.
+PRESSURE_UNIT_REPORT_SQL = """
+WITH r AS (SELECT id, CASE WHEN isnan(pressao) THEN NULL ELSE pressao END AS p
+           FROM readings WHERE id IS NOT NULL),
+g AS (SELECT id, count(*) AS readings, count(p) AS pressure_readings,
+             count(*) FILTER (WHERE p > 40) AS mmhg_like, avg(p) AS avg_pressao
+      FROM r GROUP BY id)
+SELECT id, readings, pressure_readings, mmhg_like,
+       CASE WHEN pressure_readings > 0 THEN mmhg_like / pressure_readings END AS mmhg_share,
+       avg_pressao,
+       CASE WHEN pressure_readings = 0 THEN NULL
+            WHEN mmhg_like / pressure_readings >= 0.5 THEN 'mmHg' ELSE 'cmHg' END AS unit
+FROM g
+"""

@@ -47,3 +47,10 @@ def test_lateness_against_exact_values(spark, data_dir, scale):
         assert abs(row.late_5min - sum(x > 300 for x in known) / len(known)) < 1e-9
         rank = sum(x <= row.p90_sec for x in known) / len(known)
         assert abs(rank - 0.9) <= 0.02 + 1 / len(known)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_pressure_unit_report(spark, data_dir, scale):
+    root = data_dir / scale
+    assert_same(Q.pressure_unit_report(spark, str(root)),
+                duck(Q.PRESSURE_UNIT_REPORT_SQL, root, ["readings"]))
