@@ -1,5 +1,6 @@
-"""Delivery quality of the message topics: how late messages arrive relative
-to their event time (to choose watermark delays), and how many are re-sent."""
+"""Data quality: how late messages arrive relative to their event time (to
+choose watermark delays), how many are re-sent, and which patients' devices
+report pressure in mmHg-like rather than cmHg-like units."""
 
 from __future__ import annotations
 

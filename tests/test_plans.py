@@ -17,7 +17,7 @@ BATCH_JOBS = [
     topics.serving_slice_count, serving.orders_with_users, serving.flight_slice_count,
     serving.transcript_slice_count, risk.diabetes_features_job, risk.hypertension_features_job,
     risk.population_features, text.sentiment_job, quality.message_lateness_report,
-    quality.resent_messages,
+    quality.resent_messages, quality.pressure_unit_report,
 ]
 
 
