@@ -29,3 +29,15 @@ def test_parquet_stream_reads_each_file_once(spark, data_dir, tmp_path):
     stream = parquet_stream_inferred(spark, str(landing))
     run_stream(stream, str(tmp_path / "cp"), mode="append", fmt="memory", query_name="lake_rows")
     assert spark.table("lake_rows").count() == table.num_rows
+
+
+def test_population_csv_with_inferred_types(spark, data_dir, tmp_path):
+    from pulsegrid.sources.tables import population_source
+
+    people = pq.read_table(data_dir / "sf0.01" / "population.parquet").to_pandas()
+    path = tmp_path / "populacao.csv"
+    people.to_csv(path, index=False)
+    df = population_source(spark, str(path))
+    assert df.count() == len(people)
+    types = dict(df.dtypes)
+    assert types["id"] in ("int", "bigint") and types["first_name"] == "string"
