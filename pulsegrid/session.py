@@ -47,8 +47,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder). Only when neither is set, as in a local test session, a fresh
-    folder is made and registered as the checkpoint folder.
+    folder). Only when neither is set and the session is local, a fresh folder
+    is made and registered; on a cluster, machines would not share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -57,9 +57,10 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="pulsegrid-")
-    log.warning("spark.checkpoint.dir is unset; using %s. Set it to shared "
-                "storage on a cluster.", local)
+    log.warning("spark.checkpoint.dir is unset; using %s", local)
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
 
