@@ -38,13 +38,25 @@ def _restore(parsed: Column, dtype: T.DataType) -> Column:
     return parsed
 
 
+def parse_objects(text: Column, schema: T.StructType) -> Column:
+    """The text between list brackets, parsed as a list of objects. On its own, the parser
+    would stop after the first object and not see what follows it."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema),
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def only_object(objects: Column) -> Column:
+    """The object of a text that holds exactly one, else null."""
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of ``schema``, typed strictly.
+    """Parse JSON text into a struct of ``schema``, typed strictly; see :func:`only_object`.
 
     A field of the wrong JSON type is null; text that is not a JSON object
     gives a struct of nulls (or null for empty or null text).
     """
-    return F.from_json(text, wire_type(schema))
+    return only_object(parse_objects(text, wire_type(schema)))
 
 
 def typed_fields(parsed: Column, schema: T.StructType) -> list[Column]:
@@ -54,7 +66,9 @@ def typed_fields(parsed: Column, schema: T.StructType) -> list[Column]:
 
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is a well-formed JSON object, else false (never null)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1  # nothing follows it
+    is_object = F.startswith(F.schema_of_variant(F.try_parse_json(text)), F.lit("OBJECT"))
+    return F.coalesce(one_value & is_object, F.lit(False))
 
 
 def utf8_text(raw: Column) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsegrid.functions.json import (parse_object, string_of_variant, typed_fields, utf8_text,
-                                      wire_type)
+from pulsegrid.functions.json import (only_object, parse_object, parse_objects, string_of_variant,
+                                      typed_fields, utf8_text, wire_type)
 from pulsegrid.functions.time import exact_utc_text, parse_wire_time, utc_text
 from pulsegrid.schemas import READING_FIELDS, struct
 
@@ -76,9 +76,9 @@ def parse_payload(df: DataFrame, fields: list[tuple[str, str]] = READING_FIELDS,
     if isinstance(df.schema[value_col].dataType, T.BinaryType):
         text = utf8_text(text)
     parsed = F.inline(F.array(F.struct(
-        F.from_json(text, wire_type(struct(wire))).alias("_raw"))))
+        parse_objects(text, wire_type(struct(wire))).alias("_raw"))))
     staged = df.select(*keep, parsed)
-    return staged.select(*keep, *_field_exprs(F.col("_raw"), fields))
+    return staged.select(*keep, *_field_exprs(only_object(F.col("_raw")), fields))
 
 
 def drop_null_keys(df: DataFrame, key: str = "nome") -> DataFrame:
