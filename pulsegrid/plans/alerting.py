@@ -69,6 +69,17 @@ def newest_versions(df: DataFrame, keys: list[str], version: str = "batch_id") -
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
+def of_newest_batch(df: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of ``df`` from the newest ``batch_id`` that ``versions`` has for their
+    keys: what an earlier version said is withdrawn, also when the newest says nothing."""
+    newest = versions.groupBy(*keys).agg(F.max("batch_id").alias("newest")).select(
+        *[F.col(k).alias(f"newest_{k}") for k in keys], "newest")
+    same = F.col("batch_id") == F.col("newest")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"newest_{k}"))
+    return df.join(newest, same, "left_semi")
+
+
 def published_averages(spark: SparkSession, target: str, topic: str) -> DataFrame:
     """The newest version of each window average published to ``topic``."""
     msgs = decode_averages(read_published(spark, target, topic), keep=["batch_id"])
@@ -142,7 +153,7 @@ def vitals_average_feed(spark: SparkSession, root: str, run_id: str | None = Non
 
 
 def alert_notification_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """One notification per fired rule of each alerting window.
+    """One notification per fired rule of each window whose newest average alerts.
 
     The alert stream publishes alerting windows to ``NOTIFICATION``; a second
     stream, with its own checkpoint, consumes that topic and turns each window
@@ -160,12 +171,8 @@ def alert_notification_job(spark: SparkSession, root: str, run_id: str | None =
 
     run_stream(alerts, f"{work}/checkpoint-notify", deliver, mode="append")
     delivered = read_batches(spark, f"{work}/notifications", messages_of(alerts).schema)
-    # The rules of each window's newest alerting version (at most one entry per
-    # rule in a version, so the collected lists are small).
-    versions = delivered.groupBy("eventTime", "nome", "batch_id").agg(
-        F.collect_list(F.struct("rule", "value")).alias("fired"))
-    latest = versions.groupBy("eventTime", "nome").agg(F.max_by("fired", "batch_id").alias("fired"))
-    return latest.select("eventTime", "nome", F.inline("fired"))
+    averages = decode_averages(read_published(spark, target, "avg-data"), keep=["batch_id"])
+    return of_newest_batch(delivered, averages, ["eventTime", "nome"]).select("eventTime", "nome", "rule", "value")
 
 
 def email_forward_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -217,11 +224,11 @@ def global_vitals_alert_job(spark: SparkSession, root: str, run_id: str | None =
 
     run_stream(averages, f"{work}/checkpoint", cached_batches(publish_batch), mode="update")
     fields = [("eventTime", "timestamp"), ("avgtemp", "double"), ("avgbpm", "double")]
-    routed = []
-    for topic in ("EMAIL", "NOTIFICATION"):
-        rows = parse_payload(read_published(spark, target, topic), fields, keep=["batch_id"])
-        routed.append(newest_versions(rows, ["eventTime"]).withColumn("topic", F.lit(topic)))
-    return routed[0].unionByName(routed[1]).select("eventTime", "avgtemp", "avgbpm", "topic")
+    email, alerts = (parse_payload(read_published(spark, target, topic), fields, keep=["batch_id"])
+                     .withColumn("topic", F.lit(topic)) for topic in ("EMAIL", "NOTIFICATION"))
+    # Every window goes to EMAIL, so its newest batch there settles both topics.
+    return (of_newest_batch(email.unionByName(alerts), email, ["eventTime"])
+            .select("eventTime", "avgtemp", "avgbpm", "topic"))
 
 
 # Reference SQL (DuckDB dialect) over a view ``topic_records``, stating what the

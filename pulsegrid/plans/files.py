@@ -11,7 +11,7 @@ from pulsegrid.operators.indicators import bind_by_position, field_count
 from pulsegrid.operators.messages import encode_json, encode_record
 from pulsegrid.schemas import INDICATOR_V25_FIELDS, READING_FIELDS, READING_SCHEMA
 from pulsegrid.session import job_dir
-from pulsegrid.sinks.lake import append_table
+from pulsegrid.sinks.lake import land_stream
 from pulsegrid.sinks.topics import publish, read_published
 from pulsegrid.sources.tables import read_table, stream_table
 from pulsegrid.streaming.runner import run_stream
@@ -48,11 +48,12 @@ def indicator_line_rejects(spark: SparkSession, root: str, run_id: str | None =
     """Quarantine indicator lines that do not have exactly ``expected`` fields.
     The quarantine table keeps each line with its field count; the result lists
     the line positions and counts."""
-    lines = read_table(spark, root, "indicator_lines")
+    lines = stream_table(spark, root, "indicator_lines")
     rejects = (lines.select("file", "line_no", field_count(F.col("line")).alias("n_fields"), "line")
                .where(F.col("n_fields") != expected))
-    path = f"{job_dir(spark, 'indicator_line_rejects', run_id)}/quarantine"
-    append_table(rejects, path)
+    work = job_dir(spark, "indicator_line_rejects", run_id)
+    path = f"{work}/quarantine"
+    land_stream(rejects, path, f"{work}/checkpoint")
     return spark.read.parquet(path).select("file", "line_no", "n_fields")
 
 

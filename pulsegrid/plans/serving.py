@@ -11,10 +11,10 @@ from pulsegrid.functions.time import (epoch_days_to_date, epoch_days_to_seconds,
 from pulsegrid.operators import reports
 from pulsegrid.operators.messages import encode_json
 from pulsegrid.session import job_dir
-from pulsegrid.sinks.lake import append_table, read_lake
+from pulsegrid.sinks.lake import land_stream, read_lake
 from pulsegrid.sinks.serving import serving_rows
 from pulsegrid.sinks.topics import publish
-from pulsegrid.sources.tables import read_table, table_path
+from pulsegrid.sources.tables import read_table, stream_table, table_path
 
 SERVING_AS_OF = "2022-03-31 00:00:00"
 
@@ -30,9 +30,10 @@ def transcript_rows(transcripts: DataFrame) -> DataFrame:
 
 def serving_transcripts_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Transcript rows appended to a date-partitioned serving table."""
-    path = f"{job_dir(spark, 'serving_transcripts_job', run_id)}/transcripts"
-    rows = transcript_rows(read_table(spark, root, "transcripts"))
-    append_table(rows, path, ["event_date"])
+    work = job_dir(spark, "serving_transcripts_job", run_id)
+    path = f"{work}/transcripts"
+    rows = transcript_rows(stream_table(spark, root, "transcripts"))
+    land_stream(rows, path, f"{work}/checkpoint", ["event_date"])
     return read_lake(spark, path, rows.schema).select(*rows.columns)
 
 
@@ -58,11 +59,12 @@ def serving_flights_job(spark: SparkSession, root: str, as_of: str = SERVING_AS_
 
     Expired days are never written, and readers prune to the retained days.
     """
-    path = f"{job_dir(spark, 'serving_flights_job', run_id)}/flights"
-    rows = flight_rows(read_table(spark, root, "flights"), as_of, days)
-    append_table(rows, path, ["event_date"])
+    work = job_dir(spark, "serving_flights_job", run_id)
+    path = f"{work}/flights"
+    rows = flight_rows(stream_table(spark, root, "flights"), as_of, days)
+    land_stream(rows, path, f"{work}/checkpoint", ["event_date"])
     table = read_lake(spark, path, rows.schema)
-    return (table.where(F.col("DaysSinceEpoch") >= retained_days_start(as_of, days))
+    return (table.where(F.col("event_date") >= F.date_from_unix_date(retained_days_start(as_of, days)))
             .select(*rows.columns))
 
 

@@ -42,7 +42,7 @@ def vitals_window_avg_final(spark: SparkSession, root: str, run_id: str | None =
 
 
 def vitals_alert_updates(spark: SparkSession, root: str, run_id: str | None = None,
-                         max_files: int | None = 1) -> DataFrame:
+                         max_files: int | None = None) -> DataFrame:
     """Alerts as update mode emits them: each time a window's average changes
     and fires a current rule, one row with the micro-batch that emitted it.
     Prompt, but an alert may rest on a partial average."""

@@ -71,8 +71,10 @@ def reading_parse_rejects(spark: SparkSession, root: str, run_id: str | None = N
     """Quarantine patient-data messages that yield no usable reading: the
     quarantine table keeps each message (key and value) with its reason; the
     result lists the message positions and reasons."""
-    path = f"{job_dir(spark, 'reading_parse_rejects', run_id)}/quarantine"
-    append_table(rejected_readings(topic_records(spark, root, "patient-data")), path)
+    work = job_dir(spark, "reading_parse_rejects", run_id)
+    path = f"{work}/quarantine"
+    records = stream_topic(spark, root, "patient-data", glob=f"{RECORDS_TABLE}.parquet")
+    land_stream(rejected_readings(records), path, f"{work}/checkpoint")
     return spark.read.parquet(path).select("partition", "offset", "reason")
 
 

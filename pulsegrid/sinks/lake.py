@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from pulsegrid.streaming.runner import run_stream
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -22,13 +23,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (on any Hadoop-supported storage)."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder (and its parents) if it does not exist yet."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     fs.mkdirs(p)
 
 

@@ -6,9 +6,9 @@ batch result:
 
 * ``kafka``: Spark's Kafka writer (at least once; readers identify a message
   by its content key);
-* ``files``: Parquet under ``<target>/topic=<name>/batch_id=<n>``. A batch id is
-  overwritten as a whole, so a micro-batch replayed after a failure replaces
-  its own earlier attempt instead of adding to it.
+* ``files``: Parquet under ``<target>/topic=<name>/batch_id=<n>``. Such a folder
+  appears complete or not at all, and one that exists is left alone: a micro-batch
+  replayed after a failure adds nothing, and stream readers see no file twice.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsegrid.sinks.lake import ensure_folder, fs_path, path_exists
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -52,16 +54,25 @@ def publish(df: DataFrame, target: str, topic: str | None = None, batch_id: int
             writer = writer.option(k, v)
         writer.save()
         return
+    if topic is not None:
+        if path_exists(df.sparkSession, f"{target.rstrip('/')}/topic={topic}/batch_id={batch_id}"):
+            return
+    elif written := topics_with_batch(df.sparkSession, target, batch_id):
+        msgs = msgs.where(~F.col("topic").isin(written))
     (msgs.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "batch_id").parquet(target))
 
 
+def topics_with_batch(spark: SparkSession, target: str, batch_id: int) -> list[str]:
+    """Names of the ``files`` topics that hold a batch already."""
+    fs, folder = fs_path(spark, f"{target.rstrip('/')}/topic=*/batch_id={batch_id}")
+    return [f.getPath().getParent().getName().removeprefix("topic=") for f in fs.globStatus(folder) or []]
+
+
 def read_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
     """Messages published to a ``files`` topic, with the batch that wrote them
     (no rows when nothing was ever published to it)."""
-    from pulsegrid.sinks.lake import path_exists
-
     if not path_exists(spark, f"{target.rstrip('/')}/topic={topic}"):
         return spark.createDataFrame([], MESSAGE_SCHEMA)
     return (spark.read.schema(MESSAGE_SCHEMA).parquet(target)
@@ -70,8 +81,6 @@ def read_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
 
 def stream_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
     """A ``files`` topic as a stream: each message file is read once."""
-    from pulsegrid.sinks.lake import ensure_folder
-
     folder = f"{target.rstrip('/')}/topic={topic}"
     ensure_folder(spark, folder)
     schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])

@@ -27,6 +27,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, file: str) -> str:
+    """A path that a file stream accepts for ``file`` under ``root``, whether that is one
+    file or a folder of part files: streams take a single file only by a pattern."""
+    name = file if any(c in file for c in "*?[{") else f"{file[:-1]}[{file[-1]}]"
+    return f"{root.rstrip('/')}/{name}"
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
                parse_heavy: bool = False) -> DataFrame:
     """A table as a batch DataFrame, pruned to ``columns`` when given (Catalyst
@@ -41,19 +48,18 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table as a file stream: files that land under ``<root>`` named like the
-    table are picked up once each, in arrival order.
+    """A table as a file stream: its files are picked up once each, in arrival order,
+    also those added to its folder later.
 
     The schema is fixed up front (a stream never infers); without one it is
     taken from the files present now.
     """
     if schema is None:
         schema = spark.read.parquet(table_path(root, name)).schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(stream_path(root, f"{name}.parquet"))
 
 
 def population_source(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.schemas import TOPIC_RECORD_SCHEMA
-from pulsegrid.sources.tables import spread
+from pulsegrid.sources.tables import spread, stream_path
 
 
 def read_topic(spark: SparkSession, path: str, topic: str | None = None,
@@ -48,7 +48,7 @@ def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
     """A topic as a stream.
 
     ``path`` is the broker list for ``kafka`` and a folder for ``files``;
-    ``glob`` narrows a folder to matching file names. ``min_partitions``
+    ``glob`` narrows a folder to the files, or folders of part files, it matches. ``min_partitions``
     spreads each micro-batch over at least that many tasks for decoding: Kafka
     splits offset ranges (no shuffle); a folder of few large files is
     repartitioned round-robin.
@@ -66,10 +66,8 @@ def stream_topic(spark: SparkSession, path: str, topic: str | None = None,
             reader = reader.option(k, v)
         return reader.load()
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    df = reader.parquet(path)
+    df = reader.parquet(stream_path(path, glob) if glob else path)
     df = df.where(F.col("topic") == topic) if topic else df
     return df.repartition(min_partitions) if min_partitions else df
