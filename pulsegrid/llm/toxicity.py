@@ -140,7 +140,8 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 30) -> Tagger:
     tagger = Tagger()
     number: dict[str, int] = {}
     ids = np.array([number.setdefault(w, len(number)) for i in chosen for w in words[i]], np.int64)
-    if not len(ids) or not telling:
+    if not len(ids) or not telling:  # nothing to go by: no text is called toxic
+        tagger.outcome = np.array([-3.0, 0.0, 0.0])
         return tagger
     tagger.common = frozenset(w for w, n in zip(number, np.bincount(ids), strict=True) if n >= 20)
     features = [_features(w, tagger.common) for w in number]
@@ -219,7 +220,7 @@ def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
                 sizes = np.array([len(w) for w in words])
                 found = tagger.probabilities(np.array([known[w] for t in words for w in t], float), sizes)
                 first = np.cumsum(sizes) - sizes
-                spans = [_spans(t, found[a:a + n] >= 0.5) for t, a, n in zip(texts, first, sizes, strict=True)]
+                spans = [_spans(t, found[a:a + n] > 0.5) for t, a, n in zip(texts, first, sizes, strict=True)]
                 yield pa.record_batch([part.column(0), pa.array(tagger.score(found, sizes)),
                                        pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                                       names=["doc_id", "score", "spans"])
