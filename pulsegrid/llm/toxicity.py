@@ -93,12 +93,14 @@ def stretches(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _evidence(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Per text: 1, the expected number of toxic words (as a logarithm), the highest
+    """Per text: 1, the expected number of toxic words among those likely to be toxic
+    (as a logarithm; small probabilities would add up in a long text), and the highest
     probability of any word."""
     text = np.repeat(np.arange(len(sizes)), sizes)
     most = np.zeros(len(sizes))
     np.maximum.at(most, text, probabilities)
-    return np.stack([np.ones(len(sizes)), np.log1p(np.bincount(text, probabilities, len(sizes))), most], axis=1)
+    likely = np.where(probabilities > 0.5, probabilities, 0.0)
+    return np.stack([np.ones(len(sizes)), np.log1p(np.bincount(text, likely, len(sizes))), most], axis=1)
 
 
 def telling_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
