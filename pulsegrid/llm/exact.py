@@ -65,13 +65,21 @@ def exact_copies(docs: DataFrame, digest=_sha256) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is the largest among equal texts, with
-    all their columns. Rows with the same doc_id, or with none, are one document:
-    they all stay if one of them does."""
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    winners = stored(text_groups(rows.withColumn("digest", _sha256(F.col("text")))).select("keep_id"),
-                     "kept-documents")
-    return docs.join(winners, docs["doc_id"].eqNullSafe(winners["keep_id"]), "left_semi")
+    """One row of ``docs`` for each distinct text, with all its columns: that with the
+    largest doc_id. A null text counts as empty; a row without a doc_id stays only if
+    no copy has one. Of copies that share the largest doc_id any one stays.
+
+    The other columns travel with the text through both merges, so the texts are not
+    shuffled once more to be joined with the winners.
+    """
+    rest = F.struct(*[c for c in docs.columns if c != "text"])
+    rows = docs.select(F.coalesce("text", F.lit("")).alias("text"),
+                       F.struct(rest.alias("rest"), F.col("text").isNull().alias("is_null")).alias("row"))
+    rows = rows.withColumns({"digest": _sha256(F.col("text")), "salt": F.spark_partition_id() % SALTS})
+    latest = F.max_by("row", F.struct("row.rest.doc_id")).alias("row")  # a struct orders nulls first
+    merged = rows.groupBy("digest", "text", "salt").agg(latest).groupBy("digest", "text").agg(latest)
+    text = F.when(~F.col("row.is_null"), F.col("text")).alias("text")
+    return merged.select(*[text if c == "text" else F.col("row.rest")[c].alias(c) for c in docs.columns])
 
 
 def document_copies_job(spark: SparkSession, root: str) -> DataFrame:

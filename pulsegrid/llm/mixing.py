@@ -59,30 +59,22 @@ def balanced_parts(docs: DataFrame, exponent: float = 0.5, period: int = 1000,
     return {name: max(1, round(n ** exponent * scale)) for name, n in sizes.items()}
 
 
-def mixed_order(docs: DataFrame, parts: dict[str, int], block: int = 8,
-                group_rows: int = 10_000) -> DataFrame:
-    """doc_id, source, the document's ``number`` within its source, and its
-    ``position`` in the mixed order; every document is placed.
-
-    ``parts`` gives each source its whole-numbered share; sources that it does
-    not name, and null, follow the share of ``OTHER`` (1 part if not given).
-    Positions have gaps where a source has run out: what a source holds beyond
-    its share comes at the end. Within a source the order is pseudo-random by
-    doc_id; rows that repeat a doc_id get places of their own.
-    """
+def _placed(docs: DataFrame, parts: dict[str, int], block: int, group_rows: int) -> DataFrame:
+    """Every row of ``docs`` as a struct ``doc``, with its ``number`` and ``position``."""
     parts = {OTHER: 1} | parts
     total = sum(parts.values())
     named = F.col("source").isin([name for name in parts if name != OTHER])
-    rows = docs.select("doc_id", "source", F.when(named, F.col("source")).otherwise(OTHER).alias("share"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"),
+                       F.when(named, F.col("source")).otherwise(OTHER).alias("share"))
     # Numbering a source that may hold a third of all rows: count small hash
     # groups, add up the groups before each one, number rows within their group.
     groups = max(1, docs.count() // group_rows)
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("doc.doc_id"), F.lit(groups)))
     before = Window.partitionBy("share").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored(rows.groupBy("share", "part").agg(F.count(F.lit(1)).alias("n"))
                     .select("share", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")),
                     "source-offsets")
-    within = Window.partitionBy("share", "part").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    within = Window.partitionBy("share", "part").orderBy(F.xxhash64("doc.doc_id", F.lit(1)), "doc.doc_id")
     numbered = (rows.withColumn("row", F.row_number().over(within) - 1)
                 .join(starts, ["share", "part"])
                 .withColumn("number", F.col("start") + F.col("row"))
@@ -92,19 +84,35 @@ def mixed_order(docs: DataFrame, parts: dict[str, int], block: int = 8,
     return (numbered.withColumn("weight", weights[F.col("share")])
             .withColumn("turn", F.col("block") % F.col("weight"))
             .join(F.broadcast(slots), ["share", "turn"])  # one row per part
-            .select("doc_id", "source", "number",
+            .select("doc", "number",
                     ((F.floor(F.col("block") / F.col("weight")) * total + F.col("slot")) * block
                      + F.col("number") % block).alias("position")))
 
 
-def mixed_documents(docs: DataFrame, parts: dict[str, int] | None = None, block: int = 8) -> DataFrame:
+def mixed_order(docs: DataFrame, parts: dict[str, int], block: int = 8,
+                group_rows: int = 10_000) -> DataFrame:
+    """doc_id, source, the document's ``number`` within its source, and its
+    ``position`` in the mixed order; every document is placed.
+
+    ``parts`` gives each source its whole-numbered share; sources that it does
+    not name, and null, follow the share of ``OTHER`` (1 part if not given).
+    Positions have gaps where a source has run out: what a source holds beyond
+    its share comes at the end. Within a source the order is pseudo-random by
+    doc_id; rows that repeat a doc_id get places of their own.
+    """
+    return _placed(docs.select("doc_id", "source"), parts, block, group_rows).select(
+        "doc.doc_id", "doc.source", "number", "position")
+
+
+def mixed_documents(docs: DataFrame, parts: dict[str, int] | None = None, block: int = 8,
+                    group_rows: int = 1000) -> DataFrame:
     """``docs`` in the mixed order, with their own columns: written out, the files
-    follow one another in that order and each is sorted. No row is dropped."""
-    order = mixed_order(docs, parts or balanced_parts(docs), block).select(
-        F.col("doc_id").alias("placed_id"), "position")
-    order = stored(order.groupBy("placed_id").agg(F.min("position").alias("position")), "mixed-order")
-    placed = docs.join(order, docs["doc_id"].eqNullSafe(order["placed_id"]))
-    return placed.orderBy(order["position"]).select(*[docs[c] for c in docs.columns])
+    follow one another in that order and each is sorted. No row is dropped.
+
+    Whole rows are numbered, in groups of about ``group_rows``, so that texts need no
+    join with their places."""
+    placed = _placed(docs, parts or balanced_parts(docs), block, group_rows)
+    return placed.orderBy("position").select("doc.*")
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

@@ -34,8 +34,8 @@ def test_empty_table(spark):
     assert exact.exact_copies(docs).count() == 0 == exact.drop_exact_copies(docs).count()
 
 
-def test_rows_without_a_doc_id_stay_or_go_together(spark):
-    docs = spark.createDataFrame([(None, "a"), (1, "a")], "doc_id long, text string")
-    assert [r["doc_id"] for r in exact.drop_exact_copies(docs).collect()] == [1]
-    more = docs.union(spark.createDataFrame([(None, "b")], docs.schema))
-    assert exact.drop_exact_copies(more).count() == 3
+def test_one_row_stays_of_each_text_even_without_a_doc_id(spark):
+    docs = spark.createDataFrame([(None, "a"), (1, "a"), (None, "b"), (None, "b"), (2, None), (2, None), (0, "")],
+                                 "doc_id long, text string")
+    kept = {tuple(r) for r in exact.drop_exact_copies(docs).collect()}
+    assert kept == {(1, "a"), (None, "b"), (2, None)} and exact.drop_exact_copies(docs).count() == 3
