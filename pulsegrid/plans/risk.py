@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,16 +179,25 @@ PREDICTION_SCHEMA = T.StructType([T.StructField("label", T.IntegerType()),
                                   T.StructField("score", T.DoubleType())])
 
 
-def apply_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Whole typed readings passed to a predictor, its answers as columns.
+def apply_model_job(spark: SparkSession, root: str,
+                    make_predictor: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]] | None = None,
+                    output: T.StructType = PREDICTION_SCHEMA) -> DataFrame:
+    """Whole readings passed to a predictor, its answers as columns after the keys.
 
-    The predictor here is the fitted diabetes model exported as plain
-    coefficients; any function from a pandas frame of reading rows to a frame
-    of ``label, score`` can take its place.
+    The predictor gets pandas frames with every column of the readings and, after
+    them, the diabetes model's inputs; it returns the columns of ``output``.
+    ``make_predictor`` makes it once per task. Without one, the fitted diabetes
+    model answers, exported as plain coefficients.
     """
-    predict = linear_predictor(current_model(spark, root, "diabetes"))
-    rows = diabetes_features(read_table(spark, root, "readings"), keep=READING_KEYS)
-    return apply_model(rows, lambda: predict, PREDICTION_SCHEMA, keep=READING_KEYS)
+    if make_predictor is None:
+        predict = linear_predictor(current_model(spark, root, "diabetes"))
+
+        def make_predictor():
+            return predict
+
+    readings = read_table(spark, root, "readings")
+    return apply_model(diabetes_features(readings, keep=readings.columns), make_predictor, output,
+                       keep=READING_KEYS)
 
 
 # Reference SQL (DuckDB dialect) for the feature jobs. Rounding is half-to-even

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsegrid.operators.features import DIABETES_FEATURES, diabetes_features
 from pulsegrid.operators.messages import drop_null_keys, parse_payload
@@ -102,6 +103,21 @@ def test_pandas_predictor_agrees_with_mllib(spark, data_dir):
     assert a.exceptAll(b).count() <= a.count() * 0.001
 
 
+def test_a_predictor_of_ones_own_sees_whole_readings(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    fields = [name for name, _ in READING_FIELDS]
+
+    def make_predictor():
+        return lambda pdf: pdf[fields].notna().sum(axis=1).astype("int64").to_frame("filled")
+
+    got = R.apply_model_job(spark, root, make_predictor, T.StructType().add("filled", "long"))
+    readings = spark.read.parquet(f"{root}/readings.parquet")
+    filled = sum((F.when(F.col(c).isNull() | F.col(c).cast("string").eqNullSafe("NaN"), 0).otherwise(1)
+                  for c in fields), F.lit(0)).cast("long")
+    assert len(fields) == 37 and got.columns == [*R.READING_KEYS, "filled"]
+    assert_same(got, readings.select(*R.READING_KEYS, filled.alias("filled")).toPandas())
+
+
 def test_risk_trend_equals_separately_scored_readings(spark, data_dir):
     from pulsegrid.functions.time import utc_date
     from pulsegrid.operators.features import HYPERTENSION_FEATURES, hypertension_features
