@@ -1,12 +1,16 @@
 """Language-model scores: how much more a document looks like a target than like the
 whole corpus.
 
-Two character models of the same order, over one shared vocabulary of bytes, are
-counted from all documents: a target model from those marked as good, a
-background model from every one. A document's score is its mean difference in
-cross-entropy per character, in bits (Moore and Lewis, 2010): the lower, the more
-it resembles the target. There are 2**24 runs of three bytes, so the models stay
-bounded however large the corpus is, and no run is left out or merged.
+Two models of word pairs over one vocabulary, that of all documents, are counted: a
+target model from the documents marked as good, a background model from every one,
+with its counts scaled to the size of the target so that smoothing weighs the same on
+both. A document's score is its mean difference in cross-entropy per word, in bits
+(Moore and Lewis, 2010): the lower, the more it resembles the target.
+
+The models grow with the corpus, so they stay distributed tables. Only pairs that make
+up at least one in ``2**20`` of all words, which are ``2**20`` at most, are sent to the
+tasks; documents meet all others in a join, which so has no hot keys. Words are told
+apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -14,104 +18,135 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.storage import stored
 from pulsegrid.sources.tables import read_table
 
-CHUNK_BYTES = 1 << 22
-
-
-def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The run of three bytes that ends at each byte of each text, as a number, and the
-    number of runs of each text. A text begins after two line breaks."""
-    joined = np.frombuffer(b"".join(b"\n\n" + t for t in texts), np.uint8).astype(np.int32)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    runs = (joined[:-2] << 16) | (joined[1:-1] << 8) | joined[2:] if len(joined) > 2 else joined[:0]
-    inside = np.ones(len(joined), bool)
-    begins = np.cumsum(sizes + 2) - sizes - 2
-    inside[begins] = inside[begins + 1] = False
-    return runs[inside[2:]], sizes
-
-
-def _portions(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, list[bytes]]]:
-    """The first row and the texts of portions of about CHUNK_BYTES."""
-    texts, size, first = [], 0, 0
-    for row, text in enumerate(batch.column(column).cast(pa.binary())):
-        texts.append(text.as_py() or b"")
-        size += len(texts[-1])
-        if size >= CHUNK_BYTES:
-            yield first, texts
-            texts, size, first = [], 0, row + 1
-    if texts:
-        yield first, texts
-
-
-def run_counts(docs: DataFrame) -> DataFrame:
-    """How often each ``run`` of three bytes occurs in ``docs`` (text, target): in all
-    texts, ``n``, and in those of the target, ``n_target``."""
+CHUNK_BYTES = 1 << 23
+SENT_PAIRS = 1 << 20
+SMOOTHING = 4.0  # words' worth of trust in the single-word model within every context
+
+
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of ``texts`` the number of its text, the hash of the word before
+    it (0 at the beginning of a text) and its own. Words end at ASCII white space."""
+    lists = pc.ascii_split_whitespace(texts)
+    words, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    filled = pc.greater(pc.binary_length(words), 0)
+    words, rows = words.filter(filled).dictionary_encode(), rows[filled.to_numpy(zero_copy_only=False)]
+    if not len(rows):
+        return rows, np.empty(0, np.int64), np.empty(0, np.int64)
+    names = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = pd.util.hash_array(names, categorize=False).view(np.int64)[words.indices.to_numpy()]
+    before = np.concatenate([[0], hashes[:-1]])
+    before[np.flatnonzero(np.diff(rows, prepend=-1))] = 0
+    return rows, before, hashes
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose ``text`` takes about CHUNK_BYTES."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(ends):
+        done = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, done + CHUNK_BYTES, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` follows each other word, ``before``, in ``docs`` (text,
+    target): in all texts, ``n``, and in those of the target, ``n_target``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            target = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, texts in _portions(batch, 0):
-                runs, sizes = byte_runs(texts)
-                wanted = np.repeat(target[first:first + len(texts)], sizes).astype(np.int64)
-                found, place, n = np.unique(runs, return_inverse=True, return_counts=True)
-                n_target = np.bincount(place, wanted, len(found)).astype(np.int64)
-                yield pa.record_batch([pa.array(found), pa.array(n), pa.array(n_target)],
-                                      names=["run", "n", "n_target"])
-
-    return (docs.select("text", "target").mapInArrow(count, "run int, n long, n_target long")
-            .groupBy("run").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-
-
-def surprise(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Bits that a model with these counts needs for the last byte of each run. Longer
-    contexts are mixed with shorter ones by how varied they are (Witten-Bell)."""
-    last = np.full(256, 1 / 256)
-    chance = last[runs & 0xFF]
-    for context_bytes in range(3):
-        kept = (1 << 8 * (context_bytes + 1)) - 1
-        grams, place = np.unique(runs & kept, return_inverse=True)
-        n = np.bincount(place, counts)
-        contexts, of = np.unique(grams >> 8, return_inverse=True)
-        total, kinds = np.bincount(of, n), np.bincount(of, n > 0)
-        own = of[place]
-        chance = np.where(total[own] > 0,
-                          (n[place] + kinds[own] * chance) / np.maximum(total + kinds, 1)[own], chance)
-    return -np.log2(chance)
-
-
-def score_documents(docs: DataFrame, good: DataFrame) -> DataFrame:
-    """doc_id, number of bytes ``n_bytes`` and ``score`` of every row of ``docs``
+            for part in _portions(batch):
+                rows, before, word = word_pairs(part.column("text"))
+                order = np.lexsort((word, before))
+                before, word = before[order], word[order]
+                target = part.column("target").to_numpy(zero_copy_only=False)[rows[order]].astype(np.int64)
+                starts = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(word) != 0)))[:len(word)]
+                if len(starts):
+                    yield pa.record_batch([pa.array(before[starts]), pa.array(word[starts]),
+                                           pa.array(np.diff(starts, append=len(word))),
+                                           pa.array(np.add.reduceat(target, starts))],
+                                          names=["before", "word", "n", "n_target"])
+
+    return (docs.select("text", "target").mapInArrow(count, "before long, word long, n long, n_target long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+
+
+def pair_differences(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """``pair`` (both words in one hash), ``n`` and ``difference``, the bits that the
+    target model needs for the second word beyond those of the background model, for
+    every row of ``pairs``; and the number of words counted."""
+    words = pairs.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("n_target").alias("word_n_target"))
+    contexts = pairs.groupBy("before").agg(F.sum("n").alias("before_n"), F.sum("n_target").alias("before_n_target"))
+    kinds, total, target = words.agg(F.count(F.lit(1)), F.sum("word_n"), F.sum("word_n_target")).first()
+    scale = (target or 0) / (total or 1)
+
+    def chance(suffix: str, share: float) -> Column:
+        alone = (F.col(f"word_n{suffix}") * share + 1) / ((target or 0) + kinds)
+        return (F.col(f"n{suffix}") * share + SMOOTHING * alone) / (F.col(f"before_n{suffix}") * share + SMOOTHING)
+
+    pair = (F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))).bitwiseXOR(F.col("word"))
+    return pairs.join(words, "word").join(contexts, "before").select(
+        pair.alias("pair"), "n", F.log2(chance("", scale) / chance("_target", 1.0)).alias("difference")), total or 0
+
+
+def score_documents(docs: DataFrame, good: DataFrame, sent_pairs: int = SENT_PAIRS) -> DataFrame:
+    """doc_id, number of words ``n_words`` and ``score`` of every row of ``docs``
     (doc_id, text); ``good`` (doc_id) names the documents of the target.
 
     A null or empty text scores 0, as does everything when no document is good.
     Counts cover every text in full. Rows that repeat a doc_id count and are scored
-    one by one.
+    one by one. ``sent_pairs`` bounds the table of frequent pairs that every task
+    gets; it does not change the scores.
     """
-    good = good.select(F.col("doc_id").alias("good_id")).distinct()
-    marked = docs.join(good, docs["doc_id"] == good["good_id"], "left").select(
-        docs["text"], F.col("good_id").isNotNull().alias("target"))
-    counts = run_counts(marked).toPandas().sort_values("run")  # 2**24 rows at most
-    runs = counts["run"].to_numpy()
-    difference = np.zeros(1 << 24, np.float32)
-    if counts["n_target"].sum():
-        difference[runs] = (surprise(runs, counts["n_target"].to_numpy(float))
-                            - surprise(runs, counts["n"].to_numpy(float)))
-    table = docs.sparkSession.sparkContext.broadcast(difference)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    good = good.select(F.col("doc_id").cast("long").alias("good_id")).distinct()
+    marked = texts.join(good, F.col("doc_id") == F.col("good_id"), "left").select(
+        "text", F.col("good_id").isNotNull().alias("target"))
+    differences, total = pair_differences(stored(pair_counts(marked), "word-pairs"))
+    differences = stored(differences, "pair-differences")
+    frequent = (differences.where(F.col("n") * sent_pairs >= total)  # sent_pairs rows at most
+                .groupBy("pair").agg(F.first("difference").alias("difference")).toPandas().sort_values("pair"))
+    sent = docs.sparkSession.sparkContext.broadcast((frequent["pair"].to_numpy(), frequent["difference"].to_numpy()))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per text a row with its words and the sum over frequent pairs, ``known``; per
+        other pair a row without ``known``. A text's own row joins nothing: its mark
+        stands as the key so that such rows spread."""
+        pairs, values = sent.value
         for batch in batches:
-            for first, texts in _portions(batch, 1):
-                found, sizes = byte_runs(texts)
-                total = np.bincount(np.repeat(np.arange(len(texts)), sizes), table.value[found], len(texts))
-                yield pa.record_batch([batch.column(0).slice(first, len(texts)), pa.array(sizes),
-                                       pa.array(total / np.maximum(sizes, 1))], names=["doc_id", "n_bytes", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "doc_id long, n_bytes long, score double")
+            for part in _portions(batch):
+                rows, before, word = word_pairs(part.column("text"))
+                pair = ((before << 1) | (before.view(np.uint64) >> np.uint64(63)).view(np.int64)) ^ word
+                place = np.minimum(np.searchsorted(pairs, pair), max(0, len(pairs) - 1))
+                found = pairs[place] == pair if len(pairs) else np.zeros(len(pair), bool)
+                known = np.bincount(rows[found], values[place[found]], len(part)) if found.any() else np.zeros(len(part))
+                own, others = part.select(["doc_id", "mark"]), pa.array(rows[~found])
+                yield pa.record_batch([*own.columns, own.column("mark"), pa.array(known),
+                                       pa.array(np.bincount(rows, minlength=len(part)))], names=names)
+                yield pa.record_batch([*own.take(others).columns, pa.array(pair[~found]),
+                                       pa.nulls(len(others), pa.float64()), pa.nulls(len(others), pa.int64())],
+                                      names=names)
+
+    names = ["doc_id", "mark", "pair", "known", "n_words"]
+    met = (texts.withColumn("mark", F.xxhash64("text"))
+           .mapInArrow(look_up, "doc_id long, mark long, pair long, known double, n_words long")
+           .join(differences.where(F.col("n") * sent_pairs < total).select("pair", "difference"), "pair", "left"))
+    return (met.groupBy("doc_id", "mark")
+            .agg(F.sum(F.coalesce("known", "difference")).alias("bits"), F.sum("n_words").alias("words"),
+                 F.count("known").alias("copies"))
+            .select("doc_id", (F.col("words") / F.col("copies")).cast("long").alias("n_words"),
+                    (F.col("bits") / F.greatest("words", F.lit(1))).alias("score"),
+                    F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+            .drop("copy"))
 
 
 def target_likeness_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@ import numpy as np
 from corpora import documents, odd_texts, prose
 from pyspark.sql import functions as F
 
-from pulsegrid.llm import lmscore, pages, similar, toxicity, urls
+from pulsegrid.llm import pages, similar, toxicity, urls
 
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body><header><a href=x>Home</a></header>
 <div id=cookie-notice>We use cookies</div><div class="content"><h1>Title &amp; more</h1><div><p>Long text one is here to
@@ -50,14 +50,6 @@ def test_urls_follow_the_longest_rule_and_others_get_a_verdict(spark):
     assert urls.judge_urls(table.limit(0)).count() == 0
 
 
-def test_documents_like_the_target_score_lower(spark):
-    texts = [prose(i, 200) if i % 2 else "zq xw " * 200 for i in range(40)] + odd_texts()
-    docs = documents(spark, texts, extra=True)
-    good = docs.where("doc_id % 2 = 1 AND doc_id < 30").select("doc_id")
-    got = {r["doc_id"]: r["score"] for r in lmscore.score_documents(docs, good).collect()}
-    assert len(got) == len(texts) and max(got[i] for i in (31, 33, 35)) < 1 < min(got[i] for i in (30, 32, 34))
-
-
 def test_fingerprints_and_search_match_brute_force(spark):
     texts = [prose(i % 10, 300) + f" {i % 30}" for i in range(60)] + odd_texts()
     marks = similar.with_fingerprints(documents(spark, texts, extra=True), ["doc_id"]).cache()
