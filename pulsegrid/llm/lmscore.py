@@ -1,51 +1,80 @@
 """Language-model scores: how much more a document looks like a target than like the
 whole corpus.
 
-Two models of word pairs over one vocabulary, that of all documents, are counted: a
-target model from the documents marked as good, a background model from every one,
-with its counts scaled to the size of the target so that smoothing weighs the same on
-both. A document's score is its mean difference in cross-entropy per word, in bits
-(Moore and Lewis, 2010): the lower, the more it resembles the target.
-
-The models grow with the corpus, so they stay distributed tables. Only pairs that make
-up at least one in ``2**20`` of all words, which are ``2**20`` at most, are sent to the
-tasks; documents meet all others in a join, which so has no hot keys. Words are told
-apart by 64-bit hashes.
+Two models of word pairs over one vocabulary are counted: a target model from the
+documents marked as good, a background model from every one, with its counts scaled to
+the size of the target so that smoothing weighs the same on both. A document's score
+is its mean difference in cross-entropy per word, in bits (Moore and Lewis, 2010): the
+lower, the more it resembles the target.
+
+The vocabulary holds the words that make up at least one in ``2**20`` of all words,
+which are ``2**20`` at most; all others count as one unknown word. The pairs grow with
+the corpus and stay a distributed table. Only those as frequent as that are sent to the
+tasks; documents meet all others in a join, which so has no hot keys. A pair that occurs
+once in the corpus says nothing of any other document: there the models fall back on
+single words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.storage import stored
 from pulsegrid.sources.tables import read_table
 
-CHUNK_BYTES = 1 << 23
-SENT_PAIRS = 1 << 20
+CHUNK_BYTES = 1 << 24
+SHARE = 1 << 20
 SMOOTHING = 4.0  # words' worth of trust in the single-word model within every context
+END = 0  # stands for the end of a text, which is also what comes before its first word
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word of ``texts`` the number of its text, the hash of the word before
-    it (0 at the beginning of a text) and its own. Words end at ASCII white space."""
+class Vocabulary(NamedTuple):
+    """Hashes of known words in order; a word's number is its place from 1, that of
+    unknown words 0. The arrays hold a value for each number."""
+
+    hashes: np.ndarray
+    scale: float  # size of the target against that of the corpus
+    chance: np.ndarray  # of the word alone, by the background model
+    chance_target: np.ndarray
+    as_word: np.ndarray  # bits that the target model needs beyond the background model ...
+    as_context: np.ndarray  # ... for a pair that neither has seen: the sum of both
+
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(words), np.int64)
+        place = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == words, place + 1, 0)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every word of ``texts``, and an END after the last of each text that has any,
+    the number of its text and its 64-bit hash. Words end at ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)
     words, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
     filled = pc.greater(pc.binary_length(words), 0)
     words, rows = words.filter(filled).dictionary_encode(), rows[filled.to_numpy(zero_copy_only=False)]
     if not len(rows):
-        return rows, np.empty(0, np.int64), np.empty(0, np.int64)
+        return rows, np.empty(0, np.int64)
     names = words.dictionary.to_numpy(zero_copy_only=False)
     hashes = pd.util.hash_array(names, categorize=False).view(np.int64)[words.indices.to_numpy()]
-    before = np.concatenate([[0], hashes[:-1]])
-    before[np.flatnonzero(np.diff(rows, prepend=-1))] = 0
-    return rows, before, hashes
+    ends = np.flatnonzero(np.diff(rows, append=-1)) + 1
+    return np.insert(rows, ends, rows[ends - 1]), np.insert(hashes, ends, END)
+
+
+def word_pairs(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of ``texts``, ends included, the number of its text, that of the word
+    before it and its own."""
+    rows, hashes = word_hashes(texts)
+    numbers = vocabulary.numbers(np.append(END, hashes))
+    return rows, numbers[:-1], numbers[1:]
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -59,92 +88,117 @@ def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """How often each ``word`` follows each other word, ``before``, in ``docs`` (text,
-    target): in all texts, ``n``, and in those of the target, ``n_target``."""
+def _tally(keys: np.ndarray, target: np.ndarray, name: str) -> pa.RecordBatch:
+    """Each key with the number of its rows, ``n``, and of those of the target."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, np.diff(keys) != 0))[:len(keys)]
+    sums = np.add.reduceat(target[order].astype(np.int64), starts) if len(keys) else starts
+    return pa.record_batch([pa.array(keys[starts]), pa.array(np.diff(starts, append=len(keys))), pa.array(sums)],
+                           names=[name, "n", "n_target"])
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` (its hash) occurs in ``docs`` (text, target): in all texts,
+    ``n``, and in those of the target, ``n_target``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _portions(batch):
-                rows, before, word = word_pairs(part.column("text"))
-                order = np.lexsort((word, before))
-                before, word = before[order], word[order]
-                target = part.column("target").to_numpy(zero_copy_only=False)[rows[order]].astype(np.int64)
-                starts = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(word) != 0)))[:len(word)]
-                if len(starts):
-                    yield pa.record_batch([pa.array(before[starts]), pa.array(word[starts]),
-                                           pa.array(np.diff(starts, append=len(word))),
-                                           pa.array(np.add.reduceat(target, starts))],
-                                          names=["before", "word", "n", "n_target"])
-
-    return (docs.select("text", "target").mapInArrow(count, "before long, word long, n long, n_target long")
-            .groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-
-
-def pair_differences(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """``pair`` (both words in one hash), ``n`` and ``difference``, the bits that the
-    target model needs for the second word beyond those of the background model, for
-    every row of ``pairs``; and the number of words counted."""
-    words = pairs.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("n_target").alias("word_n_target"))
-    contexts = pairs.groupBy("before").agg(F.sum("n").alias("before_n"), F.sum("n_target").alias("before_n_target"))
-    kinds, total, target = words.agg(F.count(F.lit(1)), F.sum("word_n"), F.sum("word_n_target")).first()
-    scale = (target or 0) / (total or 1)
-
-    def chance(suffix: str, share: float) -> Column:
-        alone = (F.col(f"word_n{suffix}") * share + 1) / ((target or 0) + kinds)
-        return (F.col(f"n{suffix}") * share + SMOOTHING * alone) / (F.col(f"before_n{suffix}") * share + SMOOTHING)
-
-    pair = (F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63))).bitwiseXOR(F.col("word"))
-    return pairs.join(words, "word").join(contexts, "before").select(
-        pair.alias("pair"), "n", F.log2(chance("", scale) / chance("_target", 1.0)).alias("difference")), total or 0
-
-
-def score_documents(docs: DataFrame, good: DataFrame, sent_pairs: int = SENT_PAIRS) -> DataFrame:
+                rows, words = word_hashes(part.column("text"))
+                yield _tally(words, part.column("target").to_numpy(zero_copy_only=False)[rows], "word")
+
+    return (docs.select("text", "target").mapInArrow(count, "word long, n long, n_target long")
+            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+
+
+def shared_vocabulary(counts: DataFrame, share: int) -> tuple[Vocabulary, int]:
+    """The words of ``counts`` that make up one in ``share`` or more, and the number of
+    all words."""
+    total, target = (x or 0 for x in counts.agg(F.sum("n"), F.sum("n_target")).first())
+    known = counts.where(F.col("n") * share >= total).toPandas().sort_values("word")  # ``share`` rows at most
+    n, n_target = (np.append(whole - known[c].sum(), known[c]).astype(float)
+                   for c, whole in (("n", total), ("n_target", target)))
+    scale = target / max(1, total)
+    chance, chance_target = ((x + 1) / (target + len(n)) for x in (n * scale, n_target))
+    return Vocabulary(known["word"].to_numpy(), scale, chance, chance_target, np.log2(chance / chance_target),
+                      np.log2((n_target + SMOOTHING) / (n * scale + SMOOTHING))), total
+
+
+def pair_differences(docs: DataFrame, vocabulary) -> DataFrame:
+    """Every ``pair`` of words that occurs more than once in ``docs`` (text, target), how
+    often, ``n``, and what its counts add to the ``difference`` of the two models.
+    ``vocabulary`` is a broadcast one."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _portions(batch):
+                rows, before, word = word_pairs(part.column("text"), vocabulary.value)
+                yield _tally(before << 32 | word, part.column("target").to_numpy(zero_copy_only=False)[rows], "pair")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.value
+        for batch in batches:
+            pair, n, n_target = (c.to_numpy() for c in batch.columns)
+            word = pair & 0xFFFFFFFF
+            added = (np.log2(1 + n * words.scale / (SMOOTHING * words.chance[word]))
+                     - np.log2(1 + n_target / (SMOOTHING * words.chance_target[word])))
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(added)], names=["pair", "n", "difference"])
+
+    return (docs.select("text", "target").mapInArrow(count, "pair long, n long, n_target long")
+            .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).where("n > 1")
+            .mapInArrow(compare, "pair long, n long, difference double"))
+
+
+def score_documents(docs: DataFrame, good: DataFrame, share: int = SHARE) -> DataFrame:
     """doc_id, number of words ``n_words`` and ``score`` of every row of ``docs``
     (doc_id, text); ``good`` (doc_id) names the documents of the target.
 
     A null or empty text scores 0, as does everything when no document is good.
     Counts cover every text in full. Rows that repeat a doc_id count and are scored
-    one by one. ``sent_pairs`` bounds the table of frequent pairs that every task
-    gets; it does not change the scores.
+    one by one. Words and pairs that make up one in ``share`` or more are known to
+    every task.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     good = good.select(F.col("doc_id").cast("long").alias("good_id")).distinct()
     marked = texts.join(good, F.col("doc_id") == F.col("good_id"), "left").select(
         "text", F.col("good_id").isNotNull().alias("target"))
-    differences, total = pair_differences(stored(pair_counts(marked), "word-pairs"))
-    differences = stored(differences, "pair-differences")
-    frequent = (differences.where(F.col("n") * sent_pairs >= total)  # sent_pairs rows at most
-                .groupBy("pair").agg(F.first("difference").alias("difference")).toPandas().sort_values("pair"))
-    sent = docs.sparkSession.sparkContext.broadcast((frequent["pair"].to_numpy(), frequent["difference"].to_numpy()))
+    context = docs.sparkSession.sparkContext
+    words, total = shared_vocabulary(stored(word_counts(marked), "word-counts"), share)
+    vocabulary = context.broadcast(words)
+    differences = stored(pair_differences(marked, vocabulary), "pair-differences")
+    is_frequent = F.col("n") * share >= total
+    frequent = differences.where(is_frequent).toPandas().sort_values("pair")  # ``share`` rows at most
+    sent = context.broadcast((frequent["pair"].to_numpy(), frequent["difference"].to_numpy()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text a row with its words and the sum over frequent pairs, ``known``; per
-        other pair a row without ``known``. A text's own row joins nothing: its mark
-        stands as the key so that such rows spread."""
-        pairs, values = sent.value
+        """Per text a row with its words and all that is known here of its difference,
+        ``known``; per pair that is not frequent a row without it. A text's own row
+        joins nothing: its mark stands as the key so that such rows spread."""
+        words, (pairs, values) = vocabulary.value, sent.value
         for batch in batches:
             for part in _portions(batch):
-                rows, before, word = word_pairs(part.column("text"))
-                pair = ((before << 1) | (before.view(np.uint64) >> np.uint64(63)).view(np.int64)) ^ word
-                place = np.minimum(np.searchsorted(pairs, pair), max(0, len(pairs) - 1))
-                found = pairs[place] == pair if len(pairs) else np.zeros(len(pair), bool)
-                known = np.bincount(rows[found], values[place[found]], len(part)) if found.any() else np.zeros(len(part))
-                own, others = part.select(["doc_id", "mark"]), pa.array(rows[~found])
+                rows, before, word = word_pairs(part.column("text"), words)
+                pair, bits = before << 32 | word, words.as_word[word] + words.as_context[before]
+                others = np.ones(len(pair), bool)
+                if len(pairs):
+                    place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+                    others = pairs[place] != pair
+                    bits += np.where(others, 0, values[place])
+                own, of = part.select(["doc_id", "mark"]), pa.array(rows[others])
+                known = np.bincount(rows, bits, len(part)).astype(float)
                 yield pa.record_batch([*own.columns, own.column("mark"), pa.array(known),
                                        pa.array(np.bincount(rows, minlength=len(part)))], names=names)
-                yield pa.record_batch([*own.take(others).columns, pa.array(pair[~found]),
-                                       pa.nulls(len(others), pa.float64()), pa.nulls(len(others), pa.int64())],
-                                      names=names)
+                yield pa.record_batch([*own.take(of).columns, pa.array(pair[others]), pa.nulls(len(of), pa.float64()),
+                                       pa.nulls(len(of), pa.int64())], names=names)
 
     names = ["doc_id", "mark", "pair", "known", "n_words"]
     met = (texts.withColumn("mark", F.xxhash64("text"))
            .mapInArrow(look_up, "doc_id long, mark long, pair long, known double, n_words long")
-           .join(differences.where(F.col("n") * sent_pairs < total).select("pair", "difference"), "pair", "left"))
+           .join(differences.where(~is_frequent).select("pair", "difference"), "pair", "left"))
     return (met.groupBy("doc_id", "mark")
             .agg(F.sum(F.coalesce("known", "difference")).alias("bits"), F.sum("n_words").alias("words"),
                  F.count("known").alias("copies"))
-            .select("doc_id", (F.col("words") / F.col("copies")).cast("long").alias("n_words"),
-                    (F.col("bits") / F.greatest("words", F.lit(1))).alias("score"),
+            .select("doc_id", F.greatest(F.col("words") / F.col("copies") - 1, F.lit(0)).cast("long").alias("n_words"),
+                    (F.coalesce("bits", F.lit(0.0)) / F.greatest("words", F.lit(1))).alias("score"),
                     F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
             .drop("copy"))
 

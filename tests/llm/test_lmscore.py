@@ -7,41 +7,46 @@ from corpora import documents, odd_texts, prose
 from pulsegrid.llm import lmscore
 
 
-def expected_scores(texts, good):
+def expected_scores(texts, good, share):
     """The same models from plain counters."""
     lists = [(t or "").split() for t in texts]  # test texts hold ASCII white space only
-    models = []
+    lists = [[*ws, "<end>"] if ws else [] for ws in lists]
+    n = Counter(w for ws in lists for w in ws)
     total, size = sum(map(len, lists)), sum(len(lists[i]) for i in good)
+    lists = [[w if n[w] * share >= total else "<unknown>" for w in ws] for ws in lists]
+    start = "<end>" if n["<end>"] * share >= total else "<unknown>"
+    kinds = len({w for ws in lists for w in ws} | {"<unknown>"})
+    seen = Counter(p for ws in lists for p in zip([start, *ws], ws))
+    models = []
     for chosen, scale in ((good, 1.0), (range(len(lists)), size / total)):
-        pairs, words, contexts = Counter(), Counter(), Counter()
+        pairs, words = Counter(), Counter()
         for i in chosen:
-            for before, word in zip([None, *lists[i]], lists[i]):
-                pairs[before, word] += scale
-                words[word] += scale
-                contexts[before] += scale
-        models.append((pairs, words, contexts))
-    kinds = len(models[1][1])
+            words.update(lists[i])
+            pairs.update(p for p in zip([start, *lists[i]], lists[i]) if seen[p] > 1)
+        models.append((pairs, words, scale))
 
     def bits(model, before, word):
-        pairs, words, contexts = model
-        alone = (words[word] + 1) / (size + kinds)
-        return -log2((pairs[before, word] + lmscore.SMOOTHING * alone) / (contexts[before] + lmscore.SMOOTHING))
+        pairs, words, scale = model
+        alone = (words[word] * scale + 1) / (size + kinds)
+        return -log2((pairs[before, word] * scale + lmscore.SMOOTHING * alone)
+                     / (words[before] * scale + lmscore.SMOOTHING))
 
-    return [sum(bits(models[0], b, w) - bits(models[1], b, w) for b, w in zip([None, *ws], ws)) / max(1, len(ws))
+    return [sum(bits(models[0], b, w) - bits(models[1], b, w) for b, w in zip([start, *ws], ws)) / max(1, len(ws))
             for ws in lists]
 
 
-@pytest.mark.parametrize("sent_pairs", [1, 200, lmscore.SENT_PAIRS])
-def test_scores_match_plain_counters(spark, sent_pairs):
+@pytest.mark.parametrize("share", [1, 30, 1000, lmscore.SHARE])
+def test_scores_match_plain_counters(spark, share):
     texts = [prose(i, 200) if i % 2 else "zq xw " * 200 for i in range(40)] + odd_texts()
-    good = range(1, 30, 2)
     docs = documents(spark, texts, extra=True)
-    rows = lmscore.score_documents(docs, docs.where("doc_id % 2 = 1 AND doc_id < 30"), sent_pairs).collect()
+    rows = lmscore.score_documents(docs, docs.where("doc_id % 2 = 1 AND doc_id < 30"), share).collect()
     got = {r["doc_id"]: r for r in rows}
     assert len(rows) == len(got) == len(texts)
-    assert [got[i]["score"] for i in range(len(texts))] == pytest.approx(expected_scores(texts, good), abs=1e-9)
+    assert [got[i]["score"] for i in range(len(texts))] == pytest.approx(
+        expected_scores(texts, range(1, 30, 2), share), abs=1e-9)
     assert [got[i]["n_words"] for i in range(len(texts))] == [len((t or "").split()) for t in texts]
-    assert max(got[i]["score"] for i in (31, 33, 35)) < min(got[i]["score"] for i in (30, 32, 34))
+    if share > 1:
+        assert max(got[i]["score"] for i in (31, 33, 35)) < min(got[i]["score"] for i in (30, 32, 34))
 
 
 def test_repeated_rows_empty_tables_and_no_target(spark):
