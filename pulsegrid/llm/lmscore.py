@@ -27,31 +27,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.storage import stored
+from pulsegrid.llm.storage import release_shuffles, stored
 from pulsegrid.sources.tables import read_table
 
 CHUNK_BYTES = 1 << 24
 SHARE = 1 << 20
 SMOOTHING = 4.0  # words' worth of trust in the single-word model within every context
 END = 0  # stands for the end of a text, which is also what comes before its first word
+ALONE = 0x7FFFFFFF  # in place of the word before, where a word is counted by itself
 
 
-class Vocabulary(NamedTuple):
-    """Hashes of known words in order; a word's number is its place from 1, that of
-    unknown words 0. The arrays hold a value for each number."""
+class Models(NamedTuple):
+    """What both models know of single words; each array has a value for every word's
+    number."""
 
-    hashes: np.ndarray
     scale: float  # size of the target against that of the corpus
     chance: np.ndarray  # of the word alone, by the background model
     chance_target: np.ndarray
     as_word: np.ndarray  # bits that the target model needs beyond the background model ...
     as_context: np.ndarray  # ... for a pair that neither has seen: the sum of both
 
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(words), np.int64)
-        place = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == words, place + 1, 0)
+
+def numbered(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """The number of each word (a hash): its place in the sorted ``vocabulary`` from 1 on,
+    or 0 for an unknown one."""
+    if not len(vocabulary):
+        return np.zeros(len(words), np.int64)
+    place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+    return np.where(vocabulary[place] == words, place + 1, 0)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,11 +72,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(rows, ends, rows[ends - 1]), np.insert(hashes, ends, END)
 
 
-def word_pairs(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every word of ``texts``, ends included, the number of its text, that of the word
     before it and its own."""
     rows, hashes = word_hashes(texts)
-    numbers = vocabulary.numbers(np.append(END, hashes))
+    numbers = numbered(np.append(END, hashes), vocabulary)
     return rows, numbers[:-1], numbers[1:]
 
 
@@ -88,64 +91,80 @@ def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def _tally(keys: np.ndarray, target: np.ndarray, name: str) -> pa.RecordBatch:
-    """Each key with the number of its rows, ``n``, and of those of the target."""
+def _tally(keys: np.ndarray, target: np.ndarray) -> pa.RecordBatch:
+    """Each ``pair`` of ``keys`` with the number of its rows, ``n``, and of those of the
+    target, ``n_target``."""
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, np.diff(keys) != 0))[:len(keys)]
-    sums = np.add.reduceat(target[order].astype(np.int64), starts) if len(keys) else starts
+    sums = np.add.reduceat(target[order], starts) if len(keys) else starts
     return pa.record_batch([pa.array(keys[starts]), pa.array(np.diff(starts, append=len(keys))), pa.array(sums)],
-                           names=[name, "n", "n_target"])
+                           names=["pair", "n", "n_target"])
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each ``word`` (its hash) occurs in ``docs`` (text, target): in all texts,
-    ``n``, and in those of the target, ``n_target``."""
+def shared_vocabulary(texts: DataFrame, share: int) -> tuple[np.ndarray, int]:
+    """Hashes, in order, of the words that make up one in ``share`` or more of all words
+    of ``texts`` (text), and the number of all words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _portions(batch):
-                rows, words = word_hashes(part.column("text"))
-                yield _tally(words, part.column("target").to_numpy(zero_copy_only=False)[rows], "word")
-
-    return (docs.select("text", "target").mapInArrow(count, "word long, n long, n_target long")
-            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+                words, n = np.unique(word_hashes(part.column("text"))[1], return_counts=True)
+                yield pa.record_batch([pa.array(words), pa.array(n)], names=["word", "n"])
 
+    counts = stored(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word")
+                    .agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    known = counts.where(F.col("n") * share >= total).select("word").toPandas()  # ``share`` rows at most
+    return np.sort(known["word"].to_numpy(np.int64)), total
 
-def shared_vocabulary(counts: DataFrame, share: int) -> tuple[Vocabulary, int]:
-    """The words of ``counts`` that make up one in ``share`` or more, and the number of
-    all words."""
-    total, target = (x or 0 for x in counts.agg(F.sum("n"), F.sum("n_target")).first())
-    known = counts.where(F.col("n") * share >= total).toPandas().sort_values("word")  # ``share`` rows at most
-    n, n_target = (np.append(whole - known[c].sum(), known[c]).astype(float)
-                   for c, whole in (("n", total), ("n_target", target)))
-    scale = target / max(1, total)
-    chance, chance_target = ((x + 1) / (target + len(n)) for x in (n * scale, n_target))
-    return Vocabulary(known["word"].to_numpy(), scale, chance, chance_target, np.log2(chance / chance_target),
-                      np.log2((n_target + SMOOTHING) / (n * scale + SMOOTHING))), total
 
-
-def pair_differences(docs: DataFrame, vocabulary) -> DataFrame:
-    """Every ``pair`` of words that occurs more than once in ``docs`` (text, target), how
-    often, ``n``, and what its counts add to the ``difference`` of the two models.
-    ``vocabulary`` is a broadcast one."""
+def pair_counts(docs: DataFrame, vocabulary) -> DataFrame:
+    """How often each ``pair`` of words occurs in ``docs`` (text, target): in all texts,
+    ``n``, if more than once, and in those of the target, ``n_target``; and the same for
+    every word ALONE. ``vocabulary`` is a broadcast one."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _portions(batch):
                 rows, before, word = word_pairs(part.column("text"), vocabulary.value)
-                yield _tally(before << 32 | word, part.column("target").to_numpy(zero_copy_only=False)[rows], "pair")
+                target = part.column("target").to_numpy(zero_copy_only=False)[rows].astype(np.int64)
+                yield _tally(before << 32 | word, target)
+                n, n_target = np.bincount(word), np.bincount(word, target).astype(np.int64)
+                seen = np.flatnonzero(n)
+                yield pa.record_batch([pa.array(ALONE << 32 | seen), pa.array(n[seen]), pa.array(n_target[seen])],
+                                      names=["pair", "n", "n_target"])
+
+    return (docs.select("text", "target").mapInArrow(count, "pair long, n long, n_target long")
+            .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
+            .where((F.col("n") > 1) | (F.col("pair") >= ALONE << 32)))
+
+
+def single_word_models(counts: DataFrame, words: int) -> Models:
+    """Both models of single words, from the rows of ``counts`` for words ALONE: one for
+    each of ``words`` known words at most, and one for unknown words."""
+    alone = counts.where(F.col("pair") >= ALONE << 32).toPandas()
+    n, n_target = np.zeros(words + 1), np.zeros(words + 1)
+    number = alone["pair"].to_numpy(np.int64) & 0xFFFFFFFF
+    n[number], n_target[number] = alone["n"], alone["n_target"]
+    target = n_target.sum()
+    scale = target / max(1, n.sum())
+    chance, chance_target = ((x + 1) / (target + len(n)) for x in (n * scale, n_target))
+    return Models(scale, chance, chance_target, np.log2(chance / chance_target),
+                  np.log2((n_target + SMOOTHING) / (n * scale + SMOOTHING)))
+
 
+def pair_differences(counts: DataFrame, models) -> DataFrame:
+    """``pair``, ``n`` and what the pair's counts add to the ``difference`` of the two
+    ``models`` (broadcast ones)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary.value
+        known = models.value
         for batch in batches:
             pair, n, n_target = (c.to_numpy() for c in batch.columns)
             word = pair & 0xFFFFFFFF
-            added = (np.log2(1 + n * words.scale / (SMOOTHING * words.chance[word]))
-                     - np.log2(1 + n_target / (SMOOTHING * words.chance_target[word])))
+            added = (np.log2(1 + n * known.scale / (SMOOTHING * known.chance[word]))
+                     - np.log2(1 + n_target / (SMOOTHING * known.chance_target[word])))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(added)], names=["pair", "n", "difference"])
 
-    return (docs.select("text", "target").mapInArrow(count, "pair long, n long, n_target long")
-            .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).where("n > 1")
-            .mapInArrow(compare, "pair long, n long, difference double"))
+    return counts.where(F.col("pair") < ALONE << 32).mapInArrow(compare, "pair long, n long, difference double")
 
 
 def score_documents(docs: DataFrame, good: DataFrame, share: int = SHARE) -> DataFrame:
@@ -162,30 +181,32 @@ def score_documents(docs: DataFrame, good: DataFrame, share: int = SHARE) -> Dat
     marked = texts.join(good, F.col("doc_id") == F.col("good_id"), "left").select(
         "text", F.col("good_id").isNotNull().alias("target"))
     context = docs.sparkSession.sparkContext
-    words, total = shared_vocabulary(stored(word_counts(marked), "word-counts"), share)
+    words, total = shared_vocabulary(texts, share)
     vocabulary = context.broadcast(words)
-    differences = stored(pair_differences(marked, vocabulary), "pair-differences")
+    counts = stored(pair_counts(marked, vocabulary), "word-pairs")
+    models = context.broadcast(single_word_models(counts, len(words)))
     is_frequent = F.col("n") * share >= total
-    frequent = differences.where(is_frequent).toPandas().sort_values("pair")  # ``share`` rows at most
+    frequent = pair_differences(counts.where(is_frequent), models).toPandas().sort_values("pair")  # ``share`` rows at most
     sent = context.broadcast((frequent["pair"].to_numpy(), frequent["difference"].to_numpy()))
+    release_shuffles(docs.sparkSession)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text a row with its words and all that is known here of its difference,
         ``known``; per pair that is not frequent a row without it. A text's own row
         joins nothing: its mark stands as the key so that such rows spread."""
-        words, (pairs, values) = vocabulary.value, sent.value
+        known, (pairs, values) = models.value, sent.value
         for batch in batches:
             for part in _portions(batch):
-                rows, before, word = word_pairs(part.column("text"), words)
-                pair, bits = before << 32 | word, words.as_word[word] + words.as_context[before]
+                rows, before, word = word_pairs(part.column("text"), vocabulary.value)
+                pair, bits = before << 32 | word, known.as_word[word] + known.as_context[before]
                 others = np.ones(len(pair), bool)
                 if len(pairs):
                     place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
                     others = pairs[place] != pair
                     bits += np.where(others, 0, values[place])
                 own, of = part.select(["doc_id", "mark"]), pa.array(rows[others])
-                known = np.bincount(rows, bits, len(part)).astype(float)
-                yield pa.record_batch([*own.columns, own.column("mark"), pa.array(known),
+                sums = np.bincount(rows, bits, len(part)).astype(float)
+                yield pa.record_batch([*own.columns, own.column("mark"), pa.array(sums),
                                        pa.array(np.bincount(rows, minlength=len(part)))], names=names)
                 yield pa.record_batch([*own.take(of).columns, pa.array(pair[others]), pa.nulls(len(of), pa.float64()),
                                        pa.nulls(len(of), pa.int64())], names=names)
@@ -193,7 +214,7 @@ def score_documents(docs: DataFrame, good: DataFrame, share: int = SHARE) -> Dat
     names = ["doc_id", "mark", "pair", "known", "n_words"]
     met = (texts.withColumn("mark", F.xxhash64("text"))
            .mapInArrow(look_up, "doc_id long, mark long, pair long, known double, n_words long")
-           .join(differences.where(~is_frequent).select("pair", "difference"), "pair", "left"))
+           .join(pair_differences(counts.where(~is_frequent), models).select("pair", "difference"), "pair", "left"))
     return (met.groupBy("doc_id", "mark")
             .agg(F.sum(F.coalesce("known", "difference")).alias("bits"), F.sum("n_words").alias("words"),
                  F.count("known").alias("copies"))
