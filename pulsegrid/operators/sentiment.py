@@ -30,6 +30,7 @@ QUESTION_BOOST = 0.18
 QUESTION_BOOST_MAX = 0.96
 BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 
+# Word lists of the package vaderSentiment (MIT licence, see THIRD_PARTY.md).
 # Degree modifiers that intensify the following sentiment word.
 BOOSTERS_UP = [
     "absolutely", "amazingly", "awfully", "completely", "considerably", "decidedly", "deeply",

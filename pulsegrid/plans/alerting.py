@@ -176,25 +176,27 @@ def alert_notification_job(spark: SparkSession, root: str, run_id: str | None =
 
 
 def email_forward_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Every window average forwarded to the e-mail route with a one-line summary.
+    """Every window average forwarded to the topic ``EMAIL`` with a one-line summary.
 
     The e-mail router consumes ``avg-data`` with a checkpoint of its own, so it
-    sees every average whatever other routers read.
+    sees every average whatever other routers read. A message carries the batch of
+    its average as ``version``; the result holds the newest one of each window.
     """
     work = job_dir(spark, "email_forward_job", run_id)
     target = run_alert_stream(spark, root, work)
     averages = decode_averages(stream_published(spark, target, "avg-data"), keep=["batch_id"])
 
-    def routed_of(batch: DataFrame) -> DataFrame:
-        return email_route(batch).select("eventTime", "nome", "topic",
-                                         average_summary(batch).alias("summary"), "batch_id")
-
     def forward(batch: DataFrame, batch_id: int) -> None:
-        routed_of(batch).write.mode("overwrite").parquet(f"{work}/email/batch={batch_id}")
+        body = F.struct(utc_text(F.col("eventTime")).alias("eventTime"), "nome",
+                        average_summary(batch).alias("summary"), F.col("batch_id").alias("version"))
+        publish(email_route(batch).select(F.col("nome").alias("key"), F.to_json(body).alias("value"), "topic"),
+                target, None, batch_id)
 
     run_stream(averages, f"{work}/checkpoint-email", forward, mode="append")
-    sent = read_batches(spark, f"{work}/email", routed_of(averages).schema)
-    return newest_versions(sent, ["eventTime", "nome"]).select("eventTime", "nome", "topic", "summary")
+    fields = [("eventTime", "timestamp"), ("nome", "string"), ("summary", "string"), ("version", "bigint")]
+    sent = parse_payload(read_published(spark, target, "EMAIL"), fields)
+    return newest_versions(sent, ["eventTime", "nome"], "version").select(
+        "eventTime", "nome", F.lit("EMAIL").alias("topic"), "summary")
 
 
 def global_vitals_alert_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:

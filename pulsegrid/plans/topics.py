@@ -153,9 +153,10 @@ def indicator_lake_job(spark: SparkSession, root: str, run_id: str | None = None
     """
     work = job_dir(spark, "indicator_lake_job", run_id)
     stream = stream_topic(spark, root, "national-health-indicators", glob=f"{RECORDS_TABLE}.parquet")
+    folders = ["change_timestamp_date", "nome"]
     land_stream(flatten_readings(stream), f"{work}/lake", f"{work}/checkpoint",
-                ["change_timestamp_date", "nome"], tiebreak=["event_timestamp"])
-    return read_lake(spark, f"{work}/lake", INDICATOR_LAKE_SCHEMA).select(*INDICATOR_LAKE_COLUMNS)
+                folders, tiebreak=["event_timestamp"])
+    return read_lake(spark, f"{work}/lake", INDICATOR_LAKE_SCHEMA, folders).select(*INDICATOR_LAKE_COLUMNS)
 
 
 def patient_summary_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ Parquet writes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulsegrid.streaming.runner import run_stream
@@ -61,27 +62,38 @@ def cluster_for_write(df: DataFrame, partition_by: list[str] | None,
     return df.repartitionByRange(tasks, *partition_by, *(tiebreak or []))
 
 
+def _empty_marks(schema: T.StructType, partition_by: list[str] | None) -> dict[str, str]:
+    """For each text column among ``partition_by``, the column that marks empty text.
+    Folder names cannot tell an empty text from null."""
+    return {c: f"{c}_is_empty" for c in partition_by or [] if isinstance(schema[c].dataType, T.StringType)}
+
+
 def land_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                 trigger: str | None = "availableNow", max_records_per_file: int | None = None,
                 tiebreak: list[str] | None = None):
     """Append a stream to a partitioned Parquet table, exactly once per batch.
 
     With ``tiebreak`` columns, rows are first clustered by the partition
-    columns (see :func:`cluster_for_write`)."""
+    columns (see :func:`cluster_for_write`). Read the table with
+    :func:`read_lake` and the same ``partition_by`` to get empty texts back."""
     options = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
     if tiebreak is not None:
         df = cluster_for_write(df, partition_by, tiebreak)
+    df = df.withColumns({mark: F.col(c) == "" for c, mark in _empty_marks(df.schema, partition_by).items()})
     return run_stream(df, checkpoint, mode="append", trigger=trigger, fmt="parquet", path=path,
                       partition_by=partition_by, options=options)
 
 
-def read_lake(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_lake(spark: SparkSession, path: str, schema: T.StructType,
+              partition_by: list[str] | None = None) -> DataFrame:
     """A lake table with partition columns typed by ``schema`` (never guessed
-    from folder names, so a name like '123' stays text)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    from folder names, so a name like '123' stays text). Text columns among
+    ``partition_by`` are read back exactly, empty text included."""
+    marks = _empty_marks(schema, partition_by)
+    stored = T.StructType(schema.fields + [T.StructField(mark, T.BooleanType()) for mark in marks.values()])
+    table = spark.read.schema(stored).parquet(path)
+    return table.withColumns({c: F.when(F.col(mark), "").otherwise(F.col(c)) for c, mark in marks.items()}
+                             ).drop(*marks.values())
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsegrid.plans import alerting as A
 from pulsegrid.plans import streams as St
 from pulsegrid.plans import readings as R
+from pulsegrid.session import job_dir
 
 from frames import assert_same, duck
 
@@ -50,6 +51,17 @@ def test_email_route_sees_every_average(spark, data_dir, scale):
         assert all(p >= 0 for p in positions) and positions == sorted(positions)
 
 
+def test_email_topic_holds_every_average(spark, data_dir, tmp_path):
+    run_id = tmp_path.name
+    sent = A.email_forward_job(spark, str(data_dir / "sf0.001"), run_id=run_id)
+    target = f"{job_dir(spark, 'email_forward_job', run_id)}/topics"
+    messages = A.read_published(spark, target, "EMAIL").count()
+    assert messages == A.read_published(spark, target, "avg-data").count() >= sent.count() > 0
+    again = A.email_forward_job(spark, str(data_dir / "sf0.001"), run_id=run_id)
+    assert again.count() == sent.count()
+    assert A.read_published(spark, target, "EMAIL").count() == messages
+
+
 def test_poll_reads_backlog_once(spark, data_dir, tmp_path):
     root = str(data_dir / "sf0.01")
     work = str(tmp_path / "poll")
