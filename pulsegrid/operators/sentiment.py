@@ -8,7 +8,7 @@ preceding words, the contrastive "but", and exclamation and question marks.
 
 Each text is tokenized in place; every token carries its three predecessors,
 so no window or self-join is needed. Tokens are matched to the lexicon with a
-join (broadcast when the lexicon is small enough), and the per-token scores
+join (Spark broadcasts a lexicon whose table is small), and the per-token scores
 are summed per text. Tokens of a text stay in the partition of the text, so the
 aggregation combines them map-side and the shuffle carries about one row per
 text.
@@ -57,10 +57,6 @@ NEGATIONS = [
     "wouldn't", "rarely", "seldom", "despite",
 ]
 
-# Lexicons up to this many entries are broadcast to the join; larger ones are
-# shuffled like any other table.
-BROADCAST_LIMIT = 2_000_000
-
 _EDGE_PUNCT = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
 
 
@@ -115,8 +111,6 @@ def token_scores(toks: DataFrame, lexicon: DataFrame, token_col: str = "token",
                  valence_col: str = "valence") -> DataFrame:
     """Each token's adjusted sentiment ``s`` (0 for words outside the lexicon)."""
     lex = lexicon.select(F.col(token_col).alias("key"), F.col(valence_col).alias("_v"))
-    if lex.count() <= BROADCAST_LIMIT:
-        lex = F.broadcast(lex)
     joined = toks.join(lex, "key", "left")
     v = F.coalesce(F.col("_v"), F.lit(0.0))
     sign = F.signum(v)

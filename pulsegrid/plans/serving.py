@@ -13,7 +13,7 @@ from pulsegrid.operators.messages import encode_json
 from pulsegrid.session import job_dir
 from pulsegrid.sinks.lake import land_stream, read_lake
 from pulsegrid.sinks.serving import serving_rows
-from pulsegrid.sinks.topics import publish
+from pulsegrid.sinks.topics import publish, read_published
 from pulsegrid.sources.tables import read_table, stream_table, table_path
 
 SERVING_AS_OF = "2022-03-31 00:00:00"
@@ -75,11 +75,13 @@ def avro_replay_job(spark: SparkSession, root: str, run_id: str | None = None,
 
     ``fmt`` is the file's format ("avro" needs Spark's Avro package on the
     classpath); every column is written under its own name, lists in order.
+    Returns the published messages.
     """
     flights = spark.read.format(fmt).load(path or table_path(root, "flights"))
-    msgs = encode_json(flights, None, ["*"]).withColumn("topic", F.lit(topic))
-    publish(msgs, f"{job_dir(spark, 'avro_replay_job', run_id)}/topics", topic)
-    return msgs.select("topic", "key", "value")
+    target = f"{job_dir(spark, 'avro_replay_job', run_id)}/topics"
+    publish(encode_json(flights, None, ["*"]), target, topic)
+    return read_published(spark, target, topic).select(
+        "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def table_sync(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
