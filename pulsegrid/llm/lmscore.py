@@ -1,60 +1,37 @@
 """Language-model scores: how much more a document looks like a target than like the
 whole corpus.
 
-Two models of word pairs over one vocabulary are counted: a target model from the
-documents marked as good, a background model from every one, with its counts scaled to
-the size of the target so that smoothing weighs the same on both. A document's score
-is its mean difference in cross-entropy per word, in bits (Moore and Lewis, 2010): the
-lower, the more it resembles the target.
-
-The vocabulary holds the words that make up at least one in ``2**20`` of all words,
-which are ``2**20`` at most; all others count as one unknown word. The pairs grow with
-the corpus and stay a distributed table. Only those as frequent as that are sent to the
-tasks; documents meet all others in a join, which so has no hot keys. A pair that occurs
-once in the corpus says nothing of any other document: there the models fall back on
-single words.
+Two models of word pairs over one vocabulary, that of all documents, are counted: a
+target model from the documents marked as good, a background model from every one,
+with its counts scaled to the size of the target so that smoothing weighs the same on
+both. A document's score is its mean difference in cross-entropy per word, in bits
+(Moore and Lewis, 2010): the lower, the more it resembles the target.
+
+Every word and every pair counts, however rare: a word known from good documents alone
+tells most. The models so grow with the corpus and stay distributed tables. Only pairs
+that make up at least one in ``2**20`` of all words, which are ``2**20`` at most, are
+sent to the tasks; documents meet all others in a join, which so has no hot keys. Words
+are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.storage import release_shuffles, stored
+from pulsegrid.llm.storage import stored
 from pulsegrid.sources.tables import read_table
 
 CHUNK_BYTES = 1 << 22
 SHARE = 1 << 20
 SMOOTHING = 4.0  # words' worth of trust in the single-word model within every context
 END = 0  # stands for the end of a text, which is also what comes before its first word
-ALONE = 0x7FFFFFFF  # in place of the word before, where a word is counted by itself
-
-
-class Models(NamedTuple):
-    """What both models know of single words; each array has a value for every word's
-    number."""
-
-    scale: float  # size of the target against that of the corpus
-    chance: np.ndarray  # of the word alone, by the background model
-    chance_target: np.ndarray
-    as_word: np.ndarray  # bits that the target model needs beyond the background model ...
-    as_context: np.ndarray  # ... for a pair that neither has seen: the sum of both
-
-
-def numbered(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """The number of each word (a hash): its place in the sorted ``vocabulary`` from 1 on,
-    or 0 for an unknown one."""
-    if not len(vocabulary):
-        return np.zeros(len(words), np.int64)
-    place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[place] == words, place + 1, 0)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +49,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(rows, ends, rows[ends - 1]), np.insert(hashes, ends, END)
 
 
-def word_pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word of ``texts``, ends included, the number of its text, that of the word
-    before it and its own."""
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of ``texts``, ends included, the number of its text, the hash of the
+    word before it and its own."""
     rows, hashes = word_hashes(texts)
-    numbers = numbered(np.append(END, hashes), vocabulary)
-    return rows, numbers[:-1], numbers[1:]
+    return rows, np.append(END, hashes)[:-1], hashes
+
+
+def joint(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One hash for each pair of words."""
+    return (before << 1 | (before.view(np.uint64) >> np.uint64(63)).view(np.int64)) ^ word
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -91,80 +72,46 @@ def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def _tally(keys: np.ndarray, target: np.ndarray) -> pa.RecordBatch:
-    """Each ``pair`` of ``keys`` with the number of its rows, ``n``, and of those of the
-    target, ``n_target``."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.append(True, np.diff(keys) != 0))[:len(keys)]
-    sums = np.add.reduceat(target[order], starts) if len(keys) else starts
-    return pa.record_batch([pa.array(keys[starts]), pa.array(np.diff(starts, append=len(keys))), pa.array(sums)],
-                           names=["pair", "n", "n_target"])
-
-
-def shared_vocabulary(texts: DataFrame, share: int) -> tuple[np.ndarray, int]:
-    """Hashes, in order, of the words that make up one in ``share`` or more of all words
-    of ``texts`` (text), and the number of all words."""
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` follows each other word, ``before``, in ``docs`` (text,
+    target): in all texts, ``n``, and in those of the target, ``n_target``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _portions(batch):
-                words, n = np.unique(word_hashes(part.column("text"))[1], return_counts=True)
-                yield pa.record_batch([pa.array(words), pa.array(n)], names=["word", "n"])
-
-    counts = stored(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word")
-                    .agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known = counts.where(F.col("n") * share >= total).select("word").toPandas()  # ``share`` rows at most
-    return np.sort(known["word"].to_numpy(np.int64)), total
-
-
-def pair_counts(docs: DataFrame, vocabulary) -> DataFrame:
-    """How often each ``pair`` of words occurs in ``docs`` (text, target): in all texts,
-    ``n``, if more than once, and in those of the target, ``n_target``; and the same for
-    every word ALONE. ``vocabulary`` is a broadcast one."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _portions(batch):
-                rows, before, word = word_pairs(part.column("text"), vocabulary.value)
-                target = part.column("target").to_numpy(zero_copy_only=False)[rows].astype(np.int64)
-                yield _tally(before << 32 | word, target)
-                n, n_target = np.bincount(word), np.bincount(word, target).astype(np.int64)
-                seen = np.flatnonzero(n)
-                yield pa.record_batch([pa.array(ALONE << 32 | seen), pa.array(n[seen]), pa.array(n_target[seen])],
-                                      names=["pair", "n", "n_target"])
-
-    return (docs.select("text", "target").mapInArrow(count, "pair long, n long, n_target long")
-            .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target"))
-            .where((F.col("n") > 1) | (F.col("pair") >= ALONE << 32)))
-
-
-def single_word_models(counts: DataFrame, words: int) -> Models:
-    """Both models of single words, from the rows of ``counts`` for words ALONE: one for
-    each of ``words`` known words at most, and one for unknown words."""
-    alone = counts.where(F.col("pair") >= ALONE << 32).toPandas()
-    n, n_target = np.zeros(words + 1), np.zeros(words + 1)
-    number = alone["pair"].to_numpy(np.int64) & 0xFFFFFFFF
-    n[number], n_target[number] = alone["n"], alone["n_target"]
-    target = n_target.sum()
-    scale = target / max(1, n.sum())
-    chance, chance_target = ((x + 1) / (target + len(n)) for x in (n * scale, n_target))
-    return Models(scale, chance, chance_target, np.log2(chance / chance_target),
-                  np.log2((n_target + SMOOTHING) / (n * scale + SMOOTHING)))
-
-
-def pair_differences(counts: DataFrame, models) -> DataFrame:
-    """``pair``, ``n`` and what the pair's counts add to the ``difference`` of the two
-    ``models`` (broadcast ones)."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = models.value
-        for batch in batches:
-            pair, n, n_target = (c.to_numpy() for c in batch.columns)
-            word = pair & 0xFFFFFFFF
-            added = (np.log2(1 + n * known.scale / (SMOOTHING * known.chance[word]))
-                     - np.log2(1 + n_target / (SMOOTHING * known.chance_target[word])))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(added)], names=["pair", "n", "difference"])
-
-    return counts.where(F.col("pair") < ALONE << 32).mapInArrow(compare, "pair long, n long, difference double")
+                rows, before, word = word_pairs(part.column("text"))
+                if not len(rows):
+                    continue
+                order = np.lexsort((word, before))
+                before, word = before[order], word[order]
+                target = part.column("target").to_numpy(zero_copy_only=False)[rows[order]].astype(np.int64)
+                starts = np.flatnonzero(np.append(True, (np.diff(before) != 0) | (np.diff(word) != 0)))
+                yield pa.record_batch([pa.array(before[starts]), pa.array(word[starts]),
+                                       pa.array(np.diff(starts, append=len(word))),
+                                       pa.array(np.add.reduceat(target, starts))],
+                                      names=["before", "word", "n", "n_target"])
+
+    return (docs.select("text", "target").mapInArrow(count, "before long, word long, n long, n_target long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+
+
+def pair_differences(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """``pair`` (both words in one hash), ``n`` and ``difference``, the bits that the
+    target model needs for the second word beyond those of the background model, for
+    every row of ``pairs``; and the number of all words."""
+    words = stored(pairs.groupBy("word").agg(F.sum("n").alias("word_n"), F.sum("n_target").alias("word_n_target")),
+                   "word-counts")
+    # Texts begin and end with END, so a word comes before others as often as it occurs.
+    contexts = words.toDF("before", "before_n", "before_n_target")
+    kinds, total, target = words.agg(F.count(F.lit(1)), F.sum("word_n"), F.sum("word_n_target")).first()
+    scale = (target or 0) / (total or 1)
+
+    def chance(suffix: str, share: float) -> Column:
+        alone = (F.col(f"word_n{suffix}") * share + 1) / ((target or 0) + kinds)
+        return (F.col(f"n{suffix}") * share + SMOOTHING * alone) / (F.col(f"before_n{suffix}") * share + SMOOTHING)
+
+    pair = F.shiftleft("before", 1).bitwiseOR(F.shiftrightunsigned("before", 63)).bitwiseXOR(F.col("word"))
+    return pairs.join(words, "word").join(contexts, "before").select(
+        pair.alias("pair"), "n", F.log2(chance("", scale) / chance("_target", 1.0)).alias("difference")), total or 0
 
 
 def score_documents(docs: DataFrame, good: DataFrame, share: int = SHARE) -> DataFrame:
@@ -173,37 +120,32 @@ def score_documents(docs: DataFrame, good: DataFrame, share: int = SHARE) -> Dat
 
     A null or empty text scores 0, as does everything when no document is good.
     Counts cover every text in full. Rows that repeat a doc_id count and are scored
-    one by one. Words and pairs that make up one in ``share`` or more are known to
-    every task.
+    one by one. Pairs that make up one in ``share`` or more of all words are sent to
+    every task; this does not change the scores.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     good = good.select(F.col("doc_id").cast("long").alias("good_id")).distinct()
     marked = texts.join(good, F.col("doc_id") == F.col("good_id"), "left").select(
         "text", F.col("good_id").isNotNull().alias("target"))
-    context = docs.sparkSession.sparkContext
-    words, total = shared_vocabulary(texts, share)
-    vocabulary = context.broadcast(words)
-    counts = stored(pair_counts(marked, vocabulary), "word-pairs")
-    models = context.broadcast(single_word_models(counts, len(words)))
+    differences, total = pair_differences(stored(pair_counts(marked), "word-pairs"))
+    differences = stored(differences, "pair-differences")
     is_frequent = F.col("n") * share >= total
-    frequent = pair_differences(counts.where(is_frequent), models).toPandas().sort_values("pair")  # ``share`` rows at most
-    sent = context.broadcast((frequent["pair"].to_numpy(), frequent["difference"].to_numpy()))
-    release_shuffles(docs.sparkSession)
+    frequent = differences.where(is_frequent).toPandas().sort_values("pair")  # ``share`` rows at most
+    sent = docs.sparkSession.sparkContext.broadcast((frequent["pair"].to_numpy(), frequent["difference"].to_numpy()))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text a row with its words and all that is known here of its difference,
-        ``known``; per pair that is not frequent a row without it. A text's own row
-        joins nothing: its mark stands as the key so that such rows spread."""
-        known, (pairs, values) = models.value, sent.value
+        """Per text a row with its words and the sum over frequent pairs, ``known``; per
+        other pair a row without it. A text's own row joins nothing: its mark stands as
+        the key so that such rows spread."""
+        pairs, values = sent.value
         for batch in batches:
             for part in _portions(batch):
-                rows, before, word = word_pairs(part.column("text"), vocabulary.value)
-                pair, bits = before << 32 | word, known.as_word[word] + known.as_context[before]
-                others = np.ones(len(pair), bool)
+                rows, before, word = word_pairs(part.column("text"))
+                pair, bits, others = joint(before, word), np.zeros(len(rows)), np.ones(len(rows), bool)
                 if len(pairs):
                     place = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
                     others = pairs[place] != pair
-                    bits += np.where(others, 0, values[place])
+                    bits = np.where(others, 0, values[place])
                 own, of = part.select(["doc_id", "mark"]), pa.array(rows[others])
                 sums = np.bincount(rows, bits, len(part)).astype(float)
                 yield pa.record_batch([*own.columns, own.column("mark"), pa.array(sums),
@@ -214,7 +156,7 @@ def score_documents(docs: DataFrame, good: DataFrame, share: int = SHARE) -> Dat
     names = ["doc_id", "mark", "pair", "known", "n_words"]
     met = (texts.withColumn("mark", F.xxhash64("text"))
            .mapInArrow(look_up, "doc_id long, mark long, pair long, known double, n_words long")
-           .join(pair_differences(counts.where(~is_frequent), models).select("pair", "difference"), "pair", "left"))
+           .join(differences.where(~is_frequent).select("pair", "difference"), "pair", "left"))
     return (met.groupBy("doc_id", "mark")
             .agg(F.sum(F.coalesce("known", "difference")).alias("bits"), F.sum("n_words").alias("words"),
                  F.count("known").alias("copies"))

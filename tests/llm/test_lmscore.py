@@ -7,22 +7,18 @@ from corpora import documents, odd_texts, prose
 from pulsegrid.llm import lmscore
 
 
-def expected_scores(texts, good, share):
-    """The same models from plain counters."""
+def expected_scores(texts, good):
+    """The same models from plain counters of all words and pairs."""
     lists = [(t or "").split() for t in texts]  # test texts hold ASCII white space only
     lists = [[*ws, "<end>"] if ws else [] for ws in lists]
-    n = Counter(w for ws in lists for w in ws)
     total, size = sum(map(len, lists)), sum(len(lists[i]) for i in good)
-    lists = [[w if n[w] * share >= total else "<unknown>" for w in ws] for ws in lists]
-    start = "<end>" if n["<end>"] * share >= total else "<unknown>"
-    kinds = len({w for ws in lists for w in ws} | {"<unknown>"})
-    seen = Counter(p for ws in lists for p in zip([start, *ws], ws))
+    start, kinds = "<end>", len({w for ws in lists for w in ws})
     models = []
     for chosen, scale in ((good, 1.0), (range(len(lists)), size / total)):
         pairs, words = Counter(), Counter()
         for i in chosen:
             words.update(lists[i])
-            pairs.update(p for p in zip([start, *lists[i]], lists[i]) if seen[p] > 1)
+            pairs.update(zip([start, *lists[i]], lists[i]))
         models.append((pairs, words, scale))
 
     def bits(model, before, word):
@@ -43,10 +39,18 @@ def test_scores_match_plain_counters(spark, share):
     got = {r["doc_id"]: r for r in rows}
     assert len(rows) == len(got) == len(texts)
     assert [got[i]["score"] for i in range(len(texts))] == pytest.approx(
-        expected_scores(texts, range(1, 30, 2), share), abs=1e-9)
+        expected_scores(texts, range(1, 30, 2)), abs=1e-9)
     assert [got[i]["n_words"] for i in range(len(texts))] == [len((t or "").split()) for t in texts]
-    if share > 1:
-        assert max(got[i]["score"] for i in (31, 33, 35)) < min(got[i]["score"] for i in (30, 32, 34))
+    assert max(got[i]["score"] for i in (31, 33, 35)) < min(got[i]["score"] for i in (30, 32, 34))
+
+
+def test_a_rare_word_of_good_documents_tells(spark):
+    texts = [prose(i, 200) for i in range(40)]
+    texts[1] += " quasar"
+    texts += ["ban quasar", "ban pulsar"]  # one is known from a good document, one from nowhere else
+    docs = documents(spark, texts)
+    got = {r["doc_id"]: r["score"] for r in lmscore.score_documents(docs, docs.where("doc_id < 20"), share=100).collect()}
+    assert got[40] < got[41] - 0.1
 
 
 def test_repeated_rows_empty_tables_and_no_target(spark):
