@@ -7,6 +7,10 @@ released block with the earliest deadline in every slot meets all deadlines, so
 at any point each source is less than one block away from its share. The order
 repeats after ``q`` slots: one period is worked out as a small table, and every
 document finds its place from its number within its source.
+
+Sources of equal size have equal weights. They share the slots of their size and
+take turns in them, which keeps each within one block of its own share. The
+period so has to tell sizes apart, not sources, of which there may be millions.
 """
 
 from __future__ import annotations
@@ -41,61 +45,83 @@ def period_slots(parts: dict[str, int]) -> list[tuple[str, int, int]]:
     return slots
 
 
-def balanced_parts(docs: DataFrame, exponent: float = 0.5, period: int = 1000,
-                   max_sources: int = 200) -> dict[str, int]:
-    """Target weights that lift small sources: in proportion to a source's number
-    of documents to the power ``exponent``, in about ``period`` parts.
+def balanced_parts(sizes: dict[int, int], exponent: float = 0.5, period: int = 1000) -> dict[str, int]:
+    """Target weights that lift small sources: in proportion to a source's number of
+    documents to the power ``exponent``.
 
-    The ``max_sources`` largest sources get weights of their own; all others,
-    and documents without a source, share one weight under ``OTHER``.
+    ``sizes`` gives the number of sources of each size. All sources of a size together
+    get whole parts of a period of about ``period``, or of 50 parts a size if that is more.
     """
-    counts = docs.groupBy("source").count()
-    top = (counts.where("source IS NOT NULL").orderBy(F.desc("count"), "source")
-           .limit(max_sources).collect())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    sizes = {r["source"]: r["count"] for r in top}
-    sizes[OTHER] = max(1, total - sum(sizes.values()) + sizes.get(OTHER, 0))
-    scale = period / sum(n ** exponent for n in sizes.values())
-    return {name: max(1, round(n ** exponent * scale)) for name, n in sizes.items()}
-
-
-def _placed(docs: DataFrame, parts: dict[str, int], block: int, group_rows: int) -> DataFrame:
+    weights = {size: n * size ** exponent for size, n in sizes.items()}
+    scale = max(period, 50 * len(sizes)) / max(1, sum(weights.values()))
+    return {str(size): max(1, round(weight * scale)) for size, weight in weights.items()}
+
+
+def _offsets(rows: DataFrame, key: str) -> DataFrame:
+    """For every ``key`` and ``part`` of ``rows`` their number ``n``, and how many rows
+    of the key are in the parts before, ``start``."""
+    before = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.groupBy(key, "part").agg(F.count(F.lit(1)).alias("n")).select(
+        key, "part", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+
+
+def _balanced(counts: DataFrame, group_rows: int) -> tuple[DataFrame, dict[str, int]]:
+    """Every ``share`` of ``counts`` (share, n) with its ``kind``, which is its size, the
+    number of ``members`` of that kind and its ``turn_in_kind`` among them; and the parts
+    of each kind."""
+    sources = counts.groupBy("share").agg(F.sum("n").alias("size"))
+    sizes = {r["size"]: r["count"] for r in sources.groupBy("size").count().collect()}  # at most sqrt(2 * documents)
+    groups = max(1, sum(sizes.values()) // group_rows)
+    sources = sources.withColumn("part", F.pmod(F.xxhash64("share"), F.lit(groups)))
+    members = counts.sparkSession.createDataFrame(list(sizes.items()), "size long, members long")
+    within = Window.partitionBy("size", "part").orderBy("share")
+    return (sources.withColumn("row", F.row_number().over(within) - 1)
+            .join(_offsets(sources, "size").drop("n"), ["size", "part"]).join(F.broadcast(members), "size")
+            .select("share", F.col("size").cast("string").alias("kind"), "members",
+                    (F.col("start") + F.col("row")).alias("turn_in_kind")), balanced_parts(sizes))
+
+
+def _placed(docs: DataFrame, parts: dict[str, int] | None, block: int, group_rows: int) -> DataFrame:
     """Every row of ``docs`` as a struct ``doc``, with its ``number`` and ``position``."""
-    parts = {OTHER: 1} | parts
-    total = sum(parts.values())
-    named = F.col("source").isin([name for name in parts if name != OTHER])
-    rows = docs.select(F.struct(*docs.columns).alias("doc"),
-                       F.when(named, F.col("source")).otherwise(OTHER).alias("share"))
+    if parts is None:  # a source of its own for null, which no name can equal
+        share = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
+    else:
+        parts = {OTHER: 1} | parts
+        share = F.when(F.col("source").isin([name for name in parts if name != OTHER]), F.col("source")).otherwise(OTHER)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), share.alias("share"))
     # Numbering a source that may hold a third of all rows: count small hash
     # groups, add up the groups before each one, number rows within their group.
     groups = max(1, docs.count() // group_rows)
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc.doc_id"), F.lit(groups)))
-    before = Window.partitionBy("share").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = stored(rows.groupBy("share", "part").agg(F.count(F.lit(1)).alias("n"))
-                    .select("share", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")),
-                    "source-offsets")
+    starts = stored(_offsets(rows, "share"), "source-offsets")
+    if parts is None:
+        kinds, parts = _balanced(starts, group_rows)
+        starts = starts.join(kinds, "share")
+    else:
+        starts = starts.select("*", F.col("share").alias("kind"), F.lit(1).alias("members"), F.lit(0).alias("turn_in_kind"))
+    total = sum(parts.values())
+    weights = docs.sparkSession.createDataFrame(list(parts.items()), "kind string, weight long")
+    slots = docs.sparkSession.createDataFrame(period_slots(parts), "kind string, turn long, slot long")
     within = Window.partitionBy("share", "part").orderBy(F.xxhash64("doc.doc_id", F.lit(1)), "doc.doc_id")
-    numbered = (rows.withColumn("row", F.row_number().over(within) - 1)
-                .join(starts, ["share", "part"])
-                .withColumn("number", F.col("start") + F.col("row"))
-                .withColumn("block", F.floor(F.col("number") / block)))
-    weights = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair])
-    slots = docs.sparkSession.createDataFrame(period_slots(parts), "share string, turn long, slot long")
-    return (numbered.withColumn("weight", weights[F.col("share")])
+    return (rows.withColumn("row", F.row_number().over(within) - 1)
+            .join(starts.join(F.broadcast(weights), "kind").drop("n"), ["share", "part"])
+            .withColumn("number", F.col("start") + F.col("row"))
+            .withColumn("block", F.floor(F.col("number") / block) * F.col("members") + F.col("turn_in_kind"))
             .withColumn("turn", F.col("block") % F.col("weight"))
-            .join(F.broadcast(slots), ["share", "turn"])  # one row per part
+            .join(F.broadcast(slots), ["kind", "turn"])  # one row per part
             .select("doc", "number",
                     ((F.floor(F.col("block") / F.col("weight")) * total + F.col("slot")) * block
                      + F.col("number") % block).alias("position")))
 
 
-def mixed_order(docs: DataFrame, parts: dict[str, int], block: int = 8,
+def mixed_order(docs: DataFrame, parts: dict[str, int] | None = None, block: int = 8,
                 group_rows: int = 10_000) -> DataFrame:
     """doc_id, source, the document's ``number`` within its source, and its
     ``position`` in the mixed order; every document is placed.
 
     ``parts`` gives each source its whole-numbered share; sources that it does
-    not name, and null, follow the share of ``OTHER`` (1 part if not given).
+    not name, and null, follow the share of ``OTHER`` (1 part if not given). Without
+    ``parts`` every source, and null, has a weight of its own by :func:`balanced_parts`.
     Positions have gaps where a source has run out: what a source holds beyond
     its share comes at the end. Within a source the order is pseudo-random by
     doc_id; rows that repeat a doc_id get places of their own.
@@ -111,12 +137,11 @@ def mixed_documents(docs: DataFrame, parts: dict[str, int] | None = None, block:
 
     Whole rows are numbered, in groups of about ``group_rows``, so that texts need no
     join with their places."""
-    placed = _placed(docs, parts or balanced_parts(docs), block, group_rows)
+    placed = _placed(docs, parts, block, group_rows)
     return placed.orderBy("position").select("doc.*")
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document in a training order that mixes the sources by
     the square root of their sizes."""
-    docs = read_table(spark, root, "documents", ["doc_id", "source"])
-    return mixed_order(docs, balanced_parts(docs))
+    return mixed_order(read_table(spark, root, "documents", ["doc_id", "source"]))

@@ -35,5 +35,22 @@ def test_mixed_documents_keep_all_rows_and_columns(spark):
 
 def test_weights_lift_small_sources(spark):
     docs = documents(spark, ["t"] * 90).selectExpr("doc_id", "if(doc_id < 81, 'large', 'small') AS source")
-    parts = mixing.balanced_parts(docs, max_sources=2)
-    assert 2.9 < parts["large"] / parts["small"] < 3.1 and parts[mixing.OTHER] >= 1
+    parts = mixing.balanced_parts({81: 1, 9: 1})
+    assert 2.9 < parts["81"] / parts["9"] < 3.1
+    order = [r["source"] for r in mixing.mixed_order(docs, block=1).orderBy("position").collect()]
+    for end in range(1, 36):  # the small one has not run out yet
+        assert abs(order[:end].count("small") - end / 4) <= 1
+
+
+def test_each_of_many_small_sources_keeps_to_its_share(spark):
+    docs = spark.range(8000).selectExpr(
+        "id AS doc_id", "if(id < 4000, 'large', if(id < 4010, null, concat('s', id % 399))) AS source")
+    rows = mixing.mixed_order(docs, block=1, group_rows=100).orderBy("position").collect()
+    assert len({r["position"] for r in rows}) == len({r["doc_id"] for r in rows}) == 8000
+    sizes, seen = Counter(r["source"] for r in rows), Counter()
+    assert len(sizes) == 401
+    whole = sum(n ** 0.5 for n in sizes.values())
+    for end, row in enumerate(rows[:3500], 1):  # no source has run out yet
+        seen[row["source"]] += 1
+        if end % 100 == 0:
+            assert all(abs(seen[s] - end * n ** 0.5 / whole) < (1.5 if s != "large" else 5) for s, n in sizes.items())
