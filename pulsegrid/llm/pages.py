@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegrid.sources.tables import read_table
 
-# Comments, declarations, elements whose content is not markup, and tags.
+# Comments, declarations, elements whose content is not markup (none if they close themselves), and tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(script|style|textarea|title|noscript|iframe|template|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|title|noscript|iframe|template|svg)(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
@@ -31,12 +31,14 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre search section
     summary table tbody td tfoot th thead tr ul""".split())
-# Elements that are never part of an article, and words in a class, id or role that say the same.
-ASIDE = frozenset("nav aside footer form button select dialog menu head object audio video canvas search".split())
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar"
+# Elements that never hold text of an article.
+HIDDEN = frozenset("button select head object audio video canvas".split())
+# Elements that are seldom part of an article, and names in a class, id or role that say the same.
+ASIDE = frozenset("nav aside footer form dialog menu search".split())
+ASIDE_NAMES = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar"
     r"|complementary|footer|contentinfo|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share"
-    r"|sharing|social|related|recommended|comments?|disqus|replies|search|login|signup|pagination|pager)(?:$|[\s_-])",
+    r"|sharing|social|related|recommended|comments?|disqus|replies|search|login|signup|pagination|pager)(?:$|\s)",
     re.IGNORECASE)
 DEEPEST = 500  # elements nested deeper become siblings, as in browsers
 ARTICLE = frozenset(("article", "main"))
@@ -46,13 +48,14 @@ ENDED_BY_SAME = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr":
 
 
 class Element:
-    __slots__ = ("tag", "parent", "depth", "children", "aside", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "depth", "children", "hidden", "aside", "plain", "chars", "tags", "link_chars",
+                 "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, aside: bool = False):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Element | None, hidden: bool = False, aside: bool = False):
+        self.tag, self.parent, self.hidden, self.aside = tag, parent, hidden, aside
         self.depth: int = parent.depth + 1 if parent else 0
         self.children: list[Element | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
@@ -64,7 +67,7 @@ def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
             parent = parent.parent
         return parent.tag not in ARTICLE
     return tag != "body" and "=" in attributes and any(
-        ASIDE_WORDS.search("".join(m)) for m in NAMES.findall(attributes))
+        ASIDE_NAMES.search("".join(m)) for m in NAMES.findall(attributes))
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
@@ -106,17 +109,33 @@ def parse(page: str) -> tuple[Element, list[Element]]:
                     at = above.parent
             if at.depth == DEEPEST:
                 at = at.parent
-            new = Element(tag, at, at.aside or _is_aside(tag, m[4], at))
-            if not new.aside:
+            new = Element(tag, at, at.hidden or tag in HIDDEN, _is_aside(tag, m[4], at))
+            if not new.hidden:
                 at.children.append(new)
                 elements.append(new)
             at = new
-        hidden = at.aside
+        hidden = at.hidden
     if not hidden and end < len(page):
         at.children.append(page[end:])
     return root, elements
 
 
+def without_asides(elements: list[Element]) -> list[Element]:
+    """``elements`` without those that by tag or name stand beside the article. One that
+    holds more than half of the page's unlinked text stays: its density decides."""
+    for x in reversed(elements):
+        if x.tag != "a":
+            x.plain = sum(len(c.strip()) if isinstance(c, str) else c.plain for c in x.children)
+    kept = []
+    for x in elements:
+        x.aside = x.parent is not None and (x.parent.aside or x.aside and 2 * x.plain <= elements[0].plain)
+        if not x.aside:
+            kept.append(x)
+    for x in kept:
+        x.children = [c for c in x.children if isinstance(c, str) or not c.aside]
+    return kept
+
+
 def measure(elements: list[Element]) -> None:
     """Fill in each element's density and the sum of its children's densities."""
     for x in reversed(elements):
@@ -195,7 +214,7 @@ def blocks(x: Element) -> list[str]:
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks two line breaks apart; empty without text."""
-    _, elements = parse(page or "")
+    elements = without_asides(parse(page or "")[1])
     measure(elements)
     return "\n\n".join(blocks(article(elements))) if elements[0].chars else ""
 

@@ -17,6 +17,13 @@ def test_the_article_of_a_page():
         "Third part, with more words than you would think.")
 
 
+def test_no_name_hides_an_article():
+    text = "Long enough prose about one thing, and more of it. " * 5
+    for page in ('<div class="has-sidebar">{}</div>', '<form id="page"><div class="with-nav">{}</div></form>',
+                 '<div class="sidebar">{}</div>', "<svg-icon name=a></svg-icon>{}", "<svg/>{}<svg><path/></svg>"):
+        assert pages.main_text(page.format(f"<p>{text}</p>")) == text.strip()
+
+
 def test_broken_pages(spark):
     texts = [None, "", "x", "<p>", "<b>hi", "<!-- x", "<" * 500, "<div>" * 3000 + "deep", "<p>&#x41;&nbsp;b&lt;i&gt;"]
     rows = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "page_id long, url string, html string")
