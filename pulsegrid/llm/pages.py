@@ -170,20 +170,18 @@ def _path(x: Element) -> list[Element]:
 
 def article(elements: list[Element]) -> Element:
     """The smallest element that holds the densest subtree and all blocks as dense as
-    the thinnest element on its path to the body, or the article around it."""
+    the thinnest element on its path to the body; if that is part of an article, all
+    of the article."""
     core = max(elements, key=lambda x: (x.total or x.density, x.density))
     path = _path(core)
     on_path = set(map(id, path))
-    for x in path:
-        if x.tag in ARTICLE:
-            return x
     thinnest = min(x.density for x in path)
     held = path[::-1]
     for x in elements:
         if x.tag in BLOCKS and x.chars and x.density >= thinnest and id(x) not in on_path:
             other = _path(x)[::-1]
             held = [a for a, b in zip(held, other, strict=False) if a is b]
-    return held[-1]
+    return next((x for x in reversed(held) if x.tag in ARTICLE), held[-1])
 
 
 def blocks(x: Element) -> list[str]:

@@ -24,6 +24,13 @@ def test_no_name_hides_an_article():
         assert pages.main_text(page.format(f"<p>{text}</p>")) == text.strip()
 
 
+def test_a_story_in_several_articles_stays_whole():
+    parts = [f"Part {i} of a long story, told in plain words. " * i for i in (4, 5, 9)]
+    page = "<nav><a href=x>Home</a></nav><div>" + "".join(
+        f"<article>{f'<p>{p}</p>' * 4}</article>" for p in parts) + "</div><div><a href=y>Next</a></div>"
+    assert pages.main_text(page) == "\n\n".join(p.strip() for p in parts for _ in range(4))
+
+
 def test_broken_pages(spark):
     texts = [None, "", "x", "<p>", "<b>hi", "<!-- x", "<" * 500, "<div>" * 3000 + "deep", "<p>&#x41;&nbsp;b&lt;i&gt;"]
     rows = spark.createDataFrame([(i, None, t) for i, t in enumerate(texts)], "page_id long, url string, html string")
