@@ -9,11 +9,12 @@ one is left or packing no longer helps.
 from __future__ import annotations
 
 import base64
+import json
 import math
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +35,19 @@ RUN = re.compile(r"\s\s")
 
 class Encoder:
     """Token ids of a byte-level BPE vocabulary, given as a file of base64 tokens and
-    ranks. Strings that name special tokens are ordinary text."""
+    ranks. Beside it lies the tokenizer's JSON file, which names the added tokens: each
+    of them is one id wherever it stands in a text."""
 
     def __init__(self, path: str):
         import tiktoken
 
+        with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as described:
+            added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.plain, self.full = (
-            tiktoken.Encoding("bytes", pat_str=SPLIT + end, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            partial(tiktoken.Encoding("bytes", pat_str=SPLIT + end, mergeable_ranks=ranks, special_tokens=added).encode,
+                    allowed_special=set(added), disallowed_special=())
             for end in (r"\s", r"\s+(?!\S)|\s+"))
 
     def __call__(self, text: str) -> list[int]:

@@ -13,13 +13,12 @@ from pulsegrid.llm import packing
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_every_token_has_one_place(spark, tokenizer):
-    texts = [*odd_texts(), *(prose(i, 20 + 37 * i % 1500) for i in range(300)), "a  b\n\n c ", "x\n", " \n y"]
+    texts = [*odd_texts(), *(prose(i, 20 + 37 * i % 1500) for i in range(300)), "a  b\n\n c ", "x\n", " \n y",
+             "a <|endoftext|>b  <|endoftext|><|endoftext|> \n c", "a  <|endoftext|>  ", "<|endoftext"]
     rows = packing.packed_documents(documents(spark, texts).repartition(5), packing.vocabulary_path()).collect()
     ids = [tokenizer.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
     pieces, sequences = defaultdict(list), defaultdict(list)
