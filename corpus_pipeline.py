@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept, as a written table, and
-works on all of them. All stages but the last return the columns of ``documents``.
+works on all of them. All stages but the last return the columns of ``documents``;
+the source mix adds each document's place in the mixed order, which packing follows.
 """
 
 from __future__ import annotations
@@ -33,14 +34,15 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The files hold the documents in an order in which small sources have more than
+    """The documents get an order, ``mixed_place``, in which small sources have more than
     their share, until they run out; nothing is dropped."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, place="mixed_place")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 tokens."""
-    return packed_documents(docs, vocabulary_path())
+    """The place of every piece of every document in sequences of 2,048 tokens, which are
+    numbered in the mixed order."""
+    return packed_documents(docs, vocabulary_path(), order="mixed_place")
 
 
 STAGES = [

@@ -131,14 +131,15 @@ def mixed_order(docs: DataFrame, parts: dict[str, int] | None = None, block: int
 
 
 def mixed_documents(docs: DataFrame, parts: dict[str, int] | None = None, block: int = 8,
-                    group_rows: int = 1000) -> DataFrame:
+                    group_rows: int = 1000, place: str | None = None) -> DataFrame:
     """``docs`` in the mixed order, with their own columns: written out, the files
-    follow one another in that order and each is sorted. No row is dropped.
+    follow one another in that order and each is sorted. No row is dropped. A column
+    named ``place`` is added for the position, if a name is given.
 
     Whole rows are numbered, in groups of about ``group_rows``, so that texts need no
     join with their places."""
     placed = _placed(docs, parts, block, group_rows)
-    return placed.orderBy("position").select("doc.*")
+    return placed.orderBy("position").select("doc.*", *([F.col("position").alias(place)] if place else []))
 
 
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Documents become pieces of at most one sequence. Each task packs its own pieces
 best-fit, largest first, and gives out the sequences that are nearly full.
 Underfull ones travel on as items: fewer and fewer tasks pack them again until
-one is left or packing no longer helps.
+one is left or packing no longer helps. Documents that stand in an order are
+packed with their neighbours, and their sequences are numbered in that order.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pulsegrid.llm.storage import stored
 from pulsegrid.sources.tables import read_table
 
 SEQUENCE = 2048
-
+NEAR = 64  # documents in an order are packed within runs that fill this many sequences
 
 # How the vocabulary cuts a text before it merges bytes. Without two white-space
 # characters in a row the last part comes to a plain \s, which is much faster.
@@ -59,9 +61,11 @@ def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE, end: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE, end: int = 0,
+                 order: str | None = None) -> DataFrame:
     """Pieces of every document of ``docs`` (doc_id, text): doc_id, piece, start,
-    length and the token ``ids`` as little-endian 32-bit integers.
+    length, the token ``ids`` as little-endian 32-bit integers, and the document's
+    ``place``, which is its value of the column ``order``, or null.
 
     A document is its text's ids and the id ``end``. One longer than ``capacity``
     is cut into full pieces, of which only the first may be shorter. A null text
@@ -72,21 +76,22 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE, end
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows: list[tuple] = []
-                for doc, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True):
+                for doc, text, place in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True):
                     ids = np.array([*encode(text or ""), end], "<u4")
                     n = len(ids)
                     ends = range((n - 1) % capacity + 1, n + 1, capacity)
                     start = 0
                     for piece, stop in enumerate(ends):
-                        rows.append((doc, piece, start, stop - start, ids[start:stop].tobytes()))
+                        rows.append((doc, piece, start, stop - start, ids[start:stop].tobytes(), place))
                         start = stop
-                names = ["doc_id", "piece", "start", "length", "ids"]
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                names = ["doc_id", "piece", "start", "length", "ids", "place"]
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                                       names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+    place = F.col(order) if order else F.lit(None)
+    return docs.select(F.col("doc_id").cast("long"), "text", place.cast("long").alias("place")).mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids binary, place long")
 
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
@@ -115,12 +120,24 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])
 
 
-def _packed(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch], capacity: int, ordered: bool) -> Iterator[pa.RecordBatch]:
     """One best-fit round over a task's items; see :func:`pack`."""
     batches = [b for b in batches if b.num_rows]
     if not batches:
         return
-    items = pa.Table.from_batches(batches).combine_chunks()
+    items = pa.Table.from_batches(batches)
+    if not ordered:
+        yield from _filled(items.combine_chunks(), capacity)
+        return
+    items = items.sort_by("place").combine_chunks()
+    runs = np.cumsum(items["size"].to_numpy()) // (NEAR * capacity)
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(items)]
+    for first, end in pairwise(cuts):
+        yield from _filled(items.slice(first, end - first), capacity)
+
+
+def _filled(items: pa.Table, capacity: int) -> Iterator[pa.RecordBatch]:
+    """The bins that best fit makes of ``items``, as items."""
     sizes = items["size"].to_numpy()
     where, bins = best_fit(sizes, capacity)
     order = np.argsort(where, kind="stable")
@@ -135,51 +152,61 @@ def _packed(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Rec
     placed = offsets.flatten().to_numpy()[flat] + np.repeat(base, taken)
     table = pa.table({
         "size": pa.array(filled, pa.int64()),
+        "place": pa.array(np.bincount(where, items["place"].to_numpy() * sizes, bins) / filled),
         "members": pa.ListArray.from_arrays(ends, members.flatten().take(pa.array(flat))),
         "offsets": pa.ListArray.from_arrays(ends, pa.array(placed, pa.int64()))})
     yield from table.to_batches(max_chunksize=5_000)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE, slack: int = SEQUENCE // 128, fan_in: int = 8,
-         task_items: int = 200_000) -> DataFrame:
+         task_items: int = 200_000, order: str | None = None) -> DataFrame:
     """``pieces`` with the ``sequence_id`` each is put into and its ``offset`` there.
 
     ``length`` must be between 1 and ``capacity``. A sequence with at most
     ``slack`` free places is final; others are packed again by a ``fan_in``-th of
     the tasks, each with about ``task_items`` items, until one task has packed
     all that is left or a round saves less than one sequence in a hundred.
+
+    With ``order``, a column of numbers, pieces are packed with those near them, and
+    ``sequence_id`` rises with the mean ``order`` of a sequence's tokens.
     """
     item = F.struct(*[pieces[c] for c in pieces.columns])
-    items = pieces.select(F.col("length").alias("size"), F.array(item).alias("members"),
+    items = pieces.select(F.col("length").alias("size"),
+                          (F.col(order) if order else F.lit(0)).cast("double").alias("place"), F.array(item).alias("members"),
                           F.array(F.lit(0).cast("long")).alias("offsets"))
     kind = items.schema
     done = [items.where(F.col("size") == capacity)]
     items = items.where(F.col("size") < capacity)
     tasks, before = items.rdd.getNumPartitions(), math.inf
+    if order:
+        items = items.repartitionByRange(tasks, "place")
     while True:
-        bins = stored(items.mapInArrow(lambda rows: _packed(rows, capacity), kind), "sequences")
+        bins = stored(items.mapInArrow(lambda rows: _packed(rows, capacity, order is not None), kind), "sequences")
         done.append(bins.where(F.col("size") >= capacity - slack))
         items = bins.where(F.col("size") < capacity - slack)
         left = items.count()
         if tasks == 1 or left > 0.99 * before or not left:
             break
         tasks, before = max(math.ceil(tasks / fan_in), math.ceil(left / task_items)), left
-        items = items.repartition(tasks)
+        items = items.repartitionByRange(tasks, "place") if order else items.repartition(tasks)
     done.append(items)
     sequences = done[0]
     for more in done[1:]:
         sequences = sequences.unionByName(more)
+    if order:
+        sequences = sequences.orderBy("place")
     return (sequences.withColumn("sequence_id", F.monotonically_increasing_id())
             .select("sequence_id", F.inline(F.arrays_zip("members", "offsets")))
             .select("members.*", "sequence_id", F.col("offsets").alias("offset")))
 
 
-def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+def packed_documents(docs: DataFrame, vocabulary: str, order: str | None = None) -> DataFrame:
     """Every document of ``docs`` packed into sequences of 2,048 tokens: one row per
-    piece with doc_id, piece, start, length, the CRC-32 of its ids, and its place."""
-    pieces = token_pieces(docs, vocabulary)
-    return pack(stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")),
-                       "pieces"))
+    piece with doc_id, piece, start, length, the CRC-32 of its ids, and its place.
+    Sequences are numbered in the order of the column ``order``, if one is given."""
+    pieces = token_pieces(docs, vocabulary, order=order).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "place")
+    return pack(stored(pieces if order else pieces.drop("place"), "pieces"), order=order and "place").drop("place")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
