@@ -29,7 +29,6 @@ GROUP_DOCS = 16         # documents that share a column of the matrix
 BLOCK_SHINGLES = 250_000  # compared at once, so that the matrix stays small
 BLOCK_DOCS = 2_000
 PILOTS = 64             # documents of a large group that all its slices see
-SALTS = 8
 PORTION_BYTES = 4_000_000
 
 
@@ -197,41 +196,40 @@ def _pieces(by: str) -> DataFrame:
     return F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count(F.lit(1)) / BLOCK_DOCS)).cast("int").alias(by)
 
 
-def similar_sets(codes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all similar sets of ``codes`` (code, n, keys, source), whose
-    texts are in ``texts`` (doc_id, mark, text).
+def similar_sets(sets: DataFrame, codes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar sets of ``codes`` (code, n, source), whose keys
+    are in ``sets`` (code, keys) and whose texts are in ``texts`` (doc_id, mark, text).
 
     The sets that share a key with others form a group around the smallest code among
     them. A group too large for a block is cut into slices that share some pilots. Most
     of it is then one component, and only the rest has to look at the other slices.
     """
-    keyed = codes.select("code", F.explode("keys").alias("key"), F.pmod(F.xxhash64("code"), F.lit(SALTS)).cast("int").alias("salt"))
-    heads = (keyed.groupBy("key").agg(F.min("code").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-             .select("key", "head", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    groups = stored(keyed.join(heads, ["key", "salt"]).select("head", "code").distinct(), "shingle-groups")
+    # Both uses of the keys read one shuffle. A set has many keys, so no key has many of all rows.
+    keyed = sets.select("code", F.explode("keys").alias("key")).repartition("key")
+    heads = keyed.groupBy("key").agg(F.min("code").alias("head"), F.max("code").alias("last")).where("head < last")
+    groups = stored(keyed.join(heads, "key").select("head", "code").distinct(), "shingle-groups")
     members = groups.join(codes.select("code", "n", "source"), "code")
     large = (members.groupBy("head").agg(_pieces("slices"), F.count(F.lit(1)).alias("docs")).where("slices > 1"))
-    members = stored(members.join(large, "head", "left").fillna(1, ["slices", "docs"]), "shingle-members")
+    members = members.join(large, "head", "left").fillna(1, ["slices", "docs"])
     own = F.pmod(F.xxhash64("code"), F.col("slices")).cast("int")
     every = F.sequence(F.lit(0), F.col("slices") - 1)
     is_pilot = F.pmod(F.xxhash64("code", F.lit(1)), F.col("docs")) < PILOTS
-
-    def with_texts(tiles: DataFrame) -> DataFrame:
-        same = tiles["source.doc_id"].eqNullSafe(texts["doc_id"]) & (tiles["source.mark"] == texts["mark"])
-        return tiles.join(texts, same)
-
-    tiles = members.select(
-        "code", "source", F.lit(True).alias("asks"), F.col("code").alias("component"), "head",
-        F.explode(F.when((F.col("slices") > 1) & is_pilot, every).otherwise(F.array(own))).alias("slice"))
-    tiles = tiles.withColumn("tile", F.xxhash64("head", "slice"))
-    links = stored(links_of_tiles(with_texts(tiles), words, percent), "shingle-links")
-
-    cut = members.where("slices > 1")
+    tiles = members.select("*", own.alias("home"), F.explode(
+        F.when((F.col("slices") > 1) & is_pilot, every).otherwise(F.array(own))).alias("slice"))
+    same = tiles["source.doc_id"].eqNullSafe(texts["doc_id"]) & (tiles["source.mark"] == texts["mark"])
+    # Both sides grow with the documents. Written, so that texts are fetched once.
+    tiles = stored(tiles.hint("merge").join(texts, same).select(
+        "head", "slices", "slice", "home", "code", "n", "text"), "shingle-tiles")
+    links = stored(links_of_tiles(tiles.select(
+        F.xxhash64("head", "slice").alias("tile"), F.lit(True).alias("asks"), F.col("code").alias("component"),
+        "code", "text"), words, percent), "shingle-links")
+
+    cut = tiles.where("slices > 1 AND slice = home")
     if cut.isEmpty():
         return links
     named = components(links)
     cut = cut.join(named, cut["code"] == named["node"], "left").withColumn("component", F.coalesce("component", "code"))
-    cut = stored(cut.drop("node"), "shingle-slices")
+    cut = stored(cut.drop("node", "slice", "home"), "shingle-slices")
     main = (cut.groupBy("head", "component").count().groupBy("head")
             .agg(F.max(F.struct("count", "component"))["component"].alias("main")))
     rest = stored(cut.join(main, "head").where("component != main").drop("main"), "shingle-rest")
@@ -242,7 +240,7 @@ def similar_sets(codes: DataFrame, texts: DataFrame, words: int, percent: int) -
     asked = cut.join(chunks, "head").select("*", F.lit(False).alias("asks"), F.explode(
         F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), own.alias("slice"))
     tiles = asking.unionByName(asked).withColumn("tile", F.xxhash64("head", "chunk", "slice"))
-    return links.unionByName(stored(links_of_tiles(with_texts(tiles), words, percent), "shingle-links"))
+    return links.unionByName(stored(links_of_tiles(tiles, words, percent), "shingle-links"))
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -260,8 +258,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     sets = stored(described(texts, words, percent), "shingle-sets")
     codes = stored(sets.where("n > 0").groupBy("code").agg(
         F.min("doc_id").alias("least"), F.max(F.struct("doc_id", "mark")).alias("source"),
-        F.first("n").alias("n"), F.first("keys").alias("keys")), "shingle-codes")
-    groups = components(similar_sets(codes, texts, words, percent))
+        F.max("n").alias("n")), "shingle-codes")
+    groups = components(similar_sets(sets, codes, texts, words, percent))
     named = stored(codes.join(groups, codes["code"] == groups["node"], "left").select(
         "code", "least", F.coalesce("component", "code").alias("component")), "shingle-components")
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
