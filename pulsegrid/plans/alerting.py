@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators.alerts import (alert_filter, alert_messages, any_rule_fires,
                                         average_summary, email_route, fan_out)
+from pulsegrid.operators.episodes import track_episodes
 from pulsegrid.operators.messages import decode_averages, encode_averages, parse_payload
 from pulsegrid.operators.vitals import (as_message_averages, global_window_avg, project_vitals,
                                         vitals_window_avg)
@@ -95,15 +96,15 @@ def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "cu
                      transport: str = "files", target: str | None = None,
                      trigger: str | None = "availableNow", glob: str | None = None,
                      source_options: dict[str, str] | None = None,
-                     source_transport: str = "files") -> str:
+                     source_transport: str = "files", lateness: str | None = None) -> str:
     """Stream patient-data into window averages; publish every average to
     ``avg-data`` and each alerting window, unchanged, to ``NOTIFICATION``.
 
-    Update mode emits a window whenever its average changes, and the 5-minute
-    watermark lets Spark drop the state of windows that can no longer change.
-    A backlog is read in one micro-batch unless ``source_options`` bound the
-    batch size; with several batches, rows later than the watermark are
-    dropped. Returns the topic target.
+    Update mode emits a window whenever its average changes, however late the reading
+    that changes it, so the result does not depend on how the stream is cut into batches.
+    Every window therefore stays in the state store. To bound it, set ``lateness``, e.g.
+    "30 days": older readings are dropped then, and so is the state they would revise.
+    Returns the topic target.
     """
     target = target or f"{work}/topics"
 
@@ -115,7 +116,7 @@ def run_alert_stream(spark: SparkSession, root: str, work: str, rules: str = "cu
     # The aggregating consumer tolerates expired offsets; scoring consumers do not.
     records = patient_record_stream(spark, root, glob, fail_on_data_loss=False, options=source_options,
                                     transport=source_transport)
-    run_stream(patient_averages(records), f"{work}/checkpoint",
+    run_stream(patient_averages(records, lateness), f"{work}/checkpoint",
                cached_batches(publish_batch), mode="update", trigger=trigger)
     return target
 
@@ -142,7 +143,7 @@ def vitals_average_feed(spark: SparkSession, root: str, run_id: str | None = Non
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         publish(encode_averages(batch), target, "avg-data", batch_id)
 
-    run_stream(patient_averages(patient_record_stream(spark, root)), f"{work}/checkpoint",
+    run_stream(patient_averages(patient_record_stream(spark, root), None), f"{work}/checkpoint",
                cached_batches(publish_batch), mode="update")
     msgs = read_published(spark, target, "avg-data")
     text = msgs.select(F.col("key").cast("string").alias("key"),
@@ -199,6 +200,34 @@ def email_forward_job(spark: SparkSession, root: str, run_id: str | None = None)
         "eventTime", "nome", F.lit("EMAIL").alias("topic"), "summary")
 
 
+def alert_episodes_job(spark: SparkSession, root: str, run_id: str | None = None,
+                       source_options: dict[str, str] | None = None) -> DataFrame:
+    """Each patient name's back-to-back alerting windows as one episode, so that staff get
+    one alert per episode and not one every five minutes.
+
+    The alert stream publishes window averages, and a second stream, with its own
+    checkpoint and state, turns those into episodes. Late readings extend, join, split or
+    withdraw episodes; every revision goes to the topic ``alert-episodes``. The result
+    holds the newest revision of each episode that still stands.
+    """
+    work = job_dir(spark, "alert_episodes_job", run_id)
+    target = run_alert_stream(spark, root, work, source_options=source_options)
+    revised = track_episodes(decode_averages(stream_published(spark, target, "avg-data"), keep=["batch_id"]))
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        body = F.struct("nome", *[utc_text(F.col(c)).alias(c) for c in ("episode_start", "episode_end")],
+                        "windows", F.array_join("rules", ",").alias("rules"))
+        publish(batch.select(F.col("nome").alias("key"), F.to_json(body).alias("value")), target,
+                "alert-episodes", batch_id)
+
+    run_stream(revised, f"{work}/checkpoint-episodes", publish_batch, mode="update")
+    fields = [("nome", "string"), ("episode_start", "timestamp"), ("episode_end", "timestamp"),
+              ("windows", "bigint"), ("rules", "string")]
+    sent = parse_payload(read_published(spark, target, "alert-episodes"), fields, keep=["batch_id"])
+    return newest_versions(sent, ["nome", "episode_start"]).where("windows > 0").withColumn(
+        "rules", F.split("rules", ","))
+
+
 def global_vitals_alert_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Mean temperature and heart rate over all patients per 5-minute window of
     indicator messages; every window goes to ``EMAIL`` and, when heart rate is
@@ -267,6 +296,18 @@ ALERT_NOTIFICATION_SQL = f"WITH {_PATIENT_AVERAGES}\n" + "\nUNION ALL\n".join(
     f"SELECT eventTime, nome, '{c}' AS rule, {c} AS value FROM avgs WHERE {c} {op} {t}"
     for c, op, t in _CURRENT_RULES)
 
+_FIRED = ", ".join(f"CASE WHEN {c} {op} {t} THEN '{c}' END" for c, op, t in _CURRENT_RULES)
+
+ALERT_EPISODES_SQL = f"""
+WITH {_PATIENT_AVERAGES},
+fired AS (SELECT *, [{_FIRED}] AS rules FROM avgs WHERE {_ANY_CURRENT}),
+runs AS (SELECT *, eventTime - INTERVAL 5 MINUTE * row_number() OVER (PARTITION BY nome ORDER BY eventTime) AS run
+         FROM fired)
+SELECT nome, min(eventTime) AS episode_start, max(eventTime) + INTERVAL 5 MINUTE AS episode_end,
+       count(*) AS windows, list_sort(list_distinct(flatten(list(rules)))) AS rules
+FROM runs GROUP BY nome, run
+"""
+
 GLOBAL_VITALS_ALERT_SQL = f"""
 WITH m AS ({messages_sql('national-health-indicators')}),
 r AS (SELECT {json_field_sql('temperatura', 'double')} AS temperatura, {json_field_sql('bpm', 'double')} AS bpm,
