@@ -9,6 +9,7 @@ expressions), so a model scores a stream or a table at full speed; only
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
@@ -82,6 +83,23 @@ def holdout_quality(model: PipelineModel, holdout: DataFrame, features: list[str
                                              metricName="accuracy").evaluate(rows)
 
 
+def cross_predictions(cases: DataFrame, features: list[str], label: str, key: str, folds: int = 5) -> DataFrame:
+    """Actual and predicted class of every case whose inputs are all present, each predicted
+    by a model fitted without it: cases are dealt into folds by a hash of ``key``, and each
+    fold is predicted by a model of the others. Where those hold no case, class 0 stands in."""
+    dealt = cases.where(all_present(features)).withColumn("_fold", F.pmod(F.xxhash64(key), F.lit(folds)))
+    found = []
+    for fold in range(folds):
+        own, others = dealt.where(F.col("_fold") == fold), dealt.where(F.col("_fold") != fold)
+        if others.isEmpty():
+            predicted = own.withColumn("_prediction", F.lit(0))
+        else:
+            predicted = train_risk_model(others, features, label).transform(own)
+        found.append(predicted.select(F.col(label).cast("int").alias("actual"),
+                                      F.col("_prediction").cast("int").alias("predicted")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def linear_predictor(model: PipelineModel) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """A pandas predictor with the fitted coefficients of ``model``: returns
     ``label`` and ``score`` like :func:`score`. The coefficients are a few

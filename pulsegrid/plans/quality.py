@@ -1,16 +1,18 @@
 """Data quality: how late messages arrive relative to their event time (to
-choose watermark delays), how many are re-sent, and which patients' devices
-report pressure in mmHg-like rather than cmHg-like units."""
+choose watermark delays), how many are re-sent, which patients' devices report
+pressure in mmHg-like rather than cmHg-like units, which indicator files were
+delivered twice, and how readings agree with the patient register."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions.health import clean
 from pulsegrid.functions.json import parse_object, string_of_variant
 from pulsegrid.functions.time import parse_wire_time
 from pulsegrid.schemas import struct
-from pulsegrid.sources.tables import table_path
+from pulsegrid.sources.tables import read_table, table_path
 from pulsegrid.sources.topics import read_topic
 
 # Watermark delays in use, in seconds, whose drop rates the report shows.
@@ -79,9 +81,6 @@ def pressure_unit_report(spark: SparkSession, root: str) -> DataFrame:
     The pressure alert threshold is in cmHg-like units, so a device reporting
     mmHg-like values breaches it on every window; this report finds them.
     """
-    from pulsegrid.functions.health import clean
-    from pulsegrid.sources.tables import read_table
-
     pressure = clean(F.col("pressao"))
     rows = read_table(spark, root, "readings", ["id", "pressao"]).where(F.col("id").isNotNull())
     per_patient = rows.groupBy("id").agg(
@@ -109,3 +108,71 @@ SELECT id, readings, pressure_readings, mmhg_like,
             WHEN mmhg_like / pressure_readings >= 0.5 THEN 'mmHg' ELSE 'cmHg' END AS unit
 FROM g
 """
+
+
+# Text that is one Unicode white-space character or more.
+WHITE_SPACE = r"[\u0009-\u000D\u0020\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
+
+
+def indicator_file_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per indicator file: its lines, the number of files with the same content, and the
+    smallest name among those, so that lines delivered again are not counted twice.
+
+    A file's digest adds up SHA-256 parts of its numbered lines. It does not depend on
+    their order, is combined before the shuffle, and no file is gathered anywhere.
+    """
+    lines = read_table(spark, root, "indicator_lines", ["file", "line_no", "line"])
+    hashed = F.sha2(F.concat_ws(":", "line_no", "line"), 256)
+    lines = lines.select("file", hashed.alias("digest"))
+    parts = [F.sum(F.conv(F.substring("digest", at, 15), 16, 10).cast("decimal(20,0)")).alias(f"part{at}")
+             for at in range(1, 61, 15)]
+    files = lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"), *parts)
+    content = [c for c in files.columns if c != "file"]
+    known = files.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"), F.min("file").alias("original"))
+    return files.join(known, content).select("file", "lines", "copies", "original")
+
+
+def tidy_name(name: Column) -> Column:
+    """A name in lower case, with single blanks between its words and none around them."""
+    return F.lower(F.trim(F.regexp_replace(name, WHITE_SPACE, " ")))
+
+
+def patient_register_match(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient id of the readings or the register: whether it is registered, its
+    readings, how many names they carry, and how many carry another than the registered
+    one (null if that is unknown).
+
+    Readings are counted per id and name before names are compared or joined.
+    """
+    named = read_table(spark, root, "readings", ["id", "nome"]).where("id IS NOT NULL")
+    named = named.groupBy("id", "nome").agg(F.count(F.lit(1)).alias("n"))
+    named = named.groupBy("id", tidy_name(F.col("nome")).alias("name")).agg(F.sum("n").alias("n"))
+    people = read_table(spark, root, "population", ["id", "first_name", "last_name"]).select(
+        F.col("id").alias("person"), tidy_name(F.concat("first_name", F.lit(" "), "last_name")).alias("known_as"))
+    both = named.join(people, named["id"] == people["person"], "full")
+    return both.groupBy(F.coalesce("id", "person").alias("id")).agg(
+        F.max(F.col("person").isNotNull()).alias("registered"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("readings"), F.count("name").alias("names"),
+        F.sum(F.when(F.col("known_as").isNotNull(), F.when(F.col("name") != F.col("known_as"), F.col("n"))
+                     .otherwise(0))).alias("other_name_readings"))
+
+
+# Reference SQL (DuckDB dialect) over views ``indicator_lines``, ``readings`` and ``population``.
+INDICATOR_FILE_COPIES_SQL = """
+WITH f AS (SELECT file, count(*) AS lines, list((line_no, line) ORDER BY line_no, line) AS content
+           FROM indicator_lines GROUP BY file)
+SELECT file, lines, count(*) OVER same AS copies, min(file) OVER same AS original
+FROM f WINDOW same AS (PARTITION BY content)
+"""
+
+_TIDY_SQL = r"lower(trim(regexp_replace({}, '[\x09-\x0D\x20\x85\xA0\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}" \
+            r"\x{{202F}}\x{{205F}}\x{{3000}}]+', ' ', 'g')))"
+
+PATIENT_REGISTER_MATCH_SQL = f"""
+WITH r AS (SELECT id, {_TIDY_SQL.format('nome')} AS name FROM readings WHERE id IS NOT NULL),
+p AS (SELECT id, {_TIDY_SQL.format("first_name || ' ' || last_name")} AS known_as FROM population)
+SELECT coalesce(r.id, p.id) AS id, bool_or(p.id IS NOT NULL) AS registered, count(r.id) AS readings,
+       count(DISTINCT name) AS names,
+       CASE WHEN any_value(known_as) IS NOT NULL THEN count(*) FILTER (name <> known_as) END AS other_name_readings
+FROM r FULL JOIN p ON r.id = p.id GROUP BY 1
+"""

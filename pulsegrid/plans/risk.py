@@ -17,7 +17,8 @@ from pulsegrid.operators.features import (DIABETES_FEATURES, HYPERTENSION_FEATUR
                                           diabetes_feature_columns, diabetes_features,
                                           hypertension_feature_columns, hypertension_features)
 from pulsegrid.operators.messages import drop_null_keys, encode_prediction, parse_payload
-from pulsegrid.operators.scoring import (apply_model, holdout_quality, linear_predictor,
+from pulsegrid.operators.drift import distribution_distance
+from pulsegrid.operators.scoring import (apply_model, cross_predictions, holdout_quality, linear_predictor,
                                          risk_probability, score, train_risk_model, with_inputs)
 from pulsegrid.plans.alerting import patient_record_stream, patient_records
 from pulsegrid.schemas import READING_FIELDS
@@ -200,6 +201,44 @@ def apply_model_job(spark: SparkSession, root: str,
                        keep=READING_KEYS)
 
 
+# Fields that labelled cases and readings have in common.
+SHARED_INPUTS = ["idade", "sexo", "peso", "altura", "pressao", "glicemia", "fumante", "genetica", "frutas",
+                 "vegetais", "alcool", "doenca_coracao", "avc", "colesterol_alto", "exercicio"]
+
+
+def risk_input_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far the readings that get scored differ from the labelled cases that the risk
+    models learned from, input by input."""
+    found = distribution_distance(read_table(spark, root, "risk_cases", SHARED_INPUTS),
+                                  read_table(spark, root, "readings", SHARED_INPUTS), SHARED_INPUTS)
+    return found.select("field", F.col("n_left").alias("cases"), F.col("n_right").alias("readings"),
+                        F.col("mean_left").alias("mean_cases"), F.col("mean_right").alias("mean_readings"), "distance")
+
+
+def risk_model_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well both risk models predict cases they were not fitted on: the number of
+    cases per actual and predicted class, also where it is 0."""
+    grid, counts = [], []
+    for kind, spec in MODELS.items():
+        classes = range(2 if spec["binary"] else 3)
+        grid += [(kind, a, p) for a in classes for p in classes]
+        cases = spec["build"](read_table(spark, root, "risk_cases"), keep=["case_id", spec["label"]])
+        counts.append(cross_predictions(cases, spec["features"], spec["label"], "case_id")
+                      .groupBy(F.lit(kind).alias("model"), "actual", "predicted").agg(F.count(F.lit(1)).alias("cases")))
+    grid = spark.createDataFrame(grid, "model string, actual int, predicted int")
+    return grid.join(counts[0].unionByName(counts[1]), ["model", "actual", "predicted"], "left").fillna(0, ["cases"])
+
+
+# Reference SQL (DuckDB dialect) for the input drift: every value is tried as the limit.
+RISK_INPUT_DRIFT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{f}' AS field, count(x) FILTER (side = 0) AS cases, count(x) FILTER (side = 1) AS readings,
+       avg(x) FILTER (side = 0) AS mean_cases, avg(x) FILTER (side = 1) AS mean_readings, max(abs(a - b)) AS distance
+FROM (SELECT x, side, count(*) FILTER (side = 0) OVER upto / nullif(count(*) FILTER (side = 0) OVER (), 0) AS a,
+             count(*) FILTER (side = 1) OVER upto / nullif(count(*) FILTER (side = 1) OVER (), 0) AS b
+      FROM (SELECT CAST({f} AS DOUBLE) AS x, 0 AS side FROM risk_cases
+            UNION ALL SELECT CAST({f} AS DOUBLE), 1 FROM readings)
+      WHERE NOT isnan(x) WINDOW upto AS (ORDER BY x))""" for f in SHARED_INPUTS)
+
 # Reference SQL (DuckDB dialect) for the feature jobs. Rounding is half-to-even
 # on the decimal form of the quotient.
 def _bmi_sql(digits: int) -> str:

@@ -150,3 +150,22 @@ def test_training_without_cases_says_so(spark):
     empty = spark.createDataFrame([], "HighBP int, label int")
     with pytest.raises(ValueError, match="no labelled rows"):
         train_risk_model(empty, ["HighBP"], "label")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_input_drift_matches_the_reference(spark, data_dir, scale):
+    root = data_dir / scale
+    assert_same(R.risk_input_drift(spark, str(root)), duck(R.RISK_INPUT_DRIFT_SQL, root, ["risk_cases", "readings"]))
+
+
+def test_every_case_is_predicted_once_and_better_than_by_the_most_common_class(spark, data_dir):
+    root = str(data_dir / "sf0.1")
+    rows = R.risk_model_report(spark, root).collect()
+    assert len(rows) == 13
+    for kind, spec in R.MODELS.items():
+        label = spec["label"]
+        cases = spec["build"](spark.read.parquet(f"{root}/risk_cases.parquet"), keep=[label]).dropna()
+        actual = {r[label]: r["count"] for r in cases.groupBy(label).count().collect()}
+        own = [r for r in rows if r["model"] == kind]
+        assert {a: sum(r["cases"] for r in own if r["actual"] == a) for a in actual} == actual
+        assert sum(r["cases"] for r in own if r["actual"] == r["predicted"]) >= max(actual.values())
