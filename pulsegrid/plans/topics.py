@@ -155,7 +155,7 @@ def indicator_lake_job(spark: SparkSession, root: str, run_id: str | None = None
     stream = stream_topic(spark, root, "national-health-indicators", glob=f"{RECORDS_TABLE}.parquet")
     folders = ["change_timestamp_date", "nome"]
     land_stream(flatten_readings(stream), f"{work}/lake", f"{work}/checkpoint",
-                folders, tiebreak=["event_timestamp"])
+                folders, clustered=True)
     return read_lake(spark, f"{work}/lake", INDICATOR_LAKE_SCHEMA, folders).select(*INDICATOR_LAKE_COLUMNS)
 
 
@@ -193,7 +193,7 @@ def serving_patients_job(spark: SparkSession, root: str, as_of: str = SERVING_AS
     work = job_dir(spark, "serving_patients_job", run_id)
     stream = stream_topic(spark, root, "patient-data", glob=f"{RECORDS_TABLE}.parquet")
     land_stream(serving_patient_rows(stream, as_of, days), f"{work}/table", f"{work}/checkpoint",
-                ["event_date"], tiebreak=["timestampstr"])
+                ["event_date"], clustered=True)
     table = read_lake(spark, f"{work}/table", schema_of(READING_FIELDS + [("event_date", "date")]))
     return table.where(F.col("timestampstr") >= retention_start(as_of, days)).select(*SERVING_COLUMNS)
 

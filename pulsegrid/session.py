@@ -24,6 +24,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A little data can still go to hundreds of folders, which one task would write in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.json.enablePartialResults": "true",
     "spark.sql.streaming.stateStore.providerClass":

@@ -8,6 +8,9 @@ Parquet writes.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,21 +48,14 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def cluster_for_write(df: DataFrame, partition_by: list[str] | None,
-                      tiebreak: list[str] | None = None) -> DataFrame:
-    """Range-partition rows by the table's partition columns (then ``tiebreak``)
-    so each task writes few folders and each folder gets few files.
+def cluster_for_write(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Bring the rows of each folder together, so that it gets few files.
 
-    Range bounds come from a sample, so a folder holding a large share of the
-    rows (one patient with a third of a day's readings) is split across tasks
-    in proportion to its size, while small folders share a task.
+    Rows are dealt by a hash of the table's partition columns. Adaptive execution then
+    splits a folder that holds a large share of them, by the size it measured, and lets
+    small folders share a task.
     """
-    if not partition_by:
-        return df
-    # An explicit count: adaptive execution would otherwise merge the ranges of
-    # a small batch into one task, which then writes every folder serially.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(tasks, *partition_by, *(tiebreak or []))
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def _empty_marks(schema: T.StructType, partition_by: list[str] | None) -> dict[str, str]:
@@ -70,30 +66,87 @@ def _empty_marks(schema: T.StructType, partition_by: list[str] | None) -> dict[s
 
 def land_stream(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
                 trigger: str | None = "availableNow", max_records_per_file: int | None = None,
-                tiebreak: list[str] | None = None):
+                clustered: bool = False):
     """Append a stream to a partitioned Parquet table, exactly once per batch.
 
-    With ``tiebreak`` columns, rows are first clustered by the partition
-    columns (see :func:`cluster_for_write`). Read the table with
+    With ``clustered``, the rows of each folder are first brought together (see
+    :func:`cluster_for_write`). Read the table with
     :func:`read_lake` and the same ``partition_by`` to get empty texts back."""
     options = {"maxRecordsPerFile": str(max_records_per_file)} if max_records_per_file else None
-    if tiebreak is not None:
-        df = cluster_for_write(df, partition_by, tiebreak)
+    if clustered:
+        df = cluster_for_write(df, partition_by)
     df = df.withColumns({mark: F.col(c) == "" for c, mark in _empty_marks(df.schema, partition_by).items()})
     return run_stream(df, checkpoint, mode="append", trigger=trigger, fmt="parquet", path=path,
                       partition_by=partition_by, options=options)
 
 
+# Lists of the files that make up a lake whose small files were merged.
+VERSION_SCHEMA = "file string, merged boolean, current boolean, target bigint"
+
+
+def merged_folder(path: str) -> str:
+    """Where merged files of a lake lie, and the lists that say which files count."""
+    return f"{path.rstrip('/')}-merged"
+
+
+def data_files(table: DataFrame) -> list[str]:
+    """The files that a table reads, each named as ``_metadata.file_path`` names it after
+    the same replacement: 'file:/x' and 'file:///x' are one file."""
+    return [f.replace(":///", ":/") for f in table.inputFiles()]
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete list of a lake's files; None if none were ever merged."""
+    fs, lists = fs_path(spark, f"{merged_folder(path)}/versions/*/_SUCCESS")
+    found = [f.getPath().getParent() for f in fs.globStatus(lists) or []]
+    return max(found, key=lambda folder: folder.getName()).toString() if found else None
+
+
+def stored_schema(schema: T.StructType, partition_by: list[str] | None) -> T.StructType:
+    """The columns of a lake's files, with the marks of empty text."""
+    marks = _empty_marks(schema, partition_by)
+    return T.StructType(schema.fields + [T.StructField(mark, T.BooleanType()) for mark in marks.values()])
+
+
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType, files: list[str] | None = None) -> DataFrame:
+    """Rows of a lake as stored, with the ``_file`` that holds each and its ``_size``: of the
+    given files, or of all that count."""
+    def read(names: list[str] | None, folder: str) -> DataFrame:
+        reader = spark.read.schema(schema)
+        if names is None:
+            table = reader.parquet(folder)
+        else:
+            table = reader.option("basePath", folder).parquet(*map(unquote, names))
+        return table.select(*schema.names, F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/")).alias("_file"),
+                            F.col("_metadata.file_size").alias("_size"))
+
+    version = newest_version(spark, path)
+    if version is None:
+        return read(files, path)
+    listed = {r["file"]: r for r in spark.read.schema(VERSION_SCHEMA).parquet(version).collect()}
+    if files is None:
+        landed = [f for f in data_files(spark.read.schema(schema).parquet(path)) if f not in listed]
+        files = landed + [f for f, r in listed.items() if r["current"]]
+    merged = {f for f in files if f in listed and listed[f]["merged"]}
+    sides = [([f for f in files if f not in merged], path), (sorted(merged), merged_folder(path))]
+    return reduce(DataFrame.unionByName, [read(names, folder) for names, folder in sides if names])
+
+
+def with_empty_text(table: DataFrame, schema: T.StructType, partition_by: list[str] | None) -> DataFrame:
+    """Stored rows with the empty texts of partition columns back in place of null."""
+    marks = _empty_marks(schema, partition_by)
+    return table.withColumns({c: F.when(F.col(mark), "").otherwise(F.col(c)) for c, mark in marks.items()}
+                             ).drop(*marks.values())
+
+
 def read_lake(spark: SparkSession, path: str, schema: T.StructType,
               partition_by: list[str] | None = None) -> DataFrame:
     """A lake table with partition columns typed by ``schema`` (never guessed
     from folder names, so a name like '123' stays text). Text columns among
-    ``partition_by`` are read back exactly, empty text included."""
-    marks = _empty_marks(schema, partition_by)
-    stored = T.StructType(schema.fields + [T.StructField(mark, T.BooleanType()) for mark in marks.values()])
-    table = spark.read.schema(stored).parquet(path)
-    return table.withColumns({c: F.when(F.col(mark), "").otherwise(F.col(c)) for c, mark in marks.items()}
-                             ).drop(*marks.values())
+    ``partition_by`` are read back exactly, empty text included. Where small files were
+    merged, the merged ones are read in their place."""
+    table = stored_rows(spark, path, stored_schema(schema, partition_by))
+    return with_empty_text(table.drop("_file", "_size"), schema, partition_by)
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,

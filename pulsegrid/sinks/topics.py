@@ -79,13 +79,16 @@ def read_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
             .where(F.col("topic") == topic))
 
 
-def stream_published(spark: SparkSession, target: str, topic: str) -> DataFrame:
-    """A ``files`` topic as a stream: each message file is read once."""
+def stream_published(spark: SparkSession, target: str, topic: str, max_files: int | None = None) -> DataFrame:
+    """A ``files`` topic as a stream: each message file is read once, at most
+    ``max_files`` in a micro-batch."""
     folder = f"{target.rstrip('/')}/topic={topic}"
     ensure_folder(spark, folder)
     schema = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])
-    return (spark.readStream.schema(schema)
-            .parquet(folder)
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return (reader.parquet(folder)
             .withColumn("topic", F.lit(topic)))
 
 

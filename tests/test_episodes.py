@@ -1,6 +1,7 @@
 """Alert episodes: any order and batching of the same readings gives the same ones."""
 
 import random
+import uuid
 
 import pytest
 from frames import assert_same, duck
@@ -44,11 +45,11 @@ def test_shuffled_messages_in_many_batches_and_a_restart(spark, data_dir, tmp_pa
     records = spark.read.parquet(f"{data_dir}/sf0.001/topic_records.parquet").where("topic = 'patient-data'")
     parts = records.repartition(4, records["offset"] * 7919 % 101).persist()
     path = f"{tmp_path}/topic_records.parquet"
-    one_by_one = {"maxFilesPerTrigger": "1"}
+    one_by_one, run = {"maxFilesPerTrigger": "1"}, uuid.uuid4().hex
     parts.where("offset % 3 > 0").write.parquet(path)
-    first = alerting.alert_episodes_job(spark, str(tmp_path), "again", one_by_one).count()
+    first = alerting.alert_episodes_job(spark, str(tmp_path), run, one_by_one).count()
     parts.where("offset % 3 = 0").write.mode("append").parquet(path)  # late readings for windows seen before
     for _ in range(2):  # the second run finds nothing new
-        found = alerting.alert_episodes_job(spark, str(tmp_path), "again", one_by_one)
+        found = alerting.alert_episodes_job(spark, str(tmp_path), run, one_by_one)
         assert_same(found, duck(alerting.ALERT_EPISODES_SQL, f"{data_dir}/sf0.001", ["topic_records"]))
     assert first != found.count()

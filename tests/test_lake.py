@@ -1,7 +1,15 @@
 """Lake tables give back what was landed."""
 
+import uuid
+from collections import Counter
+
+import pytest
+from frames import assert_same, duck
 from pyspark.sql import functions as F
 
+from pulsegrid.plans import changes
+from pulsegrid.sinks import compaction
+from pulsegrid.sinks.compaction import folder_files, merge_small_files, replaced_files
 from pulsegrid.sinks.lake import land_stream, read_lake
 
 
@@ -11,8 +19,88 @@ def test_text_in_partition_columns_is_kept(spark, tmp_path):
     df = spark.createDataFrame(rows, "id long, name string")
     df.write.parquet(source)
     stream = spark.readStream.schema(df.schema).parquet(source)
-    land_stream(stream, path, str(tmp_path / "checkpoint"), ["name"], tiebreak=["id"])
+    land_stream(stream, path, str(tmp_path / "checkpoint"), ["name"], clustered=True)
     table = read_lake(spark, path, df.schema, ["name"])
     assert table.columns == ["id", "name"]
     assert sorted(tuple(r) for r in table.collect()) == rows
     assert [r.id for r in table.where(F.col("name") == "").collect()] == [2]
+
+
+SCHEMA = "id long, day date, name string"
+FOLDERS = ["day", "name"]
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    """A lake to which every call appends the given ids, one file and folder for each task."""
+    source, path = str(tmp_path / "in"), str(tmp_path / "lake")
+
+    def land(first, end, tasks):
+        rows = spark.range(first, end, 1, tasks).selectExpr(
+            "id", "date_add(DATE'2022-03-01', cast(id % 2 AS int)) AS day",
+            "element_at(array('a b', 'x/y=%20{z}', '', null, 'q'), cast(id % 5 + 1 AS int)) AS name")
+        rows.write.mode("append").parquet(source)
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(source)
+        land_stream(stream, path, str(tmp_path / "checkpoint"), FOLDERS)
+        return path, rows.schema
+
+    return land
+
+
+def ids(spark, path, schema):
+    table = read_lake(spark, path, schema, FOLDERS)
+    assert all((r.name or str(r.name)) == ["a b", "x/y=%20{z}", "", "None", "q"][r.id % 5] for r in table.collect())
+    return Counter(r.id for r in table.collect())
+
+
+def test_small_files_are_merged_once(spark, lake):
+    path, schema = lake(0, 100, 4)
+    assert {r.files for r in folder_files(spark, path, schema, FOLDERS).collect()} == {4}
+    assert merge_small_files(spark, path, schema, FOLDERS) == 40 and ids(spark, path, schema) == Counter(range(100))
+    assert {(r.rows, r.files) for r in folder_files(spark, path, schema, FOLDERS).collect()} == {(10, 1)}
+    assert merge_small_files(spark, path, schema, FOLDERS) == 0
+    assert replaced_files(spark, path).count() == 40
+    lake(100, 120, 1)  # the stream goes on
+    assert ids(spark, path, schema) == Counter(range(120))
+    assert merge_small_files(spark, path, schema, FOLDERS) == 18 and ids(spark, path, schema) == Counter(range(120))
+    assert {r.files for r in folder_files(spark, path, schema, FOLDERS).collect()} == {1}
+
+
+def test_a_merge_that_fails_midway_changes_nothing(spark, lake, monkeypatch):
+    path, schema = lake(0, 40, 2)
+    publish = compaction.publish_version
+
+    def stop(files, folder):
+        raise RuntimeError("stopped")
+
+    def stop_late(files, folder):  # a list without the mark that it is complete
+        files.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+        raise RuntimeError("stopped")
+
+    for broken in (stop, stop_late):
+        monkeypatch.setattr(compaction, "publish_version", broken)
+        with pytest.raises(RuntimeError):
+            merge_small_files(spark, path, schema, FOLDERS)
+        assert ids(spark, path, schema) == Counter(range(40))
+    monkeypatch.setattr(compaction, "publish_version", publish)
+    assert merge_small_files(spark, path, schema, FOLDERS) == 20 and ids(spark, path, schema) == Counter(range(40))
+
+
+def test_large_folders_keep_several_files(spark):
+    files = spark.createDataFrame([("a", f"f{i}", size) for i, size in enumerate([90, 10, 20, 30, 40, 45, 60, 5])]
+                                  + [("b", "g", 5), ("c", "h", 5), ("c", "i", 6)], "day string, _file string, _size long")
+    known = spark.createDataFrame([("h", False, True, 100), ("i", False, True, 50)], compaction.VERSION_SCHEMA)
+    merges = compaction.planned_merges(files, known, ["day"], 100).collect()
+    assert {r._file: r.part for r in merges} == {
+        "f1": "f1", "f2": "f1", "f3": "f1", "f4": "f1", "f5": "f5", "f7": "f5", "h": "h", "i": "h"}
+
+
+def test_the_change_lake_is_the_same_after_merging(spark, data_dir):
+    root, run = str(data_dir / "sf0.01"), uuid.uuid4().hex
+    rows = changes.lake_compaction_job(spark, root, run_id=run).collect()
+    assert sum(r.files_before for r in rows) > sum(r.files_after for r in rows) == len(rows)
+    lake = changes.run_change_lake(spark, root, changes.job_dir(spark, "lake_compaction_job", run), 4)
+    table = read_lake(spark, lake, changes.CHANGE_LAKE_SCHEMA, changes.CHANGE_LAKE_FOLDERS)
+    assert_same(table.select(*changes.CHANGE_LAKE_COLUMNS), duck(changes.CHANGE_LAKE_SQL, root, ["change_feed"]))
+    again = changes.lake_compaction_job(spark, root, run_id=run).collect()
+    assert all(r.files_before == r.files_after for r in again) and sum(r.rows for r in again) == sum(r.rows for r in rows)
