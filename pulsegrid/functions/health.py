@@ -11,6 +11,11 @@ def clean(x: Column) -> Column:
     return F.nanvl(x.cast("double"), F.lit(None).cast("double"))
 
 
+def finite(x: Column) -> Column:
+    """A number as it is; NaN and infinite ones as null."""
+    return F.when(F.abs(x) < float("inf"), x)  # NaN counts as larger than any number
+
+
 def bmi(weight_kg: Column, height_cm: Column, digits: int) -> Column:
     """Body-mass index rounded half-to-even; null for a null, NaN or zero input."""
     w = clean(weight_kg)

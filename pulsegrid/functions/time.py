@@ -41,13 +41,6 @@ def utc_text(ts: Column, fmt: str = WIRE_TIME_FORMAT) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
 
 
-def exact_utc_text(ts: Column) -> Column:
-    """UTC wall-clock text that keeps microseconds when there are any, so that
-    the text reads back as exactly the same instant."""
-    whole = F.pmod(F.unix_micros(ts), F.lit(1_000_000)) == 0
-    return F.when(whole, utc_text(ts)).otherwise(utc_text(ts, WIRE_TIME_FORMAT + ".SSSSSS"))
-
-
 def epoch_to_event_time(text: Column) -> Column:
     """Epoch seconds (text or number) to a timestamp; null when not an integer."""
     return F.timestamp_seconds(text.try_cast("long"))

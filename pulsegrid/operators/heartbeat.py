@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsegrid.functions.json import string_of_variant, utf8_text
+from pulsegrid.functions.json import only_object, parse_objects, string_of_variant, utf8_text
 
 _INTEGER_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _DECIMAL_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -86,15 +86,16 @@ def decode_heartbeats(df: DataFrame, value_col: str = "value", keep: list[str] |
     """Heartbeat messages sent typed or as one-element lists of text.
 
     Each field is a scalar or a list whose first element is taken; ``id`` and
-    ``bpm`` accept a JSON integer or decimal integer text, ``name`` text only.
+    ``bpm`` accept a JSON integer or decimal integer text, ``name`` text only. A value
+    that is not one well-formed JSON object gives nulls.
     """
     keep = keep or []
     text = F.col(value_col)
     if isinstance(df.schema[value_col].dataType, T.BinaryType):
         text = utf8_text(text)
     staged = df.select(*keep, F.inline(F.array(F.struct(
-        F.from_json(text, HEARTBEAT_WIRE).alias("_h")))))
-    ident, name, bpm = (_first_element(F.col(f"_h.{n}")) for n in ("id", "name", "bpm"))
+        parse_objects(text, HEARTBEAT_WIRE).alias("_raw")))))
+    ident, name, bpm = (_first_element(only_object(F.col("_raw"))[n]) for n in ("id", "name", "bpm"))
     return staged.select(*keep, _variant_integer(ident, "bigint").alias("id"),
                          string_of_variant(name).alias("name"),
                          _variant_integer(bpm, "int").alias("bpm"))

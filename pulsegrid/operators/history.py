@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.health import clean
+from pulsegrid.functions.health import finite
 from pulsegrid.schemas import VITALS
 
 STRETCH_SECONDS = 3600
@@ -20,11 +20,6 @@ DEVIATIONS = 3.0
 ROUNDING = 1e-9
 
 
-def finite(x: Column) -> Column:
-    """A number as it is; NaN and infinite ones as null."""
-    return F.when(F.abs(clean(x)) < float("inf"), x.cast("double"))
-
-
 def latest_before(events: DataFrame, facts: DataFrame, stretch: int = STRETCH_SECONDS) -> DataFrame:
     """Every row of ``events`` (key, at, event) with ``fact``, the newest of ``facts`` (key,
     at, fact) of its key at or before its time; null when there is none.

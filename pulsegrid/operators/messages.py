@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsegrid.functions.json import (only_object, parse_object, parse_objects, string_of_variant,
-                                      typed_fields, utf8_text, wire_type)
-from pulsegrid.functions.time import exact_utc_text, parse_wire_time, utc_text
+from pulsegrid.functions.health import finite
+from pulsegrid.functions.json import (only_object, parse_objects, string_of_variant, typed_fields, utf8_text,
+                                      wire_type)
+from pulsegrid.functions.time import parse_wire_time, utc_text
 from pulsegrid.schemas import READING_FIELDS, struct
 
 log = logging.getLogger(__name__)
@@ -19,14 +20,16 @@ log = logging.getLogger(__name__)
 def encode_record(df: DataFrame, key: str | None = "id") -> DataFrame:
     """Key is the ``key`` column as text; value is the whole row as JSON.
 
-    Timestamps are written as UTC wall-clock text 'yyyy-MM-dd HH:mm:ss' (the
-    wire form of readings), with microseconds only when there are any;
-    everything else keeps its JSON type.
+    Timestamps are written as UTC wall-clock text 'yyyy-MM-dd HH:mm:ss', the form that
+    every consumer of readings expects, without the fraction of the second. NaN and
+    infinite numbers, which JSON lacks, become null. Everything else keeps its JSON type.
     """
     fields = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.TimestampType):
-            fields.append(exact_utc_text(F.col(f.name)).alias(f.name))
+            fields.append(utc_text(F.col(f.name)).alias(f.name))
+        elif isinstance(f.dataType, T.FractionalType) and not isinstance(f.dataType, T.DecimalType):
+            fields.append(finite(F.col(f.name)).alias(f.name))
         else:
             fields.append(F.col(f.name))
     key_col = F.col(key).cast("string") if key else F.lit(None).cast("string")
@@ -46,17 +49,6 @@ def _field_exprs(parsed: Column, fields: list[tuple[str, str]]) -> list[Column]:
     return out
 
 
-def parse_fields(text: Column, fields: list[tuple[str, str]]) -> list[Column]:
-    """Typed columns for ``fields`` read by name from JSON text.
-
-    Timestamp fields arrive as 'yyyy-MM-dd HH:mm:ss' UTC text. A field of the
-    wrong JSON type is null; text that is not a JSON object gives all nulls.
-    Prefer :func:`parse_payload` on DataFrames: it guarantees one parse per row.
-    """
-    wire = [(n, "string" if t == "timestamp" else t) for n, t in fields]
-    return _field_exprs(parse_object(text, struct(wire)), fields)
-
-
 def parse_payload(df: DataFrame, fields: list[tuple[str, str]] = READING_FIELDS,
                   value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Expand the JSON ``value`` into typed columns (the 37 reading fields by
@@ -136,22 +128,20 @@ def unwrap_envelope(df: DataFrame, payload_fields: list[tuple[str, str]],
                     value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Take ``payload`` out of a schema-plus-payload message, typed by name.
 
-    Integer payload fields may be declared as integers but sent as text: their
-    decimal text gives the number, anything else is null.
+    Integer payload fields are sent as text: their decimal text gives the number, anything
+    else is null. A value that is not one well-formed JSON object gives nulls.
     """
     wire = T.StructType([T.StructField("payload", T.StructType(
         [T.StructField(n, T.VariantType()) for n, _ in payload_fields]))])
-    staged = df.select(*(keep or []), F.from_json(F.col(value_col).cast("string"), wire)
-                       .getField("payload").alias("_p"))
+    text = F.col(value_col)
+    if isinstance(df.schema[value_col].dataType, T.BinaryType):
+        text = utf8_text(text)
+    staged = df.select(*(keep or []), F.inline(F.array(F.struct(parse_objects(text, wire).alias("_raw")))))
+    payload = only_object(F.col("_raw"))["payload"]
     cols = []
     for name, kind in payload_fields:
-        v = F.col("_p").getField(name)
-        text = string_of_variant(v)
+        value = string_of_variant(payload[name])
         if kind in ("bigint", "int"):
-            decimal = F.when(F.trim(text).rlike(r"^[+-]?[0-9]+$"), F.trim(text).try_cast(kind))
-            number = F.when(F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
-                            F.variant_get(v, "$", kind))
-            cols.append(F.coalesce(decimal, number).alias(name))
-        else:
-            cols.append(text.alias(name))
+            value = F.when(F.trim(value).rlike(r"^[+-]?[0-9]+$"), F.trim(value).try_cast(kind))
+        cols.append(value.alias(name))
     return staged.select(*(keep or []), *cols)

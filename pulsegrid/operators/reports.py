@@ -88,14 +88,6 @@ def window_totals(df: DataFrame, key: str = "nome", size: str = "10 minutes",
                       "qty_lines", "qty_users")
 
 
-def window_totals_from_counts(counts: DataFrame, key: str = "nome") -> DataFrame:
-    """Per window totals from a per-(window, key) count table holding one final
-    count per group."""
-    return (counts.groupBy("window_start", "window_end")
-            .agg(F.sum("count").cast("long").alias("qty_lines"),
-                 F.count_distinct(F.col(key)).alias("qty_users")))
-
-
 def window_distinct_approx(df: DataFrame, key: str = "nome", size: str = "10 minutes",
                            delay: str | None = "10 minutes", time_col: str = "eventTime",
                            rsd: float = 0.02) -> DataFrame:
@@ -169,5 +161,5 @@ __all__ = [
     "global_avg", "hourly_avg", "latest_window", "latest_window_counts", "names_latest_window",
     "ordered_report", "patient_summary", "preview", "row_count", "slice_count",
     "top_keys_latest_window", "window_distinct_approx", "window_distinct_keys",
-    "window_event_count", "window_totals", "window_totals_from_counts",
+    "window_event_count", "window_totals",
 ]

@@ -12,7 +12,7 @@ from pulsegrid.operators.messages import encode_json, encode_record
 from pulsegrid.schemas import INDICATOR_V25_FIELDS, READING_FIELDS, READING_SCHEMA
 from pulsegrid.session import job_dir
 from pulsegrid.sinks.lake import land_stream
-from pulsegrid.sinks.topics import publish, read_published
+from pulsegrid.sinks.topics import publish, publish_new, read_published, topic_sink
 from pulsegrid.sources.tables import read_table, stream_table
 from pulsegrid.streaming.runner import run_stream
 
@@ -68,12 +68,8 @@ def json_file_ingest_job(spark: SparkSession, root: str, run_id: str | None = No
     work = job_dir(spark, "json_file_ingest_job", run_id)
     target = f"{work}/topics"
     stream = stream_table(spark, root, "readings", READING_SCHEMA)
-
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(encode_record(batch.select(*[n for n, _ in READING_FIELDS]), "id"), target,
-                "patient-data", batch_id)
-
-    run_stream(stream, f"{work}/checkpoint", publish_batch, mode="append")
+    topic_sink(encode_record(stream.select(*[n for n, _ in READING_FIELDS]), "id"), target, "patient-data",
+               f"{work}/checkpoint")
     msgs = read_published(spark, target, "patient-data")
     return msgs.select(F.col("key").cast("string").alias("key"),
                        F.col("value").cast("string").alias("value"), "topic")
@@ -84,8 +80,8 @@ def heartbeat_form_job(spark: SparkSession, root: str, run_id: str | None = None
     records and publish them as typed JSON to ``INFERENCE``."""
     posts = read_table(spark, root, "form_posts", ["post_id", "body"], parse_heavy=True)
     beats = decode_form(posts, "body", keep=["post_id"])
-    publish(encode_json(beats, None, ["id", "name", "bpm"]),
-            f"{job_dir(spark, 'heartbeat_form_job', run_id)}/topics", "INFERENCE")
+    publish_new(encode_json(beats, None, ["id", "name", "bpm"]),
+                f"{job_dir(spark, 'heartbeat_form_job', run_id)}/topics", "INFERENCE")
     return beats
 
 

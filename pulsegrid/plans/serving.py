@@ -13,7 +13,7 @@ from pulsegrid.operators.messages import encode_json
 from pulsegrid.session import job_dir
 from pulsegrid.sinks.lake import land_stream, read_lake
 from pulsegrid.sinks.serving import serving_rows
-from pulsegrid.sinks.topics import publish, read_published
+from pulsegrid.sinks.topics import publish_new, read_published
 from pulsegrid.sources.tables import read_table, stream_table, table_path
 
 SERVING_AS_OF = "2022-03-31 00:00:00"
@@ -79,7 +79,7 @@ def avro_replay_job(spark: SparkSession, root: str, run_id: str | None = None,
     """
     flights = spark.read.format(fmt).load(path or table_path(root, "flights"))
     target = f"{job_dir(spark, 'avro_replay_job', run_id)}/topics"
-    publish(encode_json(flights, None, ["*"]), target, topic)
+    publish_new(encode_json(flights, None, ["*"]), target, topic)
     return read_published(spark, target, topic).select(
         "topic", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 

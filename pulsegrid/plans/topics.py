@@ -15,13 +15,12 @@ from pulsegrid.functions.time import lake_time_columns, parse_wire_time, utc_dat
 from pulsegrid.operators import reports
 from pulsegrid.operators.alerts import fan_out
 from pulsegrid.operators.heartbeat import decode_heartbeats
-from pulsegrid.operators.messages import (drop_null_keys, encode_json, encode_record,
-                                          parse_payload, unwrap_envelope)
+from pulsegrid.operators.messages import drop_null_keys, encode_json, parse_payload, unwrap_envelope
 from pulsegrid.schemas import INDICATOR_LAKE_FIELDS, READING_FIELDS, schema_of, struct
 from pulsegrid.session import job_dir
 from pulsegrid.sinks.lake import append_table, land_stream, read_lake
 from pulsegrid.sinks.serving import retention_start
-from pulsegrid.sinks.topics import publish
+from pulsegrid.sinks.topics import publish_new
 from pulsegrid.sources.tables import table_path
 from pulsegrid.sources.topics import read_topic, stream_topic
 from pulsegrid.plans.reference_sql import (INTEGER_JSON, DUCK_TYPES, json_field_sql,
@@ -91,7 +90,7 @@ def heartbeat_fan_out(spark: SparkSession, root: str, run_id: str | None = None)
     routed = fan_out(records.select("partition", "offset", "key",
                                     utf8_text(F.col("value")).alias("value")),
                      [("NOTIFICATION", None), ("EMAIL", None)])
-    publish(routed.select("key", "value", "topic"), f"{job_dir(spark, 'heartbeat_fan_out', run_id)}/topics")
+    publish_new(routed.select("key", "value", "topic"), f"{job_dir(spark, 'heartbeat_fan_out', run_id)}/topics")
     return routed.select("partition", "offset", "topic", "value")
 
 
@@ -164,8 +163,8 @@ def patient_summary_job(spark: SparkSession, root: str, run_id: str | None = Non
     and minima of vitals, published as JSON keyed by id to ``aggregated_data``."""
     summary = reports.patient_summary(flatten_readings(
         topic_records(spark, root, "national-health-indicators")))
-    publish(encode_json(summary, F.col("id"), ["*"]),
-            f"{job_dir(spark, 'patient_summary_job', run_id)}/topics", "aggregated_data")
+    publish_new(encode_json(summary, F.col("id"), ["*"]),
+                f"{job_dir(spark, 'patient_summary_job', run_id)}/topics", "aggregated_data")
     return summary
 
 
@@ -204,11 +203,6 @@ def serving_slice_count(spark: SparkSession, root: str, as_of: str = SERVING_AS_
     return reports.slice_count(rows, ["event_date", "nome"])
 
 
-def encode_readings(df: DataFrame) -> DataFrame:
-    """Readings as patient-data messages keyed by id."""
-    return encode_record(df.select(*[n for n, _ in READING_FIELDS]), "id")
-
-
 # Reference SQL (DuckDB dialect) over a view ``topic_records``, stating what the
 # jobs above return. Timestamps come out as UTC wall-clock TIMESTAMP values.
 DECODE_PARSE_READINGS_SQL = f"""
@@ -262,9 +256,7 @@ WITH m AS ({messages_sql('trips')})
 SELECT partition, "offset",
        CASE WHEN json_type(v, '$.payload.id') = 'VARCHAR'
                  AND regexp_full_match(trim(v ->> '$.payload.id'), '[+-]?[0-9]+')
-            THEN TRY_CAST(trim(v ->> '$.payload.id') AS BIGINT)
-            WHEN json_type(v, '$.payload.id') IN {INTEGER_JSON}
-            THEN TRY_CAST(v ->> '$.payload.id' AS BIGINT) END AS id,
+            THEN TRY_CAST(trim(v ->> '$.payload.id') AS BIGINT) END AS id,
        CASE WHEN json_type(v, '$.payload.ori_city') = 'VARCHAR' THEN v ->> '$.payload.ori_city' END
          AS ori_city,
        CASE WHEN json_type(v, '$.payload.dest_city') = 'VARCHAR' THEN v ->> '$.payload.dest_city' END

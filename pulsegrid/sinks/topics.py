@@ -64,6 +64,21 @@ def publish(df: DataFrame, target: str, topic: str | None = None, batch_id: int
      .partitionBy("topic", "batch_id").parquet(target))
 
 
+def publish_new(df: DataFrame, target: str, topic: str | None = None) -> None:
+    """Publish those ``key``/``value`` rows of a batch job that its earlier runs have not
+    published to the same ``files`` topics, as a batch of their own. A row published once
+    and now there twice is published once more."""
+    msgs = _as_messages(df).drop("timestamp")
+    if topic is not None:
+        msgs = msgs.drop("topic").withColumn("topic", F.lit(topic))
+    fs, batches = fs_path(df.sparkSession, f"{target.rstrip('/')}/topic=*/batch_id=*")
+    done = [int(f.getPath().getName().removeprefix("batch_id=")) for f in fs.globStatus(batches) or []]
+    if done:
+        sent = df.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(target)
+        msgs = msgs.exceptAll(sent.select(*msgs.columns))
+    publish(msgs, target, None, max(done, default=-1) + 1)
+
+
 def topics_with_batch(spark: SparkSession, target: str, batch_id: int) -> list[str]:
     """Names of the ``files`` topics that hold a batch already."""
     fs, folder = fs_path(spark, f"{target.rstrip('/')}/topic=*/batch_id={batch_id}")

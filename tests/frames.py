@@ -8,6 +8,7 @@ from collections import Counter
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
 
 
 def duck(sql: str, root, tables: list[str]) -> pd.DataFrame:
@@ -69,6 +70,13 @@ def assert_same(spark_df, expected: pd.DataFrame, ordered: bool = False, digits:
         assert Counter(g) == Counter(e), _diff(g, e)
 
 
+def as_sent(readings):
+    """Readings as a topic gives them back: in whole seconds, and JSON has no NaN."""
+    numbers = [f.name for f in readings.schema.fields if f.dataType.typeName() == "double"]
+    return readings.withColumns({n: F.nanvl(n, F.lit(None)) for n in numbers} | {
+        "timestampstr": F.date_trunc("second", "timestampstr")})
+
+
 def _diff(g, e):
     cg, ce = Counter(g), Counter(e)
     extra = list((cg - ce).elements())[:5]

@@ -3,10 +3,12 @@
 import json
 from datetime import datetime
 
+from frames import as_sent
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.time import parse_wire_time, utc_date, utc_hour, utc_text
 from pulsegrid.operators.alerts import alert_messages, any_rule_fires, summary_line
+from pulsegrid.operators.heartbeat import decode_heartbeats
 from pulsegrid.operators.messages import (decode_averages, encode_averages, encode_record,
                                           parse_payload, unwrap_envelope)
 from pulsegrid.schemas import READING_FIELDS, READING_SCHEMA
@@ -44,7 +46,7 @@ def test_wrong_types_and_broken_json_give_nulls(spark):
 
 
 def test_reading_record_round_trip(spark, data_dir):
-    readings = spark.read.parquet(str(data_dir / "odd" / "readings.parquet"))
+    readings = as_sent(spark.read.parquet(str(data_dir / "odd" / "readings.parquet")))
     msgs = encode_record(readings, "id")
     back = msgs.select(F.from_json("value", READING_SCHEMA).alias("r")).select("r.*")
     assert back.exceptAll(readings).count() == 0 and readings.exceptAll(back).count() == 0
@@ -90,4 +92,21 @@ def test_envelope_ids_from_text(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string")
     got = [tuple(r) for r in unwrap_envelope(df, [("id", "bigint"), ("ori_city", "string"),
                                                  ("dest_city", "string")], keep=["i"]).orderBy("i").collect()]
-    assert got == [(0, 161, "A", "B"), (1, 7, "A", None), (2, None, None, None), (3, None, None, None)]
+    assert got == [(0, 161, "A", "B"), (1, None, "A", None), (2, None, None, None), (3, None, None, None)]
+
+
+def test_heartbeats_and_envelopes_are_strict(spark):
+    beats = ['{"id": 1, "name": ["a"], "bpm": "60"}', '{"id": 1} x', "{'id': 1}", '{"id": 1}{"id": 2}', "[]", None]
+    df = spark.createDataFrame([(v,) for v in beats], "value string")
+    assert [tuple(r) for r in decode_heartbeats(df).collect()] == [(1, "a", 60)] + [(None,) * 3] * 5
+    trips = ['{"payload": {"id": "12", "to": "x"}}', '{"payload": {"id": 12, "to": 5}}', '{"payload": {"id": "12"}} x',
+             '{"payload": 3}', "{", None]
+    df = spark.createDataFrame([(v,) for v in trips], "value string")
+    got = [tuple(r) for r in unwrap_envelope(df, [("id", "bigint"), ("to", "string")]).collect()]
+    assert got == [(12, "x")] + [(None, None)] * 5
+
+
+def test_records_hold_only_what_json_can(spark):
+    row = spark.sql("SELECT 7L AS id, double('NaN') AS a, double('-Infinity') AS b, 1.5D AS c, "
+                    "timestamp'2022-03-01 10:00:05.75Z' AS t, 2.5BD AS d")
+    assert encode_record(row).collect() == [("7", '{"id":7,"c":1.5,"t":"2022-03-01 10:00:05","d":2.5}')]

@@ -18,7 +18,7 @@ from pulsegrid.plans import files as Fi
 from pulsegrid.plans import serving as S
 from pulsegrid.schemas import FLIGHT_SCHEMA, INDICATOR_V25_FIELDS, READING_SCHEMA
 
-from frames import assert_same, duck
+from frames import as_sent, assert_same, duck
 
 SCALES = ["sf0.01", "odd"]
 
@@ -114,7 +114,7 @@ def test_json_ingest_round_trip(spark, data_dir, scale):
     back = msgs.select(F.from_json("value", READING_SCHEMA).alias("r"), "key").select("r.*", "key")
     keys_ok = back.where(~F.col("key").eqNullSafe(F.col("id").cast("string"))).count()
     assert keys_ok == 0
-    original = spark.read.parquet(str(root / "readings.parquet"))
+    original = as_sent(spark.read.parquet(str(root / "readings.parquet")))
     assert back.drop("key").exceptAll(original).count() == 0
     assert original.exceptAll(back.drop("key")).count() == 0
 

@@ -1,5 +1,6 @@
 """Tables stored as folders of part files, jobs run twice, and batches delivered twice."""
 
+import uuid
 from functools import partial
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.json import is_json_object
 from pulsegrid.operators.messages import parse_payload
 from pulsegrid.plans import alerting, files, serving, streams, topics
-from pulsegrid.session import work_root
+from pulsegrid.session import job_dir, work_root
 from pulsegrid.sinks.topics import publish, read_published, stream_published
 from pulsegrid.sources.tables import stream_table
 
@@ -98,3 +99,30 @@ def test_a_cluster_needs_a_shared_folder(spark):
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         work_root(Session())
+
+
+@pytest.mark.parametrize("job, table, topic, keys", [
+    (files.heartbeat_form_job, "form_posts", "INFERENCE", "post_id"),
+    (topics.heartbeat_fan_out, "topic_records", "EMAIL", "offset"),
+    (topics.patient_summary_job, "topic_records", "aggregated_data", "offset"),
+    (serving.avro_replay_job, "flights", "kafka3-flights-realtime", "flight_id")])
+def test_a_resumed_batch_job_publishes_what_is_new(spark, data_dir, tmp_path, job, table, topic, keys):
+    rows, run = spark.read.parquet(f"{data_dir}/sf0.001/{table}.parquet"), uuid.uuid4().hex
+    path = f"{tmp_path}/{table}.parquet"
+
+    def published():
+        job(spark, str(tmp_path), run_id=run)
+        target = f"{job_dir(spark, job.__name__, run)}/topics"
+        return sorted((bytes(r.key or b""), bytes(r.value or b"")) for r in read_published(spark, target, topic).collect())
+
+    rows.where(f"{keys} % 3 > 0").write.parquet(path)
+    first = published()
+    assert first and published() == first
+    rows.where(f"{keys} % 3 = 0").write.mode("append").parquet(path)
+    second = published()
+    assert len(second) > len(first) and published() == second
+    job(spark, str(tmp_path), run_id=(other := uuid.uuid4().hex))
+    fresh = read_published(spark, f"{job_dir(spark, job.__name__, other)}/topics", topic)
+    assert {(bytes(r.key or b""), bytes(r.value or b"")) for r in fresh.collect()} <= set(second)
+    if job is not topics.patient_summary_job:  # its changed summaries are published anew
+        assert fresh.count() == len(second)
