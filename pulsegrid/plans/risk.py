@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from pulsegrid.functions.health import age_band, bmi
 from pulsegrid.functions.time import utc_date
@@ -75,9 +76,11 @@ def fit_risk_model(spark: SparkSession, root: str, kind: str, seed: int = 7,
 
 
 def model_home(spark: SparkSession, root: str, kind: str) -> str:
-    """Where the latest model of ``kind`` trained on the cases under ``root``
-    is kept for the scoring jobs."""
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    """Where the latest model of ``kind`` for the cases now under ``root`` is kept for the
+    scoring jobs. Changed cases give another place, so that a new model is fitted."""
+    cases = read_table(spark, root, "risk_cases")
+    count, content = cases.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*cases.columns).cast("decimal(38,0)"))).first()
+    digest = hashlib.sha1(f"{root.rstrip('/')} {count} {content}".encode()).hexdigest()[:12]
     return f"{work_root(spark)}/models/{kind}/{digest}"
 
 
@@ -110,33 +113,50 @@ def train_hypertension_model(spark: SparkSession, root: str) -> DataFrame:
     return train_model_job(spark, root, "hypertension")
 
 
-def risk_job(spark: SparkSession, root: str, kind: str, run_id: str | None = None,
-             model_path: str | None = None, trigger: str | None = "availableNow") -> DataFrame:
-    """Score every named reading of the patient-data stream and publish
-    ``{label, score}`` keyed by name to the model's prediction topic.
-
-    Readings without a name are dropped before scoring. The stream scores the
-    backlog, then (with a processing-time ``trigger``) keeps running; its
-    checkpoint makes a restart score no message twice. ``model_path`` loads a
-    saved model; otherwise the model last trained on these cases is used, or
-    one is fitted first.
+def start_scoring(spark: SparkSession, root: str, kind: str, work: str, model_path: str | None = None,
+                  trigger: str = "availableNow") -> StreamingQuery:
+    """Score every named reading of the patient-data stream and publish ``{label, score}``
+    keyed by name to the model's prediction topic under ``work``.
+
+    Readings without a name are dropped before scoring. The checkpoint under ``work`` makes
+    a restart score no message twice. ``model_path`` loads a saved model; otherwise the
+    model last trained on these cases is used, or one is fitted first.
     """
     spec = MODELS[kind]
-    work = job_dir(spark, f"{kind}_risk_job", run_id)
     model = PipelineModel.load(model_path) if model_path else current_model(spark, root, kind)
     readings = drop_null_keys(parse_payload(patient_record_stream(spark, root), READING_FIELDS), "nome")
-    features = spec["build"](readings, keep=["nome"])
-    target = f"{work}/topics"
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(encode_prediction(score(model, batch, spec["features"], ["nome"])), target,
+        publish(encode_prediction(score(model, batch, spec["features"], ["nome"])), f"{work}/topics",
                 spec["topic"], batch_id)
 
-    run_stream(features, f"{work}/checkpoint", publish_batch, mode="append", trigger=trigger)
-    msgs = read_published(spark, target, spec["topic"])
-    parsed = parse_payload(msgs.withColumn("nome", F.col("key").cast("string")),
-                           [("label", "int"), ("score", "double")], keep=["nome"])
-    return parsed
+    return run_stream(spec["build"](readings, keep=["nome"]), f"{work}/checkpoint", publish_batch, mode="append",
+                      trigger=trigger)
+
+
+def keep_scoring(spark: SparkSession, root: str, kind: str, run_id: str, model_path: str | None = None,
+                 every: str = "10 seconds") -> StreamingQuery:
+    """Score the backlog once, then go on with new messages until the returned query is
+    stopped. The same ``run_id`` resumes where it stopped; see :func:`start_scoring`."""
+    work = job_dir(spark, f"{kind}_risk_job", run_id)
+    start_scoring(spark, root, kind, work, model_path)
+    return start_scoring(spark, root, kind, work, model_path, every)
+
+
+def published_scores(spark: SparkSession, work: str, kind: str) -> DataFrame:
+    """What a scoring run has published so far: nome, label and score."""
+    msgs = read_published(spark, f"{work}/topics", MODELS[kind]["topic"])
+    return parse_payload(msgs.withColumn("nome", F.col("key").cast("string")),
+                         [("label", "int"), ("score", "double")], keep=["nome"])
+
+
+def risk_job(spark: SparkSession, root: str, kind: str, run_id: str | None = None,
+             model_path: str | None = None) -> DataFrame:
+    """The risk of every named reading in the backlog of the patient-data stream. To go on
+    after it, use :func:`keep_scoring`."""
+    work = job_dir(spark, f"{kind}_risk_job", run_id)
+    start_scoring(spark, root, kind, work, model_path)
+    return published_scores(spark, work, kind)
 
 
 def diabetes_risk_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:

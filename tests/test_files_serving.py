@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pulsegrid.plans.alerting import patient_averages
 from pulsegrid.plans import files as Fi
 from pulsegrid.plans import serving as S
 from pulsegrid.schemas import FLIGHT_SCHEMA, INDICATOR_V25_FIELDS, READING_SCHEMA
@@ -111,6 +112,7 @@ def test_json_ingest_round_trip(spark, data_dir, scale):
     root = data_dir / scale
     msgs = Fi.json_file_ingest_job(spark, str(root))
     assert msgs.where(F.col("topic") != "patient-data").count() == 0
+    assert patient_averages(msgs).count() > 0  # the alert stream understands these messages
     back = msgs.select(F.from_json("value", READING_SCHEMA).alias("r"), "key").select("r.*", "key")
     keys_ok = back.where(~F.col("key").eqNullSafe(F.col("id").cast("string"))).count()
     assert keys_ok == 0

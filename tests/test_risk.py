@@ -1,5 +1,7 @@
 """Risk features, models and scoring."""
 
+import uuid
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pulsegrid.operators.scoring import score
 from pulsegrid.plans import risk as R
 from pulsegrid.plans.topics import topic_records
 from pulsegrid.schemas import READING_FIELDS
+from pulsegrid.session import job_dir
 
 from frames import assert_same, duck
 
@@ -169,3 +172,35 @@ def test_every_case_is_predicted_once_and_better_than_by_the_most_common_class(s
         own = [r for r in rows if r["model"] == kind]
         assert {a: sum(r["cases"] for r in own if r["actual"] == a) for a in actual} == actual
         assert sum(r["cases"] for r in own if r["actual"] == r["predicted"]) >= max(actual.values())
+
+
+def test_scoring_goes_on_after_the_backlog_and_after_a_restart(spark, data_dir, tmp_path):
+    named = spark.read.parquet(f"{data_dir}/sf0.001/topic_records.parquet").where("topic = 'patient-data'")
+    spark.read.parquet(f"{data_dir}/sf0.001/risk_cases.parquet").write.parquet(f"{tmp_path}/risk_cases.parquet")
+    path, run = f"{tmp_path}/topic_records.parquet", uuid.uuid4().hex
+    work = job_dir(spark, "diabetes_risk_job", run)
+
+    def kept(part):
+        return drop_null_keys(parse_payload(named.where(part), READING_FIELDS)).count()
+
+    parts = [f"offset % 3 = {i}" for i in range(3)]
+    named.where(parts[0]).write.parquet(path)
+    seen = 0
+    for following in parts[1:]:
+        query = R.keep_scoring(spark, str(tmp_path), "diabetes", run, every="1 second")
+        try:
+            named.where(following).write.mode("append").parquet(path)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        seen += kept(following)
+        assert R.published_scores(spark, work, "diabetes").count() == seen + kept(parts[0])
+
+
+def test_changed_cases_give_another_model(spark, data_dir, tmp_path):
+    cases = spark.read.parquet(f"{data_dir}/sf0.001/risk_cases.parquet")
+    cases.write.parquet(f"{tmp_path}/risk_cases.parquet")
+    before = R.model_home(spark, str(tmp_path), "diabetes")
+    assert before == R.model_home(spark, f"{tmp_path}/", "diabetes")
+    cases.limit(1).write.mode("append").parquet(f"{tmp_path}/risk_cases.parquet")
+    assert before != R.model_home(spark, str(tmp_path), "diabetes")
