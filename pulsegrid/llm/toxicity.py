@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pulsegrid.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-STRETCH = 128  # words tagged as one chain
+STRETCH = 128  # words tagged at once
+CONTEXT = 32   # words before and after them that are looked at too
 WEIGHTS = 1 << 20
 STARTS = (4, 5, 6)  # lengths of word beginnings that may tell toxic words
 
@@ -63,7 +64,7 @@ class Tagger:
         ahead, back = words.copy(), np.zeros_like(words)
         for t in range(1, len(words)):
             before = ahead[t - 1]
-            ahead[t] += np.logaddexp(before + tt, ct) - np.logaddexp(before + tc, cc)
+            ahead[t] += real[t - 1] * (np.logaddexp(before + tt, ct) - np.logaddexp(before + tc, cc))
         for t in range(len(words) - 2, -1, -1):
             after = words[t + 1] + back[t + 1]
             back[t] = real[t + 1] * (np.logaddexp(after + tt, tc) - np.logaddexp(after + ct, cc))
@@ -71,11 +72,17 @@ class Tagger:
 
     def probabilities(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The probability of each word to be toxic; ``sizes`` counts each text's words."""
-        at, real = stretches(sizes)
-        padded = np.zeros(real.shape)
-        padded[real] = scores
-        ahead, back = self.messages(padded, real)
-        return _sigmoid((ahead + back)[real])
+        # Longer texts are tagged in stretches that overlap, so that no word lacks its
+        # neighbours. What lies beyond the context hardly changes a word's odds.
+        text, real = stretches(sizes)
+        starts = np.cumsum(sizes) - sizes
+        row = np.arange(len(text)) - np.searchsorted(text, text)
+        place = row[:, None] * STRETCH + np.arange(-CONTEXT, STRETCH + CONTEXT)
+        seen = (place >= 0) & (place < sizes[text][:, None])
+        words = np.zeros(seen.shape)
+        words[seen] = scores[(starts[text][:, None] + place)[seen]]
+        ahead, back = self.messages(words, seen)
+        return _sigmoid((ahead + back)[:, CONTEXT:-CONTEXT][real])
 
     def score(self, probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Document scores from 0 to 1."""
@@ -115,6 +122,8 @@ def telling_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
         "word": [w for t in texts for w in t], "before": [b for t in texts for b in ["", *t[:-1]]],
         "toxic": np.repeat(toxic, [len(t) for t in texts])})
     found: set[str] = set()
+    if tokens.empty:
+        return found
     for n in (None, *STARTS):
         part = tokens
         if n:
@@ -199,33 +208,47 @@ def trained_tagger(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, c
     return train(rows["text"].tolist(), rows["toxic"].to_numpy(dtype=float))
 
 
+class _WordScores(dict):
+    """The score of each word, worked out once."""
+
+    def __init__(self, tagger: Tagger):
+        super().__init__()
+        self.tagger = tagger
+
+    def __missing__(self, word: str) -> float:
+        self[word] = score = self.tagger.word_score(word)
+        return score
+
+
+def _tagged(batches: Iterator[pa.RecordBatch], column: str,
+            tagger: Tagger) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray, np.ndarray]]:
+    """Runs of rows with their texts, the number of words of each, and the probability of
+    every word to be toxic."""
+    known = _WordScores(tagger)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            part = batch.slice(at, 200)
+            texts = [t or "" for t in part.column(column).to_pylist()]
+            words = [_words(t) for t in texts]
+            if len(known) > 500_000:
+                known.clear()
+            sizes = np.array([len(w) for w in words])
+            yield part, texts, sizes, tagger.probabilities(np.array([known[w] for t in words for w in t], float), sizes)
+
+
 def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """doc_id, toxicity ``score`` from 0 to 1 and the toxic ``spans`` (start and end in
     code points) of every row of ``docs`` (doc_id, text). A null text counts as empty;
     a text without words gets the score of one without toxic words."""
     model = docs.sparkSession.sparkContext.broadcast(tagger)
 
-    class Scores(dict):
-        def __missing__(self, word: str) -> float:
-            self[word] = score = model.value.word_score(word)
-            return score
-
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tagger, known = model.value, Scores()
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                words = [_words(t) for t in texts]
-                if len(known) > 500_000:
-                    known.clear()
-                sizes = np.array([len(w) for w in words])
-                found = tagger.probabilities(np.array([known[w] for t in words for w in t], float), sizes)
-                first = np.cumsum(sizes) - sizes
-                spans = [_spans(t, found[a:a + n] > 0.5) for t, a, n in zip(texts, first, sizes, strict=True)]
-                yield pa.record_batch([part.column(0), pa.array(tagger.score(found, sizes)),
-                                       pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                                      names=["doc_id", "score", "spans"])
+        for part, texts, sizes, found in _tagged(batches, "text", model.value):
+            first = np.cumsum(sizes) - sizes
+            spans = [_spans(t, found[a:a + n] > 0.5) for t, a, n in zip(texts, first, sizes, strict=True)]
+            yield pa.record_batch([part.column(0), pa.array(model.value.score(found, sizes)),
+                                   pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                                  names=["doc_id", "score", "spans"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         tag, "doc_id long, score double, spans array<struct<start: long, end: long>>")
@@ -257,10 +280,19 @@ def _learned(spark: SparkSession, root: str) -> Tagger:
 
 def drop_toxic(docs: DataFrame, root: str) -> DataFrame:
     """The rows of ``docs`` that a tagger trained on the labels under ``root`` scores
-    below 0.5, in full."""
-    scores = tag_documents(docs, _learned(docs.sparkSession, root))
-    toxic = scores.where("score >= 0.5").select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["toxic_id"]), "left_anti")
+    below 0.5, in full. Each row is judged by its own text, whatever its doc_id."""
+    return clean_rows(docs, _learned(docs.sparkSession, root))
+
+
+def clean_rows(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores below 0.5, with all their columns."""
+    model = docs.sparkSession.sparkContext.broadcast(tagger)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, sizes, found in _tagged(batches, "text", model.value):
+            yield part.filter(pa.array(model.value.score(found, sizes) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
