@@ -33,41 +33,54 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     summary table tbody td tfoot th thead tr ul""".split())
 # Elements that never hold text of an article.
 HIDDEN = frozenset("button select head object audio video canvas".split())
-# Elements that are seldom part of an article, and names in a class, id or role that say the same.
-ASIDE = frozenset("nav aside footer form dialog menu search".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar"
+# Elements that are never part of an article; forms may wrap a whole page.
+ASIDE = frozenset("nav aside footer dialog menu search".split())
+# Words in a class, id or role that say the same, such as "site-footer", and words that make
+# the name one of a layout instead, such as "with-sidebar".
+ASIDE_WORDS = re.compile(
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar"
     r"|complementary|footer|contentinfo|masthead|cookies?|consent|notice|popup|modal|newsletter|subscribe|share"
-    r"|sharing|social|related|recommended|comments?|disqus|replies|search|login|signup|pagination|pager)(?:$|\s)",
+    r"|sharing|social|related|recommended|comments?|disqus|replies|search|login|signup|pagination|pager)",
     re.IGNORECASE)
+LAYOUT_WORDS = frozenset("has with no without".split())
 DEEPEST = 500  # elements nested deeper become siblings, as in browsers
 ARTICLE = frozenset(("article", "main"))
+HEADS = ARTICLE | {"h1"}  # what an article has and a part beside it lacks
 # Elements that a new one of the same kind ends, up to the element that holds them.
 ENDED_BY_SAME = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",),
                  "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "depth", "children", "hidden", "aside", "plain", "chars", "tags", "link_chars",
+    __slots__ = ("tag", "parent", "depth", "children", "hidden", "aside", "plain", "heads", "chars", "tags", "link_chars",
                  "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool = False, aside: bool = False):
         self.tag, self.parent, self.hidden, self.aside = tag, parent, hidden, aside
         self.depth: int = parent.depth + 1 if parent else 0
         self.children: list[Element | str] = []
-        self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.plain = self.heads = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
+def _names_aside(names: str) -> bool:
+    """Whether one of several names has a word for a part beside the article."""
+    for name in names.lower().split():
+        words = re.split("[-_]+", name)
+        if any(map(ASIDE_WORDS.fullmatch, words)) and LAYOUT_WORDS.isdisjoint(words):
+            return True
+    return False
+
+
 def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in ASIDE:
+    if tag in ASIDE or tag == "form":
         return True
     if tag == "header":  # a page header, unless it heads the article
         while parent.parent and parent.tag not in ARTICLE:
             parent = parent.parent
         return parent.tag not in ARTICLE
     return tag != "body" and "=" in attributes and any(
-        ASIDE_NAMES.search("".join(m)) for m in NAMES.findall(attributes))
+        _names_aside("".join(m)) for m in NAMES.findall(attributes))
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
@@ -121,14 +134,17 @@ def parse(page: str) -> tuple[Element, list[Element]]:
 
 
 def without_asides(elements: list[Element]) -> list[Element]:
-    """``elements`` without those that by tag or name stand beside the article. One that
-    holds more than half of the page's unlinked text stays: its density decides."""
+    """``elements`` without those that by tag or name stand beside the article. A form, or
+    an element with such a name, may wrap the article after all. It stays if it holds more
+    than half of the page's unlinked text and the article's heading, if the page has one."""
     for x in reversed(elements):
+        x.heads = (x.tag in HEADS) + sum(c.heads for c in x.children if isinstance(c, Element))
         if x.tag != "a":
             x.plain = sum(len(c.strip()) if isinstance(c, str) else c.plain for c in x.children)
     kept = []
     for x in elements:
-        x.aside = x.parent is not None and (x.parent.aside or x.aside and 2 * x.plain <= elements[0].plain)
+        wraps = x.tag not in ASIDE and 2 * x.plain > elements[0].plain and (x.heads > 0 or not elements[0].heads)
+        x.aside = x.parent is not None and (x.parent.aside or x.aside and not wraps)
         if not x.aside:
             kept.append(x)
     for x in kept:

@@ -24,6 +24,18 @@ def test_no_name_hides_an_article():
         assert pages.main_text(page.format(f"<p>{text}</p>")) == text.strip()
 
 
+def test_parts_beside_an_article_go_however_long_they_are():
+    side = "<p>Plain words that do not belong to the story at all, and many of them.</p>" * 9
+    for part in ('<div class="cookie-notice">{}</div>', '<ol id=comment-list>{}</ol>', "<aside>{}</aside>"):
+        page = f"<div class=page><article><h1>Title</h1><p>A short story.</p>{part.format(side)}</article></div>"
+        assert pages.main_text(page) == "Title\n\nA short story."
+    for part in ('<div class="main sidebar-left">{}</div>', '<div class="site_footer">{}</div>', "<footer>{}</footer>"):
+        page = f"<div class=content><h1>Title</h1><p>A short story.</p></div>{part.format(side)}"
+        assert pages.main_text(page) == "Title\n\nA short story."
+    page = f'<body class="single comments-open"><div class="page-with-sidebar"><h1>Title</h1>{side}</div>'
+    assert pages.main_text(page).startswith("Title\n\nPlain words")
+
+
 def test_a_story_in_several_articles_stays_whole():
     parts = [f"Part {i} of a long story, told in plain words. " * i for i in (4, 5, 9)]
     page = "<nav><a href=x>Home</a></nav><div>" + "".join(
