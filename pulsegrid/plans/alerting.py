@@ -24,7 +24,7 @@ from pulsegrid.sinks.lake import read_batches
 from pulsegrid.sinks.topics import publish, read_published, stream_published
 from pulsegrid.sources.tables import table_path
 from pulsegrid.sources.topics import read_topic, stream_topic
-from pulsegrid.streaming.runner import cached_batches, run_stream
+from pulsegrid.streaming.runner import cached_batches, rocksdb_state, run_stream
 
 PATIENT_TOPIC = "patient-data"
 INDICATOR_TOPIC = "national-health-indicators"
@@ -220,7 +220,8 @@ def alert_episodes_job(spark: SparkSession, root: str, run_id: str | None = None
         publish(batch.select(F.col("nome").alias("key"), F.to_json(body).alias("value")), target,
                 "alert-episodes", batch_id)
 
-    run_stream(revised, f"{work}/checkpoint-episodes", publish_batch, mode="update")
+    with rocksdb_state(spark):
+        run_stream(revised, f"{work}/checkpoint-episodes", publish_batch, mode="update")
     fields = [("nome", "string"), ("episode_start", "timestamp"), ("episode_end", "timestamp"),
               ("windows", "bigint"), ("rules", "string")]
     sent = parse_payload(read_published(spark, target, "alert-episodes"), fields, keep=["batch_id"])

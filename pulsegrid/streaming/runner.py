@@ -9,7 +9,8 @@ into a replacement rather than a duplicate.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -74,6 +75,19 @@ def run_stream(df: DataFrame, checkpoint: str, sink: BatchSink | None = None,
     return query
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, whatever the session is set to:
+    state maps need it. A stream takes over the session's settings when it starts."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
 def memory_sink(df: DataFrame, name: str, checkpoint: str, mode: str = "update",
                 trigger: str | None = "availableNow") -> StreamingQuery:
     """Expose stream output as a SQL table named ``name`` (small results only:

@@ -37,8 +37,13 @@ def test_every_revision_leaves_the_right_episodes(seed):
 
 
 def test_episodes_match_the_reference(spark, data_dir):
+    # A session may keep stream state elsewhere by default, where state maps do not work.
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.unset(key)
     root = f"{data_dir}/sf0.01"
     assert_same(alerting.alert_episodes_job(spark, root), duck(alerting.ALERT_EPISODES_SQL, root, ["topic_records"]))
+    spark.conf.set(key, before)
 
 
 def test_shuffled_messages_in_many_batches_and_a_restart(spark, data_dir, tmp_path):
