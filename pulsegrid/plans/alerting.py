@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pulsegrid.operators.alerts import (alert_filter, alert_messages, any_rule_fires,
                                         average_summary, email_route, fan_out)
 from pulsegrid.operators.episodes import track_episodes
-from pulsegrid.operators.messages import decode_averages, encode_averages, parse_payload
+from pulsegrid.operators.messages import decode_averages, encode_averages, encode_record, parse_payload
+from pulsegrid.operators.silence import standing_silences, track_silences
 from pulsegrid.operators.vitals import (as_message_averages, global_window_avg, project_vitals,
                                         vitals_window_avg)
 from pulsegrid.functions.time import utc_text
@@ -229,6 +230,31 @@ def alert_episodes_job(spark: SparkSession, root: str, run_id: str | None = None
         "rules", F.split("rules", ","))
 
 
+def device_silence_job(spark: SparkSession, root: str, run_id: str | None = None, limit: int = 600,
+                       source_options: dict[str, str] | None = None) -> DataFrame:
+    """Stretches of more than ``limit`` seconds without a reading from a patient's device.
+    Alerts fire only on data that arrive, so a dead sensor looks like a healthy patient.
+
+    A silence that still lasts has no ``silent_until``. Late readings split, end or withdraw
+    silences; every revision goes to the topic ``device-silences``. A run that is resumed
+    must keep its ``limit``.
+    """
+    work = job_dir(spark, "device_silence_job", run_id)
+    target = f"{work}/topics"
+    events = parse_payload(patient_record_stream(spark, root, options=source_options),
+                           [("id", "bigint"), ("timestampstr", "timestamp")])
+    revised = track_silences(events.withColumnRenamed("timestampstr", "eventTime"), limit)
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        publish(encode_record(batch), target, "device-silences", batch_id)
+
+    with rocksdb_state(spark):
+        run_stream(revised, f"{work}/checkpoint", publish_batch, mode="update")
+    fields = [("id", "bigint"), ("silent_from", "timestamp"), ("silent_until", "timestamp"), ("stands", "boolean")]
+    sent = parse_payload(read_published(spark, target, "device-silences"), fields, keep=["batch_id"])
+    return standing_silences(newest_versions(sent, ["id", "silent_from"]), limit)
+
+
 def global_vitals_alert_job(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Mean temperature and heart rate over all patients per 5-minute window of
     indicator messages; every window goes to ``EMAIL`` and, when heart rate is
@@ -309,6 +335,16 @@ SELECT nome, min(eventTime) AS episode_start, max(eventTime) + INTERVAL 5 MINUTE
 FROM runs GROUP BY nome, run
 """
 
+DEVICE_SILENCE_SQL = f"""
+WITH m AS ({messages_sql('patient-data')}),
+r AS (SELECT DISTINCT {json_field_sql('id', 'bigint')} AS id, {json_field_sql('timestampstr', 'timestamp')} AS t FROM m),
+gaps AS (
+  SELECT id, t AS silent_from, lead(t) OVER (PARTITION BY id ORDER BY t) AS silent_until, max(t) OVER () AS clock
+  FROM r WHERE id IS NOT NULL AND t IS NOT NULL)
+SELECT id, silent_from, silent_until FROM gaps
+WHERE coalesce(silent_until, clock) - silent_from > INTERVAL 10 MINUTE
+"""
+
 GLOBAL_VITALS_ALERT_SQL = f"""
 WITH m AS ({messages_sql('national-health-indicators')}),
 r AS (SELECT {json_field_sql('temperatura', 'double')} AS temperatura, {json_field_sql('bpm', 'double')} AS bpm,

@@ -1,7 +1,8 @@
 """Data quality: how late messages arrive relative to their event time (to
 choose watermark delays), how many are re-sent, which patients' devices report
 pressure in mmHg-like rather than cmHg-like units, which indicator files were
-delivered twice, and how readings agree with the patient register."""
+delivered twice, how readings agree with the patient register, and which fields
+and types messages hold."""
 
 from __future__ import annotations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.health import clean
 from pulsegrid.functions.json import parse_object, string_of_variant
 from pulsegrid.functions.time import parse_wire_time
+from pulsegrid.operators.shapes import message_shapes
 from pulsegrid.schemas import struct
 from pulsegrid.sources.tables import read_table, table_path
 from pulsegrid.sources.topics import read_topic
@@ -42,6 +44,13 @@ def message_lateness_report(spark: SparkSession, root: str, accuracy: int = 10_0
           for name, seconds in DELAYS.items()])
 
 
+def topic_schema_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields and types the messages of each topic really hold, at any depth, how many
+    messages have them, and since when until when. A producer that drops a field or changes
+    its type otherwise causes nulls that nobody notices."""
+    return message_shapes(read_topic(spark, table_path(root, "topic_records")))
+
+
 def resent_messages(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: messages, distinct (key, value) contents, and copies re-sent
     under a new offset.
