@@ -9,20 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsegrid.functions.json import is_json_object, parse_object, string_of_variant, utf8_text
 from pulsegrid.functions.time import lake_time_columns, parse_wire_time, utc_date
 from pulsegrid.operators import reports
 from pulsegrid.operators.alerts import fan_out
+from pulsegrid.operators.cleaning import first_copies, mended_readings
 from pulsegrid.operators.heartbeat import decode_heartbeats
 from pulsegrid.operators.messages import drop_null_keys, encode_json, parse_payload, unwrap_envelope
-from pulsegrid.schemas import INDICATOR_LAKE_FIELDS, READING_FIELDS, schema_of, struct
+from pulsegrid.schemas import INDICATOR_LAKE_FIELDS, READING_COLUMNS, READING_FIELDS, schema_of, struct
 from pulsegrid.session import job_dir
-from pulsegrid.sinks.lake import append_table, land_stream, read_lake
+from pulsegrid.sinks.lake import append_table, land_stream, read_batches, read_lake
 from pulsegrid.sinks.serving import retention_start
 from pulsegrid.sinks.topics import publish_new
-from pulsegrid.sources.tables import table_path
+from pulsegrid.sources.tables import read_table, table_path
 from pulsegrid.sources.topics import read_topic, stream_topic
+from pulsegrid.streaming.runner import cached_batches, run_stream
 from pulsegrid.plans.reference_sql import (INTEGER_JSON, DUCK_TYPES, json_field_sql,
                                            messages_sql)
 
@@ -77,6 +80,34 @@ def reading_parse_rejects(spark: SparkSession, root: str, run_id: str | None = N
     return spark.read.parquet(path).select("partition", "offset", "reason")
 
 
+CLEAN_READING_SCHEMA = schema_of([("partition", "int"), ("offset", "bigint"), *READING_FIELDS,
+                                  ("mended", T.ArrayType(T.StringType()))])
+
+
+def clean_readings_job(spark: SparkSession, root: str, run_id: str | None = None,
+                       source_options: dict[str, str] | None = None) -> DataFrame:
+    """The patient-data topic as one clean table: each reading once, with faulty fields
+    mended from the rest of the message and the patient register.
+
+    Unusable messages go to a quarantine table beside it, with the reason. Both tables are
+    written once per micro-batch; a copy that comes later, or a restart, adds nothing.
+    """
+    work = job_dir(spark, "clean_readings_job", run_id)
+    people = read_table(spark, root, "population", ["id", "first_name", "last_name"])
+    records = stream_topic(spark, root, "patient-data", glob=f"{RECORDS_TABLE}.parquet", options=source_options)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        readings = mended_readings(batch, people).persist()
+        usable = readings.where("reason IS NULL").select(*CLEAN_READING_SCHEMA.names)
+        usable.write.mode("overwrite").parquet(f"{work}/readings/batch={batch_id}")
+        rejected = readings.where("reason IS NOT NULL").select("partition", "offset", "reason", "key", "value")
+        rejected.write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
+        readings.unpersist()
+
+    run_stream(first_copies(records), f"{work}/checkpoint", cached_batches(land))
+    return read_batches(spark, f"{work}/readings", CLEAN_READING_SCHEMA)
+
+
 # Heartbeats ------------------------------------------------------------------
 
 def heartbeat_decode(spark: SparkSession, root: str) -> DataFrame:
