@@ -2,13 +2,16 @@
 
 SimHash: every pair of neighbouring words votes with its hash, bit by bit, for or
 against each bit of the fingerprint; longer words, which are rarer, weigh more.
-Like documents get like fingerprints. For search the bits are cut into one block
-more than the radius, so two fingerprints within it agree on at least one block:
-each block gets a table keyed by its bits, and only rows that meet are compared.
+Like documents get like fingerprints. For search the bits are cut into more blocks
+than the radius, so two fingerprints within it agree on some of them: each choice of
+blocks gets a table keyed by their bits, and only rows that meet are compared.
 """
 
 from __future__ import annotations
 
+from itertools import combinations, pairwise
+from math import log2
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,26 +68,44 @@ def as_text(fingerprint: Column) -> Column:
     return F.lower(F.concat(*[F.lpad(F.hex(fingerprint[h]), 16, "0") for h in range(HALVES)]))
 
 
-def _block_tables(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """``fingerprints`` once for each block, with the block's number and bits."""
-    size = BITS // (radius + 1)
-    if 64 % size or radius < 1:
-        raise ValueError("radius + 1 must cut 64 bits into whole blocks: 1, 3, 7, 15")
-    blocks = [F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(
-        F.shiftleft(F.col("fingerprint")[i * size // 64], 64 - size - i * size % 64), 64 - size).alias("bits"))
-        for i in range(BITS // size)]
-    return fingerprints.select("*", F.inline(F.array(*blocks)))
+def block_masks(radius: int, rows: int) -> list[int]:
+    """The bits of each block table's key, as a number with those bits set.
+
+    The bits are cut into blocks, and a table's key joins one or more of them. However the
+    differing bits fall, fingerprints within the radius agree on the key of some table. Keys
+    get longer, and tables more, with the number of ``rows``, so that by chance about a
+    thousand fingerprints share a key at most, up to 2**48 rows at a radius of 7.
+    """
+    agree = 1
+    while BITS * agree // (radius + agree) < log2(max(rows, 2)) - 10 and agree < 3:
+        agree += 1
+    edges = [BITS * i // (radius + agree) for i in range(radius + agree + 1)]
+    blocks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
+    return [sum(chosen) for chosen in combinations(blocks, agree)]
+
+
+def _block_tables(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
+    """``fingerprints`` once for each table, with the table's number and key."""
+    def kept(mask: int, half: int) -> Column:
+        bits = (mask >> 64 * half) % 2**64
+        return F.col("fingerprint")[half].bitwiseAND(F.lit(bits - 2**64 if bits >= 2**63 else bits).cast("long"))
+
+    keys = [F.struct(F.lit(i).alias("block"), *[kept(mask, h).alias(f"bits{h}") for h in range(HALVES)])
+            for i, mask in enumerate(masks)]
+    return fingerprints.select("*", F.inline(F.array(*keys)))
 
 
 def within_radius(queries: DataFrame, documents: DataFrame, radius: int = 7) -> DataFrame:
     """For every distinct ``fingerprint`` of ``queries``: ``n_near``, the number of rows
     of ``documents`` whose fingerprint differs in at most ``radius`` bits.
 
-    Equal fingerprints are compared once, whatever their number.
+    Equal fingerprints are compared once, whatever their number. ``documents`` is read
+    twice, first to count its rows.
     """
-    asked = _block_tables(queries.select("fingerprint").distinct(), radius).withColumnRenamed("fingerprint", "query")
-    found = _block_tables(documents.groupBy("fingerprint").count(), radius)
-    met = (asked.join(found, ["block", "bits"])
+    masks = block_masks(radius, documents.count())
+    asked = _block_tables(queries.select("fingerprint").distinct(), masks).withColumnRenamed("fingerprint", "query")
+    found = _block_tables(documents.groupBy("fingerprint").count(), masks)
+    met = (asked.join(found, ["block", *[f"bits{h}" for h in range(HALVES)]])
            .where(bits_apart(F.col("query"), F.col("fingerprint")) <= radius)
            .select("query", "fingerprint", "count").distinct())
     return met.groupBy(F.col("query").alias("fingerprint")).agg(F.sum("count").alias("n_near"))

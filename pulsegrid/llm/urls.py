@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.llm.storage import stored
 from pulsegrid.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -77,19 +78,14 @@ def lexical_features(urls: DataFrame) -> DataFrame:
     })
 
 
-def with_suffix_statistics(urls: DataFrame, max_suffixes: int = 1000) -> DataFrame:
+def with_suffix_statistics(urls: DataFrame) -> DataFrame:
     """``urls`` with the share of all URLs under the same host suffix and the share of
-    blocked ones among those that a rule decides. Suffixes beyond the
-    ``max_suffixes`` most frequent get the values of an unseen suffix."""
-    total = F.sum("n").over(Window.partitionBy())  # over the few rows of ``stats``
-    stats = (urls.groupBy("suffix")
-             .agg(F.count(F.lit(1)).alias("n"), F.count("rule_verdict").alias("decided"),
-                  F.count_if(F.col("rule_verdict") == "block").alias("blocked"))
-             .orderBy(F.desc("n"), "suffix").limit(max_suffixes)
-             .select("suffix", (F.col("n") / total).alias("suffix_share"),
-                     ((F.col("blocked") + 1) / (F.col("decided") + 2)).alias("suffix_blocked")))
-    return (urls.join(F.broadcast(stats), "suffix", "left")  # max_suffixes rows at most
-            .fillna({"suffix_share": 0.0, "suffix_blocked": 0.5}))
+    blocked ones among those that a rule decides, for every suffix there is."""
+    stats = stored(urls.groupBy("suffix").agg(
+        F.count(F.lit(1)).alias("n"), F.count("rule_verdict").alias("decided"),
+        F.count_if(F.col("rule_verdict") == "block").alias("blocked")), "url-suffixes")
+    return urls.join(stats.select("suffix", (F.col("n") / stats.agg(F.sum("n")).scalar()).alias("suffix_share"),
+                                  ((F.col("blocked") + 1) / (F.col("decided") + 2)).alias("suffix_blocked")), "suffix")
 
 
 def judge_urls(urls: DataFrame, rules: list[tuple[str, str, str]] = RULES, training_rows: int = 20_000) -> DataFrame:

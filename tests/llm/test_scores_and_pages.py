@@ -1,4 +1,7 @@
+import random
+
 import numpy as np
+import pytest
 from corpora import documents, odd_texts, prose
 from pyspark.sql import functions as F
 
@@ -76,7 +79,34 @@ def test_urls_follow_the_longest_rule_and_others_get_a_verdict(spark):
     assert urls.judge_urls(table.limit(0)).count() == 0
 
 
-def test_fingerprints_and_search_match_brute_force(spark):
+def test_every_host_suffix_has_statistics(spark):
+    hosts = [f"h.s{i % 1500}" for i in range(3001)] + [""]
+    table = spark.createDataFrame([(None, h, "/", "block" if i % 2 else None) for i, h in enumerate(hosts)],
+                                  "url string, host string, path string, rule_verdict string")
+    got = urls.with_suffix_statistics(urls.lexical_features(table)).collect()
+    assert len(got) == len(hosts)
+    for r in got:
+        same = [i for i, h in enumerate(hosts) if h.removeprefix("h.") == r["suffix"]]
+        blocked = sum(i % 2 for i in same)
+        assert abs(r["suffix_share"] - len(same) / len(hosts)) < 1e-12
+        assert abs(r["suffix_blocked"] - (blocked + 1) / (blocked + 2)) < 1e-12
+
+
+def test_fingerprints_within_the_radius_share_a_key():
+    rng = random.Random(1)
+    for rows, tables in ((10, 8), (10**8, 36), (10**12, 120)):
+        masks = similar.block_masks(7, rows)
+        assert len(masks) == tables
+        for _ in range(300):
+            apart = sum(1 << bit for bit in rng.sample(range(128), 7))
+            assert any(apart & mask == 0 for mask in masks)
+
+
+@pytest.mark.parametrize("rows", [None, 10**9])
+def test_fingerprints_and_search_match_brute_force(spark, monkeypatch, rows):
+    if rows:  # keys as long as for so many documents
+        masks = similar.block_masks(7, rows)
+        monkeypatch.setattr(similar, "block_masks", lambda *_: masks)
     texts = [prose(i % 10, 300) + f" {i % 30}" for i in range(60)] + odd_texts()
     marks = similar.with_fingerprints(documents(spark, texts, extra=True), ["doc_id"]).cache()
     rows = {r["doc_id"]: tuple(r["fingerprint"]) for r in marks.collect()}
