@@ -1,10 +1,14 @@
+import random
 from collections import Counter
 from math import log2
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
 from corpora import documents, odd_texts, prose
 
 from pulsegrid.llm import lmscore
+from pulsegrid.llm.storage import stored
 
 
 def expected_scores(texts, good):
@@ -60,3 +64,22 @@ def test_repeated_rows_empty_tables_and_no_target(spark):
     assert len(rows) == 9 and sorted(r["n_words"] for r in rows) == [0, 0, 0, 3, 3, 3, 4, 4, 4]
     assert {r["score"] for r in lmscore.score_documents(docs, docs.limit(0)).collect()} == {0.0}
     assert lmscore.score_documents(docs.limit(0), docs).count() == 0
+
+
+def test_many_groups_of_pairs_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(lmscore, "BUCKET_WORDS", 500)
+    texts = [prose(i, 300) + f" rare{i // 2} rare{i // 3}" for i in range(40)]
+    docs = documents(spark, texts)
+    got = {r["doc_id"]: r["score"] for r in lmscore.score_documents(docs, docs.where("doc_id < 15"), share=200).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(expected_scores(texts, range(15)), abs=1e-9)
+
+
+def test_kept_tables_are_not_much_larger_than_the_texts(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(lmscore, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    rng = random.Random(1)
+    texts = [" ".join(f"word{rng.randrange(5000)}" for _ in range(2000)) for _ in range(100)]  # hardly a pair repeats
+    docs = documents(spark, texts)
+    assert lmscore.score_documents(docs, docs.where("doc_id < 50")).count() == len(texts)
+    files = [Path(unquote(urlparse(f).path)) for df in kept for f in df.inputFiles()]
+    assert files and sum(f.stat().st_size for f in files) < 1.5 * sum(map(len, texts))
