@@ -252,7 +252,8 @@ def pair_sums(found: DataFrame, models: Models) -> DataFrame:
         cells, cell = np.unique((source.astype(np.int64) << 16 | row)[order], return_inverse=True)
         starts = _starts(cells >> 16)
         sums = _table(SUMS, len(starts), portion=table["portion"].take(pa.array(cells[starts] >> 16)).combine_chunks(),
-                      row=_lists((cells & 0xFFFF).astype(np.int16), starts), bits=_lists(np.bincount(cell, bits), starts))
+                      row=_lists((cells & 0xFFFF).astype(np.int16), starts),
+                      bits=_lists(np.bincount(cell, bits), starts))
         return pa.concat_tables([own, pa.Table.from_batches([sums])])
 
     return found.groupBy("bucket").applyInArrow(add, SUMS_TYPE)
@@ -264,7 +265,8 @@ def document_sums(sums: DataFrame) -> DataFrame:
         own, others = (table.filter(f(table["doc_id"])) for f in (pc.is_valid, pc.is_null))
         ids, bits = pc.list_flatten(own["doc_id"]), pc.list_flatten(own["bits"]).to_numpy()
         rows, more = (pc.list_flatten(others[name]).to_numpy() for name in ("row", "bits"))
-        return pa.table({"doc_id": ids, "mark": pc.list_flatten(own["mark"]), "n_words": pc.list_flatten(own["n_words"]),
+        return pa.table({"doc_id": ids, "mark": pc.list_flatten(own["mark"]),
+                         "n_words": pc.list_flatten(own["n_words"]),
                          "bits": bits + np.bincount(rows, more, len(ids))})
 
     return sums.groupBy("portion").applyInArrow(add, "doc_id long, mark long, n_words int, bits double")
