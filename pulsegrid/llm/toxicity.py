op8_toxicity: score each different word once per run of documents

Symptom: op8_toxicity spent nearly all its CPU time in Python, handling every occurrence of every word as a string of its own.
Evidence: over 0.51 GB, Python took 370 of 388 task seconds a GB, all in the tagging stage; a profile named splitting and lowercasing words, a lookup for each occurrence, small numpy sums for new words, and logarithms at each step along a text.
Fix: Arrow splits the texts and stores each different word once, so that Python looks up only those; new words are summed without numpy, and neighbours are weighed as odds, which need no logarithm. Words, scores and spans stay the same, scores up to rounding.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 493 -> 378 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3512 -> 2311 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 75 -> 54 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 271 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -17,12 +17,14 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
+BETWEEN_WORDS = r"[^\p{L}\p{Nl}\p{No}]+"  # the same characters make up words, in Arrow's notation
 STRETCH = 128  # words tagged at once
 CONTEXT = 32   # words before and after them that are looked at too
 WEIGHTS = 1 << 20
@@ -54,20 +56,21 @@ class Tagger:
     common: frozenset[str] = frozenset()
 
     def word_score(self, word: str) -> float:
-        return float(self.weights[_features(word, self.common)].sum())
+        return float(sum(self.weights[f] for f in _features(word, self.common)))
 
     def messages(self, words: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Forward and backward log-odds for stretches of word scores, one a row;
-        ``real`` marks the places that hold a word."""
-        cc, ct, tc, tt = self.moves
-        words, real = np.ascontiguousarray(words.T), np.ascontiguousarray(real.T)
-        ahead, back = words.copy(), np.zeros_like(words)
+        """Forward and backward odds for stretches of word scores, one a row; ``real``
+        marks the places that hold a word."""
+        # Odds need no logarithm at each step, and cannot overflow: training bounds all weights.
+        cc, ct, tc, tt = np.exp(self.moves)
+        words, real = np.exp(np.ascontiguousarray(words.T)), np.ascontiguousarray(real.T)
+        ahead, back = words.copy(), np.ones_like(words)
         for t in range(1, len(words)):
             before = ahead[t - 1]
-            ahead[t] += real[t - 1] * (np.logaddexp(before + tt, ct) - np.logaddexp(before + tc, cc))
+            ahead[t] *= np.where(real[t - 1], (before * tt + ct) / (before * tc + cc), 1)
         for t in range(len(words) - 2, -1, -1):
-            after = words[t + 1] + back[t + 1]
-            back[t] = real[t + 1] * (np.logaddexp(after + tt, tc) - np.logaddexp(after + ct, cc))
+            after = words[t + 1] * back[t + 1]
+            back[t] = np.where(real[t + 1], (after * tt + tc) / (after * ct + cc), 1)
         return ahead.T, back.T
 
     def probabilities(self, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -82,7 +85,8 @@ class Tagger:
         words = np.zeros(seen.shape)
         words[seen] = scores[(starts[text][:, None] + place)[seen]]
         ahead, back = self.messages(words, seen)
-        return _sigmoid((ahead + back)[:, CONTEXT:-CONTEXT][real])
+        odds = (ahead * back)[:, CONTEXT:-CONTEXT][real]
+        return odds / (1 + odds)
 
     def score(self, probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Document scores from 0 to 1."""
@@ -172,7 +176,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 30) -> Tagger:
     for _ in range(rounds):  # AdaGrad on the likelihood of the marked tokens
         scores = np.bincount(owner, tagger.weights[flat], len(number))
         padded[real] = scores[ids]
-        ahead, back = tagger.messages(padded, real)
+        ahead, back = map(np.log, tagger.messages(padded, real))
         error = np.bincount(ids, wanted - _sigmoid((ahead + back)[real]), len(number))
         slope = np.bincount(flat, error[owner], WEIGHTS) - 0.01 * tagger.weights
         squares += slope ** 2
@@ -209,31 +213,39 @@ def trained_tagger(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, c
 
 
 class _WordScores(dict):
-    """The score of each word, worked out once."""
+    """The score of each word in each spelling, worked out once."""
 
     def __init__(self, tagger: Tagger):
         super().__init__()
         self.tagger = tagger
 
     def __missing__(self, word: str) -> float:
-        self[word] = score = self.tagger.word_score(word)
+        self[word] = score = self.tagger.word_score(word.lower())
         return score
 
 
+def _word_places(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in a row, each different one stored once, and how many each
+    text has."""
+    parts = pc.split_pattern_regex(texts, BETWEEN_WORDS)
+    words, text = parts.flatten(), pc.list_parent_indices(parts)
+    real = pc.not_equal(words, "")  # a text that starts or ends with another character has an empty part there
+    return words.filter(real).dictionary_encode(), np.bincount(text.filter(real), minlength=len(texts))
+
+
 def _tagged(batches: Iterator[pa.RecordBatch], column: str,
-            tagger: Tagger) -> Iterator[tuple[pa.RecordBatch, list[str], np.ndarray, np.ndarray]]:
-    """Runs of rows with their texts, the number of words of each, and the probability of
-    every word to be toxic."""
+            tagger: Tagger) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Runs of rows with the number of words of each, and the probability of every word to
+    be toxic."""
     known = _WordScores(tagger)
     for batch in batches:
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
-            texts = [t or "" for t in part.column(column).to_pylist()]
-            words = [_words(t) for t in texts]
+            words, sizes = _word_places(part.column(column))
             if len(known) > 500_000:
                 known.clear()
-            sizes = np.array([len(w) for w in words])
-            yield part, texts, sizes, tagger.probabilities(np.array([known[w] for t in words for w in t], float), sizes)
+            scores = np.array([known[w] for w in words.dictionary.to_numpy(zero_copy_only=False)], float)
+            yield part, sizes, tagger.probabilities(scores[words.indices], sizes)
 
 
 def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -243,9 +255,9 @@ def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts, sizes, found in _tagged(batches, "text", model.value):
-            first = np.cumsum(sizes) - sizes
-            spans = [_spans(t, found[a:a + n] > 0.5) for t, a, n in zip(texts, first, sizes, strict=True)]
+        for part, sizes, found in _tagged(batches, "text", model.value):
+            toxic = np.split(found > 0.5, np.cumsum(sizes)[:-1])
+            spans = [_spans(t.as_py(), hits) if hits.any() else [] for t, hits in zip(part.column("text"), toxic, strict=True)]
             yield pa.record_batch([part.column(0), pa.array(model.value.score(found, sizes)),
                                    pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
                                   names=["doc_id", "score", "spans"])
@@ -257,14 +269,13 @@ def tag_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     """Where runs of toxic words begin and end."""
     spans: list[dict[str, int]] = []
-    if toxic.any():
-        inside = False
-        for word, hit in zip(WORD.finditer(text), toxic, strict=False):
-            if hit and inside:
-                spans[-1]["end"] = word.end()
-            elif hit:
-                spans.append({"start": word.start(), "end": word.end()})
-            inside = hit
+    inside = False
+    for word, hit in zip(WORD.finditer(text), toxic, strict=False):
+        if hit and inside:
+            spans[-1]["end"] = word.end()
+        elif hit:
+            spans.append({"start": word.start(), "end": word.end()})
+        inside = hit
     return spans
 
 
@@ -289,7 +300,7 @@ def clean_rows(docs: DataFrame, tagger: Tagger) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, sizes, found in _tagged(batches, "text", model.value):
+        for part, sizes, found in _tagged(batches, "text", model.value):
             yield part.filter(pa.array(model.value.score(found, sizes) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)

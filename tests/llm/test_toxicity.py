@@ -1,6 +1,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpora import documents, odd_texts, prose
 
@@ -34,6 +35,21 @@ def test_long_texts_are_judged_as_one_chain(monkeypatch):
         monkeypatch.undo()
 
 
+def test_each_different_word_is_looked_up_once():
+    texts = ["no no NO, no!", None, "", " 1_2 ", "über-no\nстрашно", "no"] + [t for t in odd_texts() if t]
+    words, sizes = toxicity._word_places(pa.array(texts).slice(1))
+    expected = [toxicity.WORD.findall(t or "") for t in texts[1:]]
+    assert sizes.tolist() == [len(found) for found in expected]
+    assert words.to_pylist() == [w for found in expected for w in found]
+    assert len(words.dictionary) == len(set(words.to_pylist()))
+
+
+def test_words_have_the_same_characters_in_every_step():
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    _, sizes = toxicity._word_places(pa.array(characters))
+    assert sizes.tolist() == [len(toxicity.WORD.findall(c)) for c in characters]
+
+
 def labelled(spark, path, texts, toxic):
     docs = documents(spark, texts)
     docs.write.parquet(f"{path}/documents.parquet")
