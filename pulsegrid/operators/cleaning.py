@@ -56,7 +56,9 @@ def mended_readings(messages: DataFrame, people: DataFrame) -> DataFrame:
     mends = {name: F.coalesce(name, _number_in(string_of_variant(F.col("texts")[name]), kind))
              for name, kind in NUMBER_FIELDS}
     numbers = read.select(*place, "message", *[mends.get(name, F.col(name)).alias(name) for name in READING_COLUMNS],
-                          F.struct(*READING_COLUMNS).alias("sent"))
+                          # Complete messages need no mend: their fields are not kept twice.
+                          F.when(lacks | F.col("nome").isNull() | F.col("timestampstr").isNull(),
+                                 F.struct(*READING_COLUMNS)).alias("sent"))
 
     names = people.groupBy(F.col("id").alias("person")).agg(
         F.min(F.concat(F.trim("first_name"), F.lit(" "), F.trim("last_name"))).alias("known_as"))
@@ -64,9 +66,11 @@ def mended_readings(messages: DataFrame, people: DataFrame) -> DataFrame:
     whole = numbers.join(names, F.col("id") == F.col("person"), "left").withColumns({
         "nome": F.coalesce("nome", "known_as"),
         "timestampstr": F.coalesce("timestampstr", F.when(F.abs(epoch) <= LAST_SECOND, F.timestamp_seconds(epoch)))})
-    changed = [F.when(F.col(f"sent.{name}").isNull() & F.col(name).isNotNull(), F.lit(name)) for name in READING_COLUMNS]
+    changed = [F.when(F.col(f"sent.{name}").isNull() & F.col(name).isNotNull(), F.lit(name))
+               for name in sorted(READING_COLUMNS)]
+    mended = F.when(F.col("sent").isNotNull(), F.array_compact(F.array(*changed))).otherwise(
+        F.array().cast("array<string>"))
     reason = F.when(F.col("nome").isNull() | F.col("timestampstr").isNull(),
                     F.when(~is_json_object(F.col("message")), "not_json").when(F.col("nome").isNull(), "no_name")
                     .otherwise("no_event_time"))
-    return whole.select(*place, *READING_COLUMNS, F.array_sort(F.array_compact(F.array(*changed))).alias("mended"),
-                        reason.alias("reason"))
+    return whole.select(*place, *READING_COLUMNS, mended.alias("mended"), reason.alias("reason"))

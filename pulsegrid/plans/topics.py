@@ -96,15 +96,17 @@ def clean_readings_job(spark: SparkSession, root: str, run_id: str | None = None
     people = read_table(spark, root, "population", ["id", "first_name", "last_name"])
     records = stream_topic(spark, root, "patient-data", glob=f"{RECORDS_TABLE}.parquet", options=source_options)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        readings = mended_readings(batch, people).persist()
+    def land(readings: DataFrame, batch_id: int) -> None:
         usable = readings.where("reason IS NULL").select(*CLEAN_READING_SCHEMA.names)
         usable.write.mode("overwrite").parquet(f"{work}/readings/batch={batch_id}")
         rejected = readings.where("reason IS NOT NULL").select("partition", "offset", "reason", "key", "value")
         rejected.write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
-        readings.unpersist()
 
-    run_stream(first_copies(records), f"{work}/checkpoint", cached_batches(land))
+    def mend(batch: DataFrame, batch_id: int) -> None:
+        # Both tables come from the mended readings, so the messages need not be kept as well.
+        cached_batches(land)(mended_readings(batch, people), batch_id)
+
+    run_stream(first_copies(records), f"{work}/checkpoint", mend)
     return read_batches(spark, f"{work}/readings", CLEAN_READING_SCHEMA)
 
 

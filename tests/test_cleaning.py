@@ -126,3 +126,11 @@ def test_copies_in_later_batches_and_a_restart_add_nothing(spark, data_dir, tmp_
     records.withColumn("offset", records["offset"] + 10**6).coalesce(1).write.mode("append").parquet(path)
     for _ in range(2):
         assert found_rows(clean_readings_job(spark, str(tmp_path), run)) == first
+
+
+def test_each_batch_is_kept_once(spark, data_dir, monkeypatch):
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    clean_readings_job(spark, f"{data_dir}/sf0.001")
+    assert len(kept) == 1 and "mended" in kept[0]
