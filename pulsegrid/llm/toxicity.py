op8_toxicity: look for telling word beginnings in different words only

Symptom: op8_toxicity spent a fifth of its CPU time on 0.1 GB in the driver's Python, learning from the labelled texts.
Evidence: a profile of the training named the search for telling words: it cut every occurrence of every word to its beginning, three times, and dropped the repeats afterwards.
Fix: repeats are dropped first, so only different words are cut. The telling words found are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 493 -> 378 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3512 -> 2311 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 75 -> 54 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 271 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -128,11 +128,13 @@ def telling_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     found: set[str] = set()
     if tokens.empty:
         return found
+    tokens = tokens.drop_duplicates()
+    different = tokens[["word", "toxic"]].drop_duplicates()
     for n in (None, *STARTS):
         part = tokens
         if n:
-            part = tokens.assign(word=tokens["word"].str[:n] + "-", before=tokens["word"])[tokens["word"].str.len() > n]
-        part = part.drop_duplicates()
+            part = different[different["word"].str.len() > n]
+            part = part.assign(word=part["word"].str[:n] + "-")
         if part.empty:
             continue
         base = min(max(part["toxic"].mean(), 1e-6), 1 - 1e-6)

@@ -24,6 +24,16 @@ def test_marginals_match_enumeration():
         assert model.probabilities(scores, np.array([0, n, 0])) == pytest.approx(toxic / weight)
 
 
+def test_beginnings_are_told_from_different_words_only(monkeypatch):
+    # Made-up words, each repeated in its text.
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [[f"grumb{c}x" for c in letters] * 50, [f"{c}{c}plain" for c in letters] * 50]
+    assign, rows = toxicity.pd.DataFrame.assign, []
+    monkeypatch.setattr(toxicity.pd.DataFrame, "assign", lambda self, **new: rows.append(len(self)) or assign(self, **new))
+    assert toxicity.telling_words(texts, np.array([1.0, 0.0])) == {"grum-", "grumb-"}
+    assert rows == [52, 52, 52]
+
+
 def test_long_texts_are_judged_as_one_chain(monkeypatch):
     rng = np.random.default_rng(2)
     sizes = np.array([700, 1, 128, 0, 129, 300])
