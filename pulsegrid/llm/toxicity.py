op8_toxicity: score words that begin alike once

Symptom: op8_toxicity spends nearly all the CPU time of its tasks in Python, much of it on scoring words not seen before.
Evidence: over 20,000 documents a profile gave half of the tagging time to 827,000 new words. They had only 215,000 different beginnings of seven letters, and a word that is not common is scored by its first letters alone.
Fix: the score of a beginning is kept and shared by all words that have it. Words and beginnings are kept up to 250,000 each, instead of 500,000 words. All scores stay exactly the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 493 -> 378 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3512 -> 2311 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 75 -> 54 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 271 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -215,16 +215,32 @@ def trained_tagger(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1000, c
 
 
 class _WordScores(dict):
-    """The score of each word in each spelling, worked out once."""
+    """The score of each word in each spelling. Words that are not common count by their
+    first letters alone, so those that begin alike are worked out once."""
 
     def __init__(self, tagger: Tagger):
         super().__init__()
         self.tagger = tagger
+        self.beginnings: dict[str, float] = {}
 
     def __missing__(self, word: str) -> float:
-        self[word] = score = self.tagger.word_score(word.lower())
+        lower = word.lower()
+        if lower in self.tagger.common:
+            score = self.tagger.word_score(lower)
+        else:
+            beginning = lower[:STARTS[-1] + 1]  # one letter more tells whether the word goes on
+            score = self.beginnings.get(beginning)
+            if score is None:
+                self.beginnings[beginning] = score = self.tagger.word_score(lower)
+        self[word] = score
         return score
 
+    def forget(self, most: int) -> None:
+        """Start anew with words, or with beginnings, when more than ``most`` are known."""
+        for known in (self, self.beginnings):
+            if len(known) > most:
+                known.clear()
+
 
 def _word_places(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts in a row, each different one stored once, and how many each
@@ -244,9 +260,9 @@ def _tagged(batches: Iterator[pa.RecordBatch], column: str,
         for at in range(0, batch.num_rows, 200):
             part = batch.slice(at, 200)
             words, sizes = _word_places(part.column(column))
-            if len(known) > 500_000:
-                known.clear()
-            scores = np.array([known[w] for w in words.dictionary.to_numpy(zero_copy_only=False)], float)
+            known.forget(250_000)
+            different = words.dictionary.to_numpy(zero_copy_only=False)
+            scores = np.fromiter(map(known.__getitem__, different), float, len(different))
             yield part, sizes, tagger.probabilities(scores[words.indices], sizes)
 
 

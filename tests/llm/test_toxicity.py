@@ -60,6 +60,17 @@ def test_words_have_the_same_characters_in_every_step():
     assert sizes.tolist() == [len(toxicity.WORD.findall(c)) for c in characters]
 
 
+def test_words_that_begin_alike_are_scored_once(monkeypatch):
+    weights = np.random.default_rng(3).normal(size=toxicity.WEIGHTS)
+    model = toxicity.Tagger(weights=weights, common=frozenset({"grumbol"}))
+    words = ["grumbol", "grumbols", "Grumbolish", "GRUMBOLS", "grumbo", "grumb", "grum", "gru", "\u0130grumbol"]
+    expected, asked, score = [model.word_score(w.lower()) for w in words], [], model.word_score
+    monkeypatch.setattr(model, "word_score", lambda word: asked.append(word) or score(word))
+    known = toxicity._WordScores(model)
+    assert [known[w] for w in words * 2] == expected * 2
+    assert len(asked) == len(words) - 2
+
+
 def labelled(spark, path, texts, toxic):
     docs = documents(spark, texts)
     docs.write.parquet(f"{path}/documents.parquet")
